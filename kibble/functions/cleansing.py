@@ -26,7 +26,7 @@ def _col(c: str | Column) -> Column:
 
 def trim_text(c: str | Column) -> Column:
     """Remove leading and trailing ASCII spaces only; '' stays ''."""
-    return F.trim(_col(c), " ")
+    return F.trim(_col(c), F.lit(" "))
 
 
 def blank_to_null(c: str | Column) -> Column:
@@ -60,4 +60,5 @@ def parse_decimal(c: str | Column, precision: int, scale: int) -> Column:
 def parse_mixed_date(c: str | Column, fmt: str = DATE_FORMAT) -> Column:
     """Trimmed month/day/year text to a date; other forms and impossible days are NULL."""
     t = trim_text(c)
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, fmt))
+    # Year 0000 does not exist in the calendar; treat it as an impossible date.
+    return F.when(t.rlike(DATE_PATTERN) & ~t.endswith("/0000"), F.try_to_date(t, fmt))
