@@ -3,12 +3,15 @@
 Jobs that must cut lineage (dense ids) or store intermediate tables use the
 folder the cluster names in ``spark.checkpoint.dir`` (or that was set with
 ``SparkContext.setCheckpointDir``).  It must be a shared, fault-tolerant file
-system on a cluster; kibble never invents a machine-local folder.
+system on a cluster; kibble never invents a machine-local folder there.  Only a
+``local[...]`` session without a setting gets a fresh temporary folder, since
+its one machine is the whole cluster.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -24,6 +27,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        # A single-machine session has no cluster to share with: its own temp folder serves.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="kibble-checkpoint-"))
+        return sc.getCheckpointDir()
     raise RuntimeError(
         "No checkpoint folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
         "to a shared folder before running kibble jobs."

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +29,35 @@ def read_staging(spark: SparkSession, data_dir: str, name: str = "sale_rows") ->
     return spark.read.schema(STAGING_SCHEMA).parquet(table_path(data_dir, name))
 
 
-def read_warehouse(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The seven stored warehouse tables keyed by their short name (customer, product, ...)."""
-    return {t[len("wh_"):]: read_table(spark, data_dir, t) for t in WAREHOUSE_TABLES}
+class TableFolder(Mapping):
+    """Tables of a folder by short name, each opened only when first used.
+
+    Opening a Parquet table reads its footers; a job touching two of seven
+    tables should not pay for all seven.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, prefix: str, names: list[str]):
+        self._spark, self._dir, self._prefix = spark, data_dir, prefix
+        self._names = names
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._names:
+            raise KeyError(name)
+        if name not in self._opened:
+            self._opened[name] = read_table(self._spark, self._dir, self._prefix + name)
+        return self._opened[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._names)
+
+    def __len__(self) -> int:
+        return len(self._names)
+
+
+def read_warehouse(spark: SparkSession, data_dir: str) -> Mapping[str, DataFrame]:
+    """The seven stored warehouse tables keyed by short name (customer, product, ...)."""
+    return TableFolder(spark, data_dir, "wh_", [t[len("wh_"):] for t in WAREHOUSE_TABLES])
 
 
 def with_stored_position(df: DataFrame, column: str = "row_number") -> DataFrame:
