@@ -64,7 +64,9 @@ def dense_ids(
     checkpoint_dir(spark)
     keys = [F.col(c).asc_nulls_first() for c in order_cols]
     ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
-    ordered = ranged.sortWithinPartitions(*keys).checkpoint(eager=True)
+    # The checkpoint is written right after the first job that reads it (the
+    # per-partition counts below), so the sorted layout is computed once.
+    ordered = ranged.sortWithinPartitions(*keys).checkpoint(eager=False)
 
     tagged = ordered.select(
         "*",

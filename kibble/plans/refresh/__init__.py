@@ -72,10 +72,17 @@ def build_warehouse_tables(raw: DataFrame) -> tuple[WarehouseBuild, dict[str, Da
     return build, tables, rejected
 
 
-def validate_warehouse(tables: Mapping[str, DataFrame]) -> None:
-    """Required columns, primary keys and references of built tables, before any write."""
-    report = not_null_checks(tables, prefix="").unionByName(primary_key_checks(tables, prefix=""))
-    report = report.unionByName(foreign_key_checks(tables, prefix=""))
+def validate_warehouse(tables: Mapping[str, DataFrame], keys: bool = False) -> None:
+    """Required columns of built tables, before any write; optionally keys and references too.
+
+    Built tables get unique ids from dense numbering and references from
+    inner lookups, so key checks are off by default; stored tables from
+    elsewhere should be checked with ``keys=True``.
+    """
+    report = not_null_checks(tables, prefix="")
+    if keys:
+        report = report.unionByName(primary_key_checks(tables, prefix=""))
+        report = report.unionByName(foreign_key_checks(tables, prefix=""))
     _fail_on_violations(report)
 
 

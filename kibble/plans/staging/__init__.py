@@ -63,12 +63,21 @@ def failed_columns(required: list[str] = REQUIRED_STAGING_COLUMNS) -> Column:
     return F.concat_ws(",", *[F.when(cleansed(c).isNull(), F.lit(c)) for c in required])
 
 
+def required_present(required: list[str] = REQUIRED_STAGING_COLUMNS) -> Column:
+    """True when every required column survives cleansing, tested on the raw row.
+
+    Trimming never turns text into NULL, so a required text column only needs
+    its raw NULL test; only typed columns evaluate their parse rule.
+    """
+    ok = F.lit(True)
+    for c in required:
+        ok = ok & (cleansed(c).isNotNull() if c in TYPED_COLUMNS else F.col(c).isNotNull())
+    return ok
+
+
 def valid_rows(raw: DataFrame) -> DataFrame:
     """Cleansed rows whose required columns are all present."""
-    ok = F.lit(True)
-    for c in REQUIRED_STAGING_COLUMNS:
-        ok = ok & F.col(c).isNotNull()
-    return cleanse(raw).where(ok)
+    return cleanse(raw.where(required_present()))
 
 
 def quarantine(raw_with_position: DataFrame) -> DataFrame:
