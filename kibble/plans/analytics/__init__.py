@@ -189,6 +189,21 @@ def seller_summary(wh: Warehouse) -> DataFrame:
     )
 
 
+def seller_country_sales(wh: Warehouse) -> DataFrame:
+    """Sales per seller country: per-seller totals first, then grouped by the seller's country."""
+    per_seller = wh["sales_fact"].groupBy("seller_id").agg(
+        F.sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("sales"),
+        F.sum(F.col("sale_quantity").cast("bigint")).alias("units"),
+    )
+    sellers = wh["seller"].select(F.col("id").alias("seller_id"), F.col("country").alias("seller_country"))
+    return per_seller.join(sellers, "seller_id").groupBy("seller_country").agg(
+        F.sum("revenue").cast("decimal(18,2)").alias("total_revenue"),
+        F.sum("sales").cast("bigint").alias("orders_count"),
+        F.sum("units").cast("bigint").alias("total_items_sold"),
+        F.count(F.lit(1)).cast("bigint").alias("sellers_count"),
+    )
+
+
 def pet_product_mix(wh: Warehouse) -> DataFrame:
     """Revenue by the buyer's pet category and the product category.
 
@@ -230,3 +245,4 @@ customer_lifetime_summary = _job(customer_lifetime, "Per-customer lifetime summa
 product_version_history = _job(product_versions, "Products stored as several versions.")
 seller_sales_summary = _job(seller_summary, "Sales per seller.")
 pet_category_product_mix = _job(pet_product_mix, "Revenue by pet category and product category.")
+seller_country_sales_summary = _job(seller_country_sales, "Sales per seller country.")

@@ -125,6 +125,19 @@ def duplicate_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_reasons(raw: DataFrame) -> DataFrame:
+    """Rejected raw rows per combination of failing columns, largest first, with their share.
+
+    Ranks export defects: which missing or malformed fields cost the most sales.
+    """
+    rejected = raw.select(failed_columns().alias("failed_columns")).where(F.col("failed_columns") != "")
+    per_reason = rejected.groupBy("failed_columns").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    total = rejected.count()
+    return per_reason.select(
+        "failed_columns", "rows", (F.col("rows") / F.lit(max(total, 1))).cast("double").alias("share_of_rejected")
+    )
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -149,6 +162,11 @@ def staging_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_failures(read_staging(spark, data_dir))
 
 
+def quarantine_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected raw sale rows per combination of failing columns."""
+    return quarantine_reasons(read_staging(spark, data_dir))
+
+
 def duplicate_sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of exact repeats among raw sale rows."""
     return duplicate_profile(read_staging(spark, data_dir))

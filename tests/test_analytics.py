@@ -19,6 +19,7 @@ CASES = {
     "product_version_history": "product_versions",
     "seller_sales_summary": "seller_summary",
     "pet_category_product_mix": "pet_product_mix",
+    "seller_country_sales_summary": "seller_country_sales",
 }
 
 

@@ -81,3 +81,9 @@ def test_positions_follow_file_name_order(spark, scratch):
     got = sorted((r.row_number, r.v) for r in df.collect())
     assert [v for _, v in got] == ["a0", "a1", "a2", "a3", "b0", "b1", "b2", "c0", "c1", "c2", "c3", "c4"]
     assert [n for n, _ in got] == list(range(1, 13))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_reasons_match_reference(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_same(staging.quarantine_reason_summary(spark, d), d, reference_sql(PKG, "quarantine_reasons"))
