@@ -25,8 +25,12 @@ def _col(c: str | Column) -> Column:
 
 
 def trim_text(c: str | Column) -> Column:
-    """Remove leading and trailing ASCII spaces only; '' stays ''."""
-    return F.trim(_col(c), F.lit(" "))
+    """Remove leading and trailing ASCII spaces (U+0020) only; '' stays ''.
+
+    Spark's one-argument ``trim`` strips exactly U+0020 (tabs, no-break spaces
+    and other whitespace stay) and takes a faster path than ``trim(c, ' ')``.
+    """
+    return F.trim(_col(c))
 
 
 def blank_to_null(c: str | Column) -> Column:

@@ -31,8 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibble.operators.keys import Numbered, dense_ids, lookup_ids
-from kibble.plans.staging import valid_rows
-from kibble.schemas import WAREHOUSE_SCHEMAS
+from kibble.plans.staging import cleanse, valid_rows
+from kibble.schemas import REQUIRED_STAGING_COLUMNS, WAREHOUSE_SCHEMAS
 from kibble.sources.tables import read_staging
 
 # Staging column -> dimension column, in dimension column order.
@@ -99,11 +99,21 @@ class WarehouseBuild:
     """
 
     valid: DataFrame
+    persisted: DataFrame | None = None
     _cache: dict[str, Numbered] = field(default_factory=dict)
 
     @classmethod
     def from_raw(cls, raw: DataFrame) -> WarehouseBuild:
-        return cls(valid_rows(raw).persist(StorageLevel.MEMORY_AND_DISK))
+        """Cleanse once and keep the result; validity is then tested on the typed columns.
+
+        Filtering the persisted rows (instead of filtering raw rows before
+        cleansing) evaluates each parse rule once per row.
+        """
+        cleansed_rows = cleanse(raw).persist(StorageLevel.MEMORY_AND_DISK)
+        ok = F.lit(True)
+        for c in REQUIRED_STAGING_COLUMNS:
+            ok = ok & F.col(c).isNotNull()
+        return cls(cleansed_rows.where(ok), cleansed_rows)
 
     def _get(self, name: str, make: Callable[[], Numbered]) -> Numbered:
         if name not in self._cache:
@@ -191,7 +201,7 @@ class WarehouseBuild:
         return self._get("sales_fact", make)
 
     def release(self) -> None:
-        self.valid.unpersist()
+        (self.persisted if self.persisted is not None else self.valid).unpersist()
 
 
 def pet_multiplied_summary(valid: DataFrame) -> DataFrame:
