@@ -115,6 +115,7 @@ def lookup_ids(
     out_col: str,
     nullable_keys: tuple[str, ...] = (),
     lookup_bytes: int | None = None,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Inner-join ``df`` to ``lookup`` on a natural key and replace the key by an id.
 
@@ -123,17 +124,70 @@ def lookup_ids(
     the others never match a NULL.  The key columns are dropped from the result
     so later shuffles stay narrow.  ``lookup`` is broadcast only when its
     measured size ``lookup_bytes`` is known and within the session budget.
+
+    Otherwise it is a shuffle join.  When ``weight_col`` gives, per lookup
+    row, how many ``df`` rows carry its key, keys heavier than an average
+    shuffle partition are salted: their ``df`` rows spread over several
+    buckets and their lookup rows are copied to each bucket, so a key held by
+    a third of all rows still splits across many tasks.
     """
     right_names = {r: f"_lk_{i}" for i, (_, r) in enumerate(key_pairs)}
     right = lookup.select(
-        F.col(id_col).alias(out_col), *[F.col(r).alias(right_names[r]) for _, r in key_pairs]
+        F.col(id_col).alias(out_col), *[F.col(r).alias(right_names[r]) for _, r in key_pairs],
+        *([F.col(weight_col).alias("_weight")] if weight_col else []),
     )
-    budget = broadcast_budget(df)
-    if lookup_bytes is not None and 0 <= lookup_bytes <= budget:
-        right = F.broadcast(right)
     conds = []
     for left_col, r in key_pairs:
         lc, rc = F.col(left_col), F.col(right_names[r])
         conds.append(lc.eqNullSafe(rc) if left_col in nullable_keys else lc == rc)
-    joined = df.join(right, reduce(lambda a, b: a & b, conds), "inner")
-    return joined.drop(*[lc for lc, _ in key_pairs], *right_names.values())
+    drop = [*[lc for lc, _ in key_pairs], *right_names.values(), "_weight", "_salt", "_rsalt"]
+
+    budget = broadcast_budget(df)
+    if lookup_bytes is not None and 0 <= lookup_bytes <= budget:
+        joined = df.join(F.broadcast(right), reduce(lambda a, b: a & b, conds), "inner")
+        return joined.drop(*[c for c in drop if c in joined.columns])
+
+    hot = _hot_key_hashes(right, [right_names[r] for _, r in key_pairs]) if weight_col else None
+    if not hot:
+        joined = df.join(right, reduce(lambda a, b: a & b, conds), "inner")
+        return joined.drop(*[c for c in drop if c in joined.columns])
+
+    hashes, buckets = hot
+    left_hash = F.xxhash64(*[F.col(lc) for lc, _ in key_pairs])
+    right_hash = F.xxhash64(*[F.col(right_names[r]) for _, r in key_pairs])
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    left = df.withColumn(
+        "_salt", F.when(left_hash.isin(hashes), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0))
+    )
+    spread = right.withColumn(
+        "_rsalt",
+        F.explode(F.when(right_hash.isin(hashes), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                  .otherwise(F.array(F.lit(0)))),
+    )
+    cond = reduce(lambda a, b: a & b, conds) & (F.col("_salt") == F.col("_rsalt"))
+    joined = left.join(spread, cond, "inner")
+    return joined.drop(*[c for c in drop if c in joined.columns])
+
+
+def _hot_key_hashes(right: DataFrame, key_cols: list[str]) -> tuple[list[int], int] | None:
+    """Hashes of keys heavier than an average shuffle partition, and a bucket count.
+
+    At most ``partitions`` keys can exceed ``total / partitions`` rows, so the
+    collected list is bounded by the shuffle partition count.
+    """
+    spark = right.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    total = right.agg(F.sum("_weight")).collect()[0][0] or 0
+    if total == 0:
+        return None
+    threshold = max(total / partitions, 1)
+    heavy = (
+        right.where(F.col("_weight") > threshold)
+        .select(F.xxhash64(*[F.col(c) for c in key_cols]).alias("h"), "_weight")
+        .collect()
+    )
+    if not heavy:
+        return None
+    heaviest = max(r["_weight"] for r in heavy)
+    buckets = int(min(partitions, max(2, -(-heaviest // threshold))))
+    return [r["h"] for r in heavy], buckets

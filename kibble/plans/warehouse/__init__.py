@@ -9,16 +9,18 @@ fact keys every valid sale to its dimensions and numbers sales in date order.
 Plan shape:
 
 * Valid rows are cleansed once and persisted; every dimension reads them.
-* ``dropDuplicates`` aggregates map-side, so billions of sales collapse to
-  their distinct tuples before any shuffle; only the distinct tuples are
-  range-sorted for numbering (``dense_ids``).
+* Distinct tuples are grouped with their sale counts; the grouping aggregates
+  map-side, so billions of sales collapse to their distinct tuples before any
+  shuffle; only the distinct tuples are range-sorted for numbering
+  (``dense_ids``).
 * Customers carry their pet tuple and products their supplier tuple through
   numbering, so each sale resolves a customer (with pet) and a product (with
   supplier) in one join each.  Lookups whose measured size fits the broadcast
   budget (stores, sellers, usually suppliers) are broadcast; large ones
-  (customers, products) are shuffle joins where adaptive execution splits
-  hot keys such as a best-selling product.  Resolved key columns are dropped
-  immediately so later shuffles stay narrow.
+  (customers, products) are shuffle joins in which keys heavier than an
+  average partition (a best-selling product) are salted over several
+  buckets, using the sale counts gathered while building the dimension.
+  Resolved key columns are dropped immediately so later shuffles stay narrow.
 """
 
 from __future__ import annotations
@@ -85,8 +87,17 @@ def _dims(pairs):
     return [d for _, d in pairs]
 
 
+def _distinct_with_sales(valid: DataFrame, columns) -> DataFrame:
+    """Distinct tuples with the number of sales carrying each (``_sales``).
+
+    Same shuffle as a plain distinct (partial aggregation runs map-side); the
+    counts let the fact's lookups find and salt hot keys.
+    """
+    return valid.groupBy(*columns).agg(F.count(F.lit(1)).alias("_sales"))
+
+
 def _simple_dimension(valid: DataFrame, pairs) -> Numbered:
-    distinct = valid.select(*_renamed(pairs)).dropDuplicates()
+    distinct = _distinct_with_sales(valid, _renamed(pairs))
     return dense_ids(distinct, _dims(pairs))
 
 
@@ -139,7 +150,7 @@ class WarehouseBuild:
     def customers_keyed(self) -> Numbered:
         def make() -> Numbered:
             pets = self.pets()
-            wide = self.valid.select(*_renamed(CUSTOMER), *[s for s, _ in PET]).dropDuplicates()
+            wide = _distinct_with_sales(self.valid, [*_renamed(CUSTOMER), *[s for s, _ in PET]])
             keyed = lookup_ids(
                 wide.select("*", *[F.col(s).alias(f"_pet_{s}") for s, _ in PET]),
                 pets.df, [(f"_pet_{s}", d) for s, d in PET], "id", "customer_pet_id",
@@ -152,7 +163,7 @@ class WarehouseBuild:
     def products_keyed(self) -> Numbered:
         def make() -> Numbered:
             suppliers = self.suppliers()
-            wide = self.valid.select(*_renamed(PRODUCT), *[s for s, _ in SUPPLIER]).dropDuplicates()
+            wide = _distinct_with_sales(self.valid, [*_renamed(PRODUCT), *[s for s, _ in SUPPLIER]])
             keyed = lookup_ids(
                 wide.select("*", *[F.col(s).alias(f"_sup_{s}") for s, _ in SUPPLIER]),
                 suppliers.df, [(f"_sup_{s}", d) for s, d in SUPPLIER], "id", "supplier_id",
@@ -184,16 +195,18 @@ class WarehouseBuild:
             stores, sellers = self.stores(), self.sellers()
             products, customers = self.products_keyed(), self.customers_keyed()
             sales = lookup_ids(sales, stores.df, STORE, "id", "store_id",
-                               nullable_keys=NULLABLE_STAGING, lookup_bytes=stores.bytes)
+                               nullable_keys=NULLABLE_STAGING, lookup_bytes=stores.bytes,
+                               weight_col="_sales")
             sales = lookup_ids(sales, sellers.df, SELLER, "id", "seller_id",
-                               nullable_keys=NULLABLE_STAGING, lookup_bytes=sellers.bytes)
+                               nullable_keys=NULLABLE_STAGING, lookup_bytes=sellers.bytes,
+                               weight_col="_sales")
             sales = lookup_ids(
                 sales, products.df, PRODUCT + [(s, s) for s, _ in SUPPLIER], "id", "product_id",
-                lookup_bytes=products.bytes,
+                lookup_bytes=products.bytes, weight_col="_sales",
             )
             sales = lookup_ids(
                 sales, customers.df, CUSTOMER + [(s, s) for s, _ in PET], "id", "customer_id",
-                nullable_keys=NULLABLE_STAGING, lookup_bytes=customers.bytes,
+                nullable_keys=NULLABLE_STAGING, lookup_bytes=customers.bytes, weight_col="_sales",
             )
             keyed = sales.select(*FACT_ORDER)
             return dense_ids(keyed, FACT_ORDER, id_type="bigint")

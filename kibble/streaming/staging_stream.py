@@ -119,10 +119,15 @@ def aggregate_stream(
 
 
 def read_latest(spark: SparkSession, out_dir: str, key_names: list[str]) -> DataFrame:
-    """Current aggregates: for each key, the row emitted by the latest batch."""
+    """Current aggregates: for each key, the row emitted by the latest batch.
+
+    ``max_by`` aggregates map-side, so a key updated by many batches is never
+    sorted or gathered as a group.
+    """
     emitted = spark.read.parquet(out_dir)
-    latest = Window.partitionBy(*key_names).orderBy(F.desc("batch_id"))
-    return emitted.withColumn("_n", F.row_number().over(latest)).where("_n = 1").drop("_n", "batch_id")
+    values = [c for c in emitted.columns if c not in key_names and c != "batch_id"]
+    latest = emitted.groupBy(*key_names).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*key_names, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def daily_revenue_aggregates() -> tuple[list[Column], list[Column]]:

@@ -100,3 +100,40 @@ def test_fact_ids_follow_dates(spark):
     raw = _staging(spark, [{"sale_date": "3/1/2023"}, {"sale_date": "1/1/2023"}, {"sale_date": "2/1/2023"}])
     rows = warehouse.WarehouseBuild.from_raw(raw).fact().orderBy("id").collect()
     assert [r.date for r in rows] == [dt.date(2023, 1, 1), dt.date(2023, 2, 1), dt.date(2023, 3, 1)]
+
+
+def test_salted_lookup_equals_plain_join(spark):
+    """Made-up skew: one key carries a third of the rows; the budget is forced to zero."""
+    from kibble.operators.keys import lookup_ids
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = spark.createDataFrame(
+            [("hot", None if i % 4 == 0 else "x", i) for i in range(300)]
+            + [(f"k{i % 40}", "y" if i % 3 else None, i) for i in range(600)],
+            "a string, b string, v long",
+        )
+        lookup_rows = [("hot", None, 300 // 4), ("hot", "x", 300 - 300 // 4)]
+        lookup_rows += [(f"k{j}", b, 0) for j in range(40) for b in ("y", None)]
+        lookup = spark.createDataFrame(lookup_rows, "ka string, kb string, w long") \
+            .withColumn("id", F.monotonically_increasing_id())
+        got = lookup_ids(left, lookup, [("a", "ka"), ("b", "kb")], "id", "key_id",
+                         nullable_keys=("b",), lookup_bytes=None, weight_col="w")
+        plain = lookup_ids(left, lookup, [("a", "ka"), ("b", "kb")], "id", "key_id",
+                           nullable_keys=("b",), lookup_bytes=None)
+        assert got.count() == 900
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_fact_without_broadcasts_matches_reference(spark, data_root):
+    """With broadcasting off, every lookup is a shuffle join and hot keys take the salted path."""
+    d = f"{data_root}/odd"
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        assert_same(warehouse.fact_sales(spark, d), d, reference_sql(PKG, "sales_fact"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
