@@ -164,6 +164,42 @@ def refresh_from_exports(
     return staging_count.unionByName(warehouse_counts).unionByName(mart_counts)
 
 
+def prepare_tables(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Create every warehouse and mart table with its declared schema unless it exists.
+
+    Idempotent: a second call creates nothing.  One row per table with whether
+    it was created and its declared column types.
+    """
+    from kibble.schemas import MART_SCHEMAS
+    from kibble.sources.storage import ensure_table
+
+    root = target_dir.rstrip("/")
+    declared = {**WAREHOUSE_SCHEMAS, **MART_SCHEMAS}
+    rows = [
+        (name, ensure_table(spark, f"{root}/{name}", schema), schema.simpleString())
+        for name, schema in declared.items()
+    ]
+    return spark.createDataFrame(rows, "table_name string, created boolean, column_types string")
+
+
+def load_snapshot(wh: Mapping[str, DataFrame], target_dir: str) -> None:
+    """Append a stored warehouse snapshot to prepared tables, cast to the declared types.
+
+    Casts use ``try_cast``; a value that does not fit its declared type becomes
+    NULL and is then refused by the required-column check, so nothing is
+    appended from a snapshot that breaks the declared schema.
+    """
+    casted = {}
+    for name in WAREHOUSE_ORDER:
+        schema = WAREHOUSE_SCHEMAS[name]
+        casted[name] = wh[name].select(
+            *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+        )
+    validate_warehouse(casted)
+    for name in WAREHOUSE_ORDER:
+        casted[name].write.mode("append").parquet(f"{target_dir.rstrip('/')}/{name}")
+
+
 # ---------------------------------------------------------------- jobs over a data folder
 
 
@@ -172,6 +208,29 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_warehouse(spark, read_staging(spark, data_dir), work_path(spark, "warehouse"))
 
 
+def ensure_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare declared tables twice (the second run creates nothing), then load the snapshot.
+
+    One row per warehouse and mart table: created on the first and second
+    preparation, declared column types, and rows stored after loading the
+    folder's warehouse snapshot.
+    """
+    target = work_path(spark, "tables")
+    first = prepare_tables(spark, target)
+    second = prepare_tables(spark, target).select(
+        "table_name", F.col("created").alias("created_again")
+    )
+    load_snapshot(read_warehouse(spark, data_dir), target)
+    from kibble.schemas import MART_NAMES as marts_declared
+
+    counts = stored_row_counts(
+        spark, {n: f"{target}/{n}" for n in [*WAREHOUSE_ORDER, *marts_declared]}
+    )
+    return first.join(second, "table_name").join(counts, "table_name").select(
+        "table_name", "created", "created_again", "column_types", "rows"
+    )
+
+
 def marts_build(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Whole mart job on a folder's warehouse snapshot; stored row counts of the nineteen marts."""
     return publish_marts(spark, read_warehouse(spark, data_dir), work_path(spark, "marts"), as_of)
@@ -260,7 +319,7 @@ def batched_mart_sink(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
 
 __all__ = [
-    "ValidationError", "append_warehouse", "batched_mart_sink", "build_warehouse_tables",
+    "ValidationError", "append_warehouse", "ensure_tables", "load_snapshot", "prepare_tables", "batched_mart_sink", "build_warehouse_tables",
     "jdbc_append_sink", "mart_snapshot_history", "marts_build", "publish_marts",
     "publish_warehouse", "read_published_warehouse", "refresh_from_exports", "sorted_mart_write",
     "validate_warehouse", "warehouse_build", "write_mart_batched",

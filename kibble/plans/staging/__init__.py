@@ -85,10 +85,10 @@ def quarantine(raw_with_position: DataFrame) -> DataFrame:
 
     ``raw_with_position`` carries a ``row_number`` column (see ``with_stored_position``).
     """
-    flagged = raw_with_position.select(
-        *STAGING_COLUMNS, failed_columns().alias("failed_columns"), "row_number"
-    )
-    return flagged.where(F.col("failed_columns") != "")
+    # The cheap validity test drops the (usually many) good rows before the
+    # failing column names are assembled for the rest.
+    rejected = raw_with_position.where(~required_present())
+    return rejected.select(*STAGING_COLUMNS, failed_columns().alias("failed_columns"), "row_number")
 
 
 def parse_failures(raw: DataFrame) -> DataFrame:

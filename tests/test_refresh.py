@@ -139,3 +139,14 @@ def test_full_refresh_and_ensure_table(spark, scratch):
     full_refresh(rows, path)
     full_refresh(rows.where(F.col("id") < 2), path)
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [0, 1]
+
+
+def test_ensure_tables_is_idempotent_and_loads_the_snapshot(spark, sf001):
+    rows = {r.table_name: r for r in refresh.ensure_tables(spark, sf001).collect()}
+    assert len(rows) == 26
+    assert all(r.created and not r.created_again for r in rows.values())
+    wh = read_warehouse(spark, sf001)
+    for name in refresh.WAREHOUSE_ORDER:
+        assert rows[name].rows == wh[name].count()
+    assert rows["dm_top10_products"].rows == 0
+    assert rows["sales_fact"].column_types.startswith("struct<id:bigint,customer_id:int")
