@@ -32,7 +32,7 @@ from kibble.schemas import (
     WAREHOUSE_SCHEMAS,
     required_columns,
 )
-from kibble.session import resolve_as_of, work_path
+from kibble.session import resolve_as_of, run_independent, work_path
 from kibble.sources import jdbc
 from kibble.sources.exports import stage_exports
 from kibble.sources.storage import (
@@ -66,9 +66,12 @@ def build_warehouse_tables(raw: DataFrame) -> tuple[WarehouseBuild, dict[str, Da
     ``raw`` must come straight from a file read (its stored order numbers the quarantine).
     """
     build = WarehouseBuild.from_raw(raw)
+    rejected, _ = run_independent([
+        lambda: quarantine(with_stored_position(raw)).checkpoint(eager=True),
+        build.build_all,
+    ])
     tables = {name: build.dimension(name) for name in WAREHOUSE_ORDER[:-1]}
     tables["sales_fact"] = build.fact()
-    rejected = quarantine(with_stored_position(raw)).checkpoint(eager=True)
     return build, tables, rejected
 
 
@@ -132,11 +135,14 @@ def publish_marts(
     fact = wh["sales_fact"].select("id", *MART_FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     inputs = dict(wh.items())
     inputs["sales_fact"] = fact
-    built = {name: df.checkpoint(eager=True) for name, df in build_marts(inputs, day).items()}
-    paths = {}
-    for name in MART_NAMES:
-        paths[name] = f"{target_dir.rstrip('/')}/{name}"
-        sorted_write(built[name], paths[name], ["as_of_date", *MART_STORAGE_KEYS[name]])
+    plans = build_marts(inputs, day)
+    checkpointed = run_independent([lambda df=plans[n]: df.checkpoint(eager=True) for n in MART_NAMES])
+    built = dict(zip(MART_NAMES, checkpointed))
+    paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in MART_NAMES}
+    run_independent([
+        lambda n=name: sorted_write(built[n], paths[n], ["as_of_date", *MART_STORAGE_KEYS[n]])
+        for name in MART_NAMES
+    ])
     fact.unpersist()
     return stored_row_counts(spark, paths, name_column="mart_name")
 
@@ -175,10 +181,10 @@ def prepare_tables(spark: SparkSession, target_dir: str) -> DataFrame:
 
     root = target_dir.rstrip("/")
     declared = {**WAREHOUSE_SCHEMAS, **MART_SCHEMAS}
-    rows = [
-        (name, ensure_table(spark, f"{root}/{name}", schema), schema.simpleString())
-        for name, schema in declared.items()
-    ]
+    created = run_independent([
+        lambda n=name, sc=schema: ensure_table(spark, f"{root}/{n}", sc) for name, schema in declared.items()
+    ])
+    rows = [(name, made, schema.simpleString()) for (name, schema), made in zip(declared.items(), created)]
     return spark.createDataFrame(rows, "table_name string, created boolean, column_types string")
 
 

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from kibble.operators.keys import Numbered, dense_ids, lookup_ids
 from kibble.plans.staging import cleanse, valid_rows
 from kibble.schemas import REQUIRED_STAGING_COLUMNS, WAREHOUSE_SCHEMAS
+from kibble.session import run_independent
 from kibble.sources.tables import read_staging
 
 # Staging column -> dimension column, in dimension column order.
@@ -173,6 +174,10 @@ class WarehouseBuild:
 
         return self._get("product", make)
 
+    def build_all(self) -> None:
+        """Number every dimension and the fact; independent tables are built side by side."""
+        self.fact_numbered()
+
     # ---- published tables
 
     def dimension(self, name: str) -> DataFrame:
@@ -187,6 +192,8 @@ class WarehouseBuild:
 
     def fact_numbered(self) -> Numbered:
         def make() -> Numbered:
+            run_independent([self.pets, self.suppliers, self.sellers, self.stores])
+            run_independent([self.customers_keyed, self.products_keyed])
             sales = self.valid.select(
                 F.col("sale_date").alias("date"), "sale_quantity",
                 F.col("sale_total_price").alias("total_price"),

@@ -42,6 +42,23 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/kibble-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def run_independent(actions, max_workers: int = 8) -> list:
+    """Run independent Spark actions from concurrent driver threads; results in input order.
+
+    Spark schedules jobs submitted from several threads side by side, so many
+    small jobs (one per mart, per dimension) overlap their latency instead of
+    queueing one after another.  Any failure is raised after all have ended.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    actions = list(actions)
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
 def resolve_as_of(as_of: _dt.date | str | None = None) -> _dt.date:
     """Resolve a run date once: a date, ISO text, or today when omitted."""
     if as_of is None:
