@@ -10,8 +10,8 @@ reach the driver; their prefix sums are broadcast back.
 
 ``lookup_ids`` replaces a natural key (a tuple of attribute columns) with the
 dimension's id.  The dimension side is broadcast only when its measured size
-is within a budget; otherwise it is a shuffle join, where Spark's adaptive
-skew handling splits hot keys.
+is within a budget; otherwise it is a shuffle join whose hot keys (known from
+per-key row counts) are salted over several buckets.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 

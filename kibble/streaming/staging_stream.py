@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kibble.plans.staging import cleansed, failed_columns
-from kibble.schemas import REQUIRED_STAGING_COLUMNS, STAGING_COLUMNS, STAGING_SCHEMA
-from kibble.session import work_path
+from kibble.plans.staging import cleansed, failed_columns, required_present
+from kibble.schemas import STAGING_COLUMNS, STAGING_SCHEMA
+from kibble.session import run_independent, work_path
 
 # Rows per block when numbering a stream's running maximum; one block is one sorted task.
 LATE_ROW_BLOCK = 1_000_000
@@ -41,11 +42,6 @@ def _run(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _valid_flag() -> Column:
-    ok = F.lit(True)
-    for c in REQUIRED_STAGING_COLUMNS:
-        ok = ok & cleansed(c).isNotNull()
-    return ok
 
 
 # ---------------------------------------------------------------- cleansing
@@ -60,16 +56,18 @@ def cleanse_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     root = out_dir.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("failed_columns", failed_columns())
-        flagged.where(F.col("failed_columns") == "").select(
-            *[cleansed(c).alias(c) for c in STAGING_COLUMNS]
-        ).write.mode("overwrite").parquet(_batch_path(f"{root}/valid", batch_id))
-        flagged.where(F.col("failed_columns") != "").select(
-            *STAGING_COLUMNS, "failed_columns", "_file", "_row_in_file"
-        ).write.mode("overwrite").parquet(_batch_path(f"{root}/rejected", batch_id))
-        batch.groupBy("_file").agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(
-            _batch_path(f"{root}/files", batch_id)
-        )
+        # The batch feeds three outputs; keep it so the source is read once.
+        kept = batch.withColumn("_ok", required_present()).persist(StorageLevel.MEMORY_AND_DISK)
+        run_independent([
+            lambda: kept.where("_ok").select(*[cleansed(c).alias(c) for c in STAGING_COLUMNS])
+            .write.mode("overwrite").parquet(_batch_path(f"{root}/valid", batch_id)),
+            lambda: kept.where(~F.col("_ok")).select(
+                *STAGING_COLUMNS, failed_columns().alias("failed_columns"), "_file", "_row_in_file"
+            ).write.mode("overwrite").parquet(_batch_path(f"{root}/rejected", batch_id)),
+            lambda: kept.groupBy("_file").agg(F.count(F.lit(1)).alias("rows"))
+            .write.mode("overwrite").parquet(_batch_path(f"{root}/files", batch_id)),
+        ])
+        kept.unpersist()
 
     _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
@@ -108,7 +106,7 @@ def aggregate_stream(
     watermark is set: late rows still count in their own key, so state holds
     one row per key ever seen.
     """
-    valid = stream.where(_valid_flag()).select(*[cleansed(c).alias(c) for c in STAGING_COLUMNS])
+    valid = stream.where(required_present()).select(*[cleansed(c).alias(c) for c in STAGING_COLUMNS])
     updates = valid.groupBy(*keys).agg(*aggregates)
     root = out_dir.rstrip("/")
 
@@ -207,7 +205,7 @@ def late_rows_stream(
         numbered = batch.join(F.broadcast(offsets), "_file").select(
             (F.col("_offset") + F.col("_row_in_file") + 1).alias("row_number"),
             cleansed("sale_date").alias("sale_date"),
-            _valid_flag().alias("_valid"),
+            required_present().alias("_valid"),
         ).where("_valid").drop("_valid")
         prior_col = F.lit(prior).cast("date") if prior is not None else None
         late_rows(numbered, threshold_days, prior_col).write.mode("overwrite").parquet(
