@@ -89,9 +89,16 @@ def shared_basket_pairs(
     block_pairs = touched.alias("l").join(touched.alias("r"), "basket").where(
         F.col("l.blk") <= F.col("r.blk")
     ).select("basket", F.col("l.blk").alias("bi"), F.col("r.blk").alias("bj"), F.col("l.bucket").alias("bucket"))
-    routed = tagged.join(block_pairs, ["basket", "bucket"]).where(
-        (F.col("blk") == F.col("bi")) | (F.col("blk") == F.col("bj"))
-    ).select("bi", "bj", "bucket", "basket", "item", "blk")
+    # Equi-joins on (basket, block): an item meets only the block pairs that
+    # contain its own block, never every pair a large basket touches.
+    as_left = tagged.join(
+        block_pairs.withColumnRenamed("bi", "blk"), ["basket", "bucket", "blk"]
+    ).select(F.col("blk").alias("bi"), "bj", "bucket", "basket", "item", "blk")
+    as_right = tagged.join(
+        block_pairs.withColumnRenamed("bj", "blk").where(F.col("bi") != F.col("blk")),
+        ["basket", "bucket", "blk"],
+    ).select("bi", F.col("blk").alias("bj"), "bucket", "basket", "item", "blk")
+    routed = as_left.unionByName(as_right)
     partial = routed.groupBy("bi", "bj", "bucket").applyInPandas(_block_counts, PAIR_SCHEMA)
     result = partial.groupBy("item_a", "item_b").agg(F.sum("n").alias("customers")) \
         .where(F.col("customers") >= min_baskets)
