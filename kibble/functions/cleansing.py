@@ -61,8 +61,21 @@ def parse_decimal(c: str | Column, precision: int, scale: int) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(f"decimal({precision},{scale})"))
 
 
-def parse_mixed_date(c: str | Column, fmt: str = DATE_FORMAT) -> Column:
-    """Trimmed month/day/year text to a date; other forms and impossible days are NULL."""
+def parse_mixed_date(
+    c: str | Column, formats: list[str] | str = DATE_FORMAT, pattern: str | None = DATE_PATTERN
+) -> Column:
+    """Trimmed date text to a date: the first of ``formats`` that parses wins.
+
+    By default only month/day/year with a four digit year is accepted
+    (``M/d/yyyy`` reads padded and unpadded month and day alike); other forms
+    and impossible days are NULL.  ``pattern`` is the shape text must have
+    before any format is tried (None: no shape check).
+    """
     t = trim_text(c)
+    fmts = [formats] if isinstance(formats, str) else list(formats)
+    parsed = F.coalesce(*[F.try_to_date(t, f) for f in fmts]) if len(fmts) > 1 else F.try_to_date(t, fmts[0])
     # Year 0000 does not exist in the calendar; treat it as an impossible date.
-    return F.when(t.rlike(DATE_PATTERN) & ~t.endswith("/0000"), F.try_to_date(t, fmt))
+    shape = ~t.endswith("/0000")
+    if pattern is not None:
+        shape = shape & t.rlike(pattern)
+    return F.when(shape, parsed)

@@ -33,14 +33,15 @@ from kibble.functions.reporting import (
     pearson,
     unit_sum,
 )
+from kibble.operators.columns import literal_tag
 from kibble.session import resolve_as_of
 from kibble.sources.tables import read_warehouse
 
 Warehouse = dict[str, DataFrame]
 
 
-def _stamp(df: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Put the run date first as ``as_of_date``."""
+def snapshot_stamp(df: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Put the run date first as ``as_of_date`` (one literal, resolved once per run)."""
     return df.select(F.lit(as_of).cast("date").alias("as_of_date"), *df.columns)
 
 
@@ -76,7 +77,7 @@ def top_products(wh: Warehouse, as_of: _dt.date, k: int = 10) -> DataFrame:
         F.col("revenue").cast("decimal(18,2)").alias("total_revenue"),
         F.col("sales").cast("bigint").alias("sales_count"),
     ).orderBy(F.desc("total_units_sold"), F.desc("total_revenue"), F.asc("product_id")).limit(k)
-    return _stamp(ranked, as_of)
+    return snapshot_stamp(ranked, as_of)
 
 
 def revenue_by_category(wh: Warehouse, as_of: _dt.date) -> DataFrame:
@@ -88,7 +89,7 @@ def revenue_by_category(wh: Warehouse, as_of: _dt.date) -> DataFrame:
         unit_sum("units").alias("total_units_sold"),
         F.sum("sales").cast("bigint").alias("sales_count"),
     )
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 def product_rating_reviews(wh: Warehouse, as_of: _dt.date) -> DataFrame:
@@ -100,7 +101,7 @@ def product_rating_reviews(wh: Warehouse, as_of: _dt.date) -> DataFrame:
         F.col("rating").cast("decimal(4,2)").alias("avg_rating"),
         F.col("reviews").cast("bigint").alias("reviews_count"),
     )
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 def product_rating_extremes(wh: Warehouse, as_of: _dt.date, k: int = 10) -> DataFrame:
@@ -115,10 +116,10 @@ def product_rating_extremes(wh: Warehouse, as_of: _dt.date, k: int = 10) -> Data
     highest = base.orderBy(F.desc("rating"), F.desc("reviews_count"), F.asc("product_id")).limit(k)
     lowest = base.orderBy(F.asc("rating"), F.desc("reviews_count"), F.asc("product_id")).limit(k)
     cols = ["extreme_type", *base.columns]
-    out = highest.withColumn("extreme_type", F.lit("highest")).select(cols).unionByName(
-        lowest.withColumn("extreme_type", F.lit("lowest")).select(cols)
+    out = literal_tag(highest, "extreme_type", "highest").select(cols).unionByName(
+        literal_tag(lowest, "extreme_type", "lowest").select(cols)
     )
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 def rating_sales_correlation(wh: Warehouse, as_of: _dt.date) -> DataFrame:
@@ -130,7 +131,7 @@ def rating_sales_correlation(wh: Warehouse, as_of: _dt.date) -> DataFrame:
         wh["product"].select(F.col("id").alias("product_id"), "rating"), "product_id"
     )
     out = points.agg(pearson("rating", "units").alias("rating_sales_correlation"))
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 def top_reviewed_products(wh: Warehouse, as_of: _dt.date, k: int = 10) -> DataFrame:
@@ -142,7 +143,7 @@ def top_reviewed_products(wh: Warehouse, as_of: _dt.date, k: int = 10) -> DataFr
         F.col("rating").cast("decimal(4,2)").alias("rating"),
         F.col("reviews").cast("bigint").alias("reviews_count"),
     ).orderBy(F.desc("reviews_count"), F.desc("rating"), F.asc("product_id")).limit(k)
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 # ---------------------------------------------------------------- customers
@@ -167,7 +168,7 @@ def top_customers(wh: Warehouse, as_of: _dt.date, k: int = 10) -> DataFrame:
         F.col("sales").cast("bigint").alias("orders_count"),
         F.col("units").cast("bigint").alias("total_items_bought"),
     ).orderBy(F.desc("total_purchase_amount"), F.desc("orders_count"), F.asc("customer_id")).limit(k)
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 def customer_country_distribution(wh: Warehouse, as_of: _dt.date) -> DataFrame:
@@ -175,7 +176,7 @@ def customer_country_distribution(wh: Warehouse, as_of: _dt.date) -> DataFrame:
     out = wh["customer"].groupBy(F.col("country").alias("customer_country")).agg(
         F.count(F.lit(1)).cast("bigint").alias("customers_count")
     )
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 def customer_avg_check(wh: Warehouse, as_of: _dt.date) -> DataFrame:
@@ -188,7 +189,7 @@ def customer_avg_check(wh: Warehouse, as_of: _dt.date) -> DataFrame:
         F.col("customer_id").cast("bigint").alias("customer_id"),
         "customer_name", "customer_country", "avg_check", "orders_count",
     )
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 # ---------------------------------------------------------------- time
@@ -200,7 +201,7 @@ def sales_monthly_trend(wh: Warehouse, as_of: _dt.date) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("orders_count"),
         unit_sum("sale_quantity").alias("total_items_sold"),
     ).orderBy("year", "month")
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 def sales_yearly_trend(wh: Warehouse, as_of: _dt.date) -> DataFrame:
@@ -209,7 +210,7 @@ def sales_yearly_trend(wh: Warehouse, as_of: _dt.date) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("orders_count"),
         unit_sum("sale_quantity").alias("total_items_sold"),
     ).orderBy("year")
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 def revenue_by_quarter(wh: Warehouse, as_of: _dt.date) -> DataFrame:
@@ -217,7 +218,7 @@ def revenue_by_quarter(wh: Warehouse, as_of: _dt.date) -> DataFrame:
         money_sum("total_price").alias("total_revenue"),
         F.count(F.lit(1)).cast("bigint").alias("orders_count"),
     ).orderBy("year", "quarter")
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 def avg_order_size_by_month(wh: Warehouse, as_of: _dt.date) -> DataFrame:
@@ -230,7 +231,7 @@ def avg_order_size_by_month(wh: Warehouse, as_of: _dt.date) -> DataFrame:
         "year", "month", "avg_order_value",
         exact_mean_2dp(F.col("_qty"), F.col("_n")).alias("avg_items_per_order"),
     ).orderBy("year", "month")
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 # ---------------------------------------------------------------- stores
@@ -253,7 +254,7 @@ def top_stores(wh: Warehouse, as_of: _dt.date, k: int = 5) -> DataFrame:
         F.col("sales").cast("bigint").alias("orders_count"),
         F.col("units").cast("bigint").alias("total_items_sold"),
     ).orderBy(F.desc("total_revenue"), F.desc("orders_count"), F.asc("store_id")).limit(k)
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 def store_sales_distribution(wh: Warehouse, as_of: _dt.date) -> DataFrame:
@@ -264,7 +265,7 @@ def store_sales_distribution(wh: Warehouse, as_of: _dt.date) -> DataFrame:
         F.sum("sales").cast("bigint").alias("orders_count"),
         unit_sum("units").alias("total_items_sold"),
     )
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 def store_avg_check(wh: Warehouse, as_of: _dt.date) -> DataFrame:
@@ -276,7 +277,7 @@ def store_avg_check(wh: Warehouse, as_of: _dt.date) -> DataFrame:
         F.col("store_id").cast("bigint").alias("store_id"),
         "store_name", "store_city", "store_country", "avg_check", "orders_count",
     )
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 # ---------------------------------------------------------------- suppliers
@@ -308,7 +309,7 @@ def top_suppliers(wh: Warehouse, as_of: _dt.date, k: int = 5) -> DataFrame:
         F.col("sales").cast("bigint").alias("orders_count"),
         F.col("units").cast("bigint").alias("total_items_sold"),
     ).orderBy(F.desc("total_revenue"), F.desc("orders_count"), F.asc("supplier_id")).limit(k)
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 def supplier_avg_price(wh: Warehouse, as_of: _dt.date) -> DataFrame:
@@ -321,7 +322,7 @@ def supplier_avg_price(wh: Warehouse, as_of: _dt.date) -> DataFrame:
         F.col("supplier_id").cast("bigint").alias("supplier_id"),
         "supplier_name", "supplier_country", "avg_product_price", "products_count",
     )
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 def supplier_country_sales(wh: Warehouse, as_of: _dt.date) -> DataFrame:
@@ -331,7 +332,7 @@ def supplier_country_sales(wh: Warehouse, as_of: _dt.date) -> DataFrame:
         F.sum("sales").cast("bigint").alias("orders_count"),
         unit_sum("units").alias("total_items_sold"),
     )
-    return _stamp(out, as_of)
+    return snapshot_stamp(out, as_of)
 
 
 # ---------------------------------------------------------------- registry

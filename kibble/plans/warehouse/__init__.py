@@ -32,6 +32,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kibble.operators.columns import renamed
 from kibble.operators.keys import Numbered, dense_ids, lookup_ids
 from kibble.plans.staging import cleanse, valid_rows
 from kibble.schemas import REQUIRED_STAGING_COLUMNS, WAREHOUSE_SCHEMAS
@@ -80,10 +81,6 @@ FACT_ORDER = [
 ]
 
 
-def _renamed(pairs):
-    return [F.col(s).alias(d) for s, d in pairs]
-
-
 def _dims(pairs):
     return [d for _, d in pairs]
 
@@ -98,7 +95,7 @@ def _distinct_with_sales(valid: DataFrame, columns) -> DataFrame:
 
 
 def _simple_dimension(valid: DataFrame, pairs) -> Numbered:
-    distinct = _distinct_with_sales(valid, _renamed(pairs))
+    distinct = _distinct_with_sales(valid, renamed(pairs))
     return dense_ids(distinct, _dims(pairs))
 
 
@@ -151,7 +148,7 @@ class WarehouseBuild:
     def customers_keyed(self) -> Numbered:
         def make() -> Numbered:
             pets = self.pets()
-            wide = _distinct_with_sales(self.valid, [*_renamed(CUSTOMER), *[s for s, _ in PET]])
+            wide = _distinct_with_sales(self.valid, [*renamed(CUSTOMER), *[s for s, _ in PET]])
             keyed = lookup_ids(
                 wide.select("*", *[F.col(s).alias(f"_pet_{s}") for s, _ in PET]),
                 pets.df, [(f"_pet_{s}", d) for s, d in PET], "id", "customer_pet_id",
@@ -164,7 +161,7 @@ class WarehouseBuild:
     def products_keyed(self) -> Numbered:
         def make() -> Numbered:
             suppliers = self.suppliers()
-            wide = _distinct_with_sales(self.valid, [*_renamed(PRODUCT), *[s for s, _ in SUPPLIER]])
+            wide = _distinct_with_sales(self.valid, [*renamed(PRODUCT), *[s for s, _ in SUPPLIER]])
             keyed = lookup_ids(
                 wide.select("*", *[F.col(s).alias(f"_sup_{s}") for s, _ in SUPPLIER]),
                 suppliers.df, [(f"_sup_{s}", d) for s, d in SUPPLIER], "id", "supplier_id",

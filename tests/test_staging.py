@@ -87,3 +87,16 @@ def test_positions_follow_file_name_order(spark, scratch):
 def test_quarantine_reasons_match_reference(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert_same(staging.quarantine_reason_summary(spark, d), d, reference_sql(PKG, "quarantine_reasons"))
+
+
+def test_date_formats_are_tried_in_order(spark):
+    expr = lambda c: parse_mixed_date(c, ["M/d/yyyy", "yyyy-MM-dd"], pattern=None)
+    assert _one(spark, ["1/2/2021", "2021-03-04", "x"], expr) == [dt.date(2021, 1, 2), dt.date(2021, 3, 4), None]
+
+
+def test_project_rename_selects_in_mapping_order(spark):
+    from kibble.operators.columns import project_rename
+
+    df = spark.createDataFrame([(1, "a", True)], "x int, y string, z boolean")
+    out = project_rename(df, {"y": "name", "x": "id"})
+    assert out.columns == ["name", "id"] and out.collect()[0] == ("a", 1)
