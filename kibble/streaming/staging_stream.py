@@ -184,8 +184,10 @@ def late_rows_stream(
 ) -> None:
     """Flag late rows batch by batch, carrying the running maximum date and file offsets.
 
-    Files are numbered in name order as they arrive; each batch stores its
-    files' row counts and its maximum valid date, which later batches read.
+    Rows are numbered in arrival order: batch by batch (the file source takes
+    files oldest first), by file name within a batch, then by row.  Each batch
+    stores its files' row counts and its maximum valid date, which later
+    batches read, so only two small tables cross batch boundaries.
     """
     root = out_dir.rstrip("/")
     spark = stream.sparkSession

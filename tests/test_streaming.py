@@ -26,10 +26,19 @@ def test_stream_matches_reference(spark, data_root, query, sql, folder):
 
 
 def _split_into_files(spark, data_dir, folder, files):
-    """Raw rows split in stored order into consecutive Parquet files (part-00000, ...)."""
+    """Raw rows split in stored order into consecutive Parquet files (part-00000, ...).
+
+    Modification times increase with the file name, as for exports that arrive one after another.
+    """
+    import os
+    import time
+
     raw = with_stored_position(read_staging(spark, data_dir))
     raw.repartitionByRange(files, "row_number").sortWithinPartitions("row_number").drop("row_number") \
         .write.mode("overwrite").parquet(folder)
+    base = time.time() - 1000
+    for i, name in enumerate(sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))):
+        os.utime(os.path.join(folder, name), (base + i, base + i))
 
 
 def test_restart_from_checkpoint_keeps_every_row_once(spark, data_root, scratch):
@@ -76,3 +85,25 @@ def test_late_rows_across_blocks_match_one_block(spark):
     small = ss.late_rows(df, 30, block=7).collect()
     whole = ss.late_rows(df, 30, block=10_000).collect()
     assert sorted(map(tuple, small)) == sorted(map(tuple, whole)) and len(small) > 0
+
+
+def test_late_rows_across_batches_match_brute_force(spark, data_root, scratch):
+    """Six files arrive one per micro-batch; the running maximum carries across batches."""
+    d = f"{data_root}/odd"
+    src = f"{scratch}/files"
+    _split_into_files(spark, d, src, 6)
+    ss.late_rows_stream(ss.read_raw_stream(spark, src, "*.parquet"), f"{scratch}/out", f"{scratch}/ckpt", 30)
+    got = sorted(map(tuple, spark.read.parquet(f"{scratch}/out/late").select("row_number", "sale_date", "lag_days").collect()))
+
+    rows = with_stored_position(read_staging(spark, d)).select(
+        "row_number", staging.cleansed("sale_date").alias("sale_date"),
+        staging.required_present().alias("ok"),
+    ).orderBy("row_number").collect()
+    want, best = [], None
+    for r in rows:
+        if not r.ok:
+            continue
+        if best is not None and (best - r.sale_date).days > 30:
+            want.append((r.row_number, r.sale_date, (best - r.sale_date).days))
+        best = r.sale_date if best is None else max(best, r.sale_date)
+    assert got == want and len(want) > 0
