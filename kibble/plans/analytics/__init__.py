@@ -204,6 +204,34 @@ def seller_country_sales(wh: Warehouse) -> DataFrame:
     )
 
 
+def repeat_purchase_gaps(wh: Warehouse) -> DataFrame:
+    """Days between consecutive purchase days per customer, summarized by first-purchase month.
+
+    The window runs over distinct (customer, day) pairs, so one customer's
+    group holds at most one row per calendar day, however many sales they make.
+    """
+    days = wh["sales_fact"].select("customer_id", "date").distinct()
+    per_customer = Window.partitionBy("customer_id").orderBy("date")
+    gaps = days.select(
+        "customer_id", "date",
+        F.datediff("date", F.lag("date").over(per_customer)).alias("gap"),
+        F.min("date").over(Window.partitionBy("customer_id")).alias("first"),
+    )
+    per_customer_stats = gaps.groupBy("customer_id").agg(
+        F.min("first").alias("first"), F.count("gap").alias("gaps"),
+        F.sum("gap").alias("gap_days"), F.max("gap").alias("max_gap"),
+    )
+    return per_customer_stats.groupBy(
+        F.year("first").cast("int").alias("cohort_year"), F.month("first").cast("int").alias("cohort_month")
+    ).agg(
+        F.count(F.lit(1)).cast("bigint").alias("customers"),
+        F.count_if(F.col("gaps") > 0).cast("bigint").alias("repeat_customers"),
+        F.sum("gaps").cast("bigint").alias("gaps"),
+        (F.sum("gap_days") / F.sum("gaps")).cast("double").alias("avg_gap_days"),
+        F.max("max_gap").cast("int").alias("max_gap_days"),
+    )
+
+
 def pet_product_mix(wh: Warehouse) -> DataFrame:
     """Revenue by the buyer's pet category and the product category.
 
@@ -246,3 +274,4 @@ product_version_history = _job(product_versions, "Products stored as several ver
 seller_sales_summary = _job(seller_summary, "Sales per seller.")
 pet_category_product_mix = _job(pet_product_mix, "Revenue by pet category and product category.")
 seller_country_sales_summary = _job(seller_country_sales, "Sales per seller country.")
+customer_repeat_purchase_gap = _job(repeat_purchase_gaps, "Gaps between purchase days per cohort.")

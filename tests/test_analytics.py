@@ -20,6 +20,7 @@ CASES = {
     "seller_sales_summary": "seller_summary",
     "pet_category_product_mix": "pet_product_mix",
     "seller_country_sales_summary": "seller_country_sales",
+    "customer_repeat_purchase_gap": "repeat_purchase_gaps",
 }
 
 
