@@ -252,6 +252,13 @@ def stream_staging_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_valid(spark, out)
 
 
+def stream_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the folder's raw sale rows through cleansing; the quarantined rows stored."""
+    out = _run_job(spark, "stream-quarantine",
+                   lambda o, c: cleanse_stream(_stream_of(spark, data_dir), o, c))
+    return read_quarantine(spark, out)
+
+
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue, sale count and units kept current over the raw sale stream."""
     keys, aggs = daily_revenue_aggregates()

@@ -13,6 +13,11 @@ from tests.oracle import assert_same
 PKG = "kibble.streaming"
 
 
+def test_stream_quarantine_matches_reference(spark, data_root):
+    d = f"{data_root}/odd"
+    assert_same(ss.stream_quarantine_rows(spark, d), d, reference_sql("kibble.plans.staging", "quarantined_sale_rows"))
+
+
 @pytest.mark.parametrize("query,sql", [
     ("stream_staging_cleanse", "valid_sale_rows"),
     ("stream_daily_revenue", "daily_revenue"),
