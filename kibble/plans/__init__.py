@@ -1,6 +1,6 @@
 """The jobs: staging, warehouse, marts, audits, analytics.
 
-Some jobs ship a DuckDB reference query (a ``.sql`` file beside the job's
+Some jobs ship a DuckDB result query (a ``.sql`` file beside the job's
 code) that states the same result in plain SQL over the stored tables; the
 test suite compares the Spark job with it.
 """
@@ -10,6 +10,6 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(package: str, name: str) -> str:
-    """Text of the reference query ``name``.sql shipped in ``package``."""
+def result_sql(package: str, name: str) -> str:
+    """Text of the result query ``name``.sql shipped in ``package``."""
     return resources.files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8")

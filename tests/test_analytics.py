@@ -1,10 +1,10 @@
-"""Analytics queries against DuckDB reference queries."""
+"""Analytics queries against DuckDB result queries."""
 
 from __future__ import annotations
 
 import pytest
 
-from kibble.plans import analytics, reference_sql
+from kibble.plans import analytics, result_sql
 from tests.oracle import assert_same
 
 PKG = "kibble.plans.analytics"
@@ -26,6 +26,6 @@ CASES = {
 
 @pytest.mark.parametrize("query", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_analytics_match_reference(spark, data_root, query, folder):
+def test_analytics_match_sql(spark, data_root, query, folder):
     d = f"{data_root}/{folder}"
-    assert_same(getattr(analytics, query)(spark, d), d, reference_sql(PKG, CASES[query]))
+    assert_same(getattr(analytics, query)(spark, d), d, result_sql(PKG, CASES[query]))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from kibble.operators.quality import foreign_key_report, primary_key_report, range_report
-from kibble.plans import audits, reference_sql
+from kibble.plans import audits, result_sql
 from tests.oracle import assert_same
 
 PKG = "kibble.plans.audits"
@@ -23,9 +23,9 @@ CASES = {
 
 @pytest.mark.parametrize("query", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_audit_matches_reference(spark, data_root, query, folder):
+def test_audit_matches_sql(spark, data_root, query, folder):
     d = f"{data_root}/{folder}"
-    assert_same(getattr(audits, query)(spark, d), d, reference_sql(PKG, CASES[query]))
+    assert_same(getattr(audits, query)(spark, d), d, result_sql(PKG, CASES[query]))
 
 
 def test_mart_ranges_are_clean_on_real_tables(spark, sf001):

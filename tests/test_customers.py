@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kibble.operators.cooccurrence import shared_basket_pairs
 from kibble.operators.graph import connected_groups
-from kibble.plans import customers, reference_sql
+from kibble.plans import customers, result_sql
 from kibble.sources.tables import read_warehouse
 from tests.oracle import assert_same
 
@@ -15,15 +15,15 @@ PKG = "kibble.plans.customers"
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_identity_resolution_matches_reference(spark, data_root, folder):
+def test_identity_resolution_matches_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
-    assert_same(customers.customer_identity_resolution(spark, d), d, reference_sql(PKG, "identity_groups"))
+    assert_same(customers.customer_identity_resolution(spark, d), d, result_sql(PKG, "identity_groups"))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_product_pairs_match_reference(spark, data_root, folder):
+def test_product_pairs_match_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
-    assert_same(customers.product_pairs_by_customer(spark, d), d, reference_sql(PKG, "product_pairs"))
+    assert_same(customers.product_pairs_by_customer(spark, d), d, result_sql(PKG, "product_pairs"))
 
 
 def test_long_chain_collapses_to_one_group(spark):

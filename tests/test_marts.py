@@ -1,11 +1,11 @@
-"""Each mart against its DuckDB reference query, plus mart invariants."""
+"""Each mart against its DuckDB result query, plus mart invariants."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from kibble.plans import marts, reference_sql
+from kibble.plans import marts, result_sql
 from kibble.sources.tables import read_warehouse
 from tests.oracle import assert_same
 
@@ -34,10 +34,10 @@ SQL_NAMES = {
 
 @pytest.mark.parametrize("mart", sorted(SQL_NAMES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_mart_matches_reference(spark, data_root, mart, folder):
+def test_mart_matches_sql(spark, data_root, mart, folder):
     data_dir = f"{data_root}/{folder}"
     df = getattr(marts, mart)(spark, data_dir)
-    assert_same(df, data_dir, reference_sql("kibble.plans.marts", SQL_NAMES[mart]))
+    assert_same(df, data_dir, result_sql("kibble.plans.marts", SQL_NAMES[mart]))
 
 
 def test_revenue_agrees_across_marts(spark, sf001):

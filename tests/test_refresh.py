@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from kibble.plans import marts, refresh, reference_sql
+from kibble.plans import marts, refresh, result_sql
 from kibble.schemas import STAGING_COLUMNS, STAGING_SCHEMA, WAREHOUSE_SCHEMAS
 from kibble.sources import jdbc
 from kibble.sources.exports import read_exports, write_exports
@@ -28,9 +28,9 @@ CASES = {
 
 
 @pytest.mark.parametrize("query", sorted(CASES))
-def test_refresh_matches_reference(spark, data_root, query):
+def test_refresh_matches_sql(spark, data_root, query):
     d = f"{data_root}/sf0.01"
-    assert_same(getattr(refresh, query)(spark, d), d, reference_sql(PKG, CASES[query]))
+    assert_same(getattr(refresh, query)(spark, d), d, result_sql(PKG, CASES[query]))
 
 
 def test_rerun_after_a_stop_gives_identical_tables(spark, data_root, scratch):

@@ -9,34 +9,34 @@ import pytest
 from pyspark.sql import functions as F
 
 from kibble.functions.cleansing import blank_to_null, parse_decimal, parse_int, parse_mixed_date, trim_text
-from kibble.plans import reference_sql, staging
+from kibble.plans import result_sql, staging
 from tests.oracle import assert_same
 
 PKG = "kibble.plans.staging"
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_cleanse_matches_reference(spark, data_root, folder):
+def test_cleanse_matches_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
-    assert_same(staging.cleanse_staging(spark, d), d, reference_sql(PKG, "cleansed_sale_rows"))
+    assert_same(staging.cleanse_staging(spark, d), d, result_sql(PKG, "cleansed_sale_rows"))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_quarantine_matches_reference(spark, data_root, folder):
+def test_quarantine_matches_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
-    assert_same(staging.quarantine_bad_rows(spark, d), d, reference_sql(PKG, "quarantined_sale_rows"))
+    assert_same(staging.quarantine_bad_rows(spark, d), d, result_sql(PKG, "quarantined_sale_rows"))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_parse_failures_match_reference(spark, data_root, folder):
+def test_parse_failures_match_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
-    assert_same(staging.staging_parse_failures(spark, d), d, reference_sql(PKG, "staging_parse_failures"))
+    assert_same(staging.staging_parse_failures(spark, d), d, result_sql(PKG, "staging_parse_failures"))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_duplicate_profile_matches_reference(spark, data_root, folder):
+def test_duplicate_profile_matches_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
-    assert_same(staging.duplicate_sale_rows(spark, d), d, reference_sql(PKG, "duplicate_sale_rows"))
+    assert_same(staging.duplicate_sale_rows(spark, d), d, result_sql(PKG, "duplicate_sale_rows"))
 
 
 def _one(spark, values, expr):
@@ -84,9 +84,9 @@ def test_positions_follow_file_name_order(spark, scratch):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_quarantine_reasons_match_reference(spark, data_root, folder):
+def test_quarantine_reasons_match_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
-    assert_same(staging.quarantine_reason_summary(spark, d), d, reference_sql(PKG, "quarantine_reasons"))
+    assert_same(staging.quarantine_reason_summary(spark, d), d, result_sql(PKG, "quarantine_reasons"))
 
 
 def test_date_formats_are_tried_in_order(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from kibble.plans import reference_sql, staging
+from kibble.plans import result_sql, staging
 from kibble.streaming import staging_stream as ss
 from kibble.sources.tables import read_staging, with_stored_position
 from tests.oracle import assert_same
@@ -13,9 +13,9 @@ from tests.oracle import assert_same
 PKG = "kibble.streaming"
 
 
-def test_stream_quarantine_matches_reference(spark, data_root):
+def test_stream_quarantine_matches_sql(spark, data_root):
     d = f"{data_root}/odd"
-    assert_same(ss.stream_quarantine_rows(spark, d), d, reference_sql("kibble.plans.staging", "quarantined_sale_rows"))
+    assert_same(ss.stream_quarantine_rows(spark, d), d, result_sql("kibble.plans.staging", "quarantined_sale_rows"))
 
 
 @pytest.mark.parametrize("query,sql", [
@@ -25,9 +25,9 @@ def test_stream_quarantine_matches_reference(spark, data_root):
     ("stream_late_rows", "late_sale_rows"),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_stream_matches_reference(spark, data_root, query, sql, folder):
+def test_stream_matches_sql(spark, data_root, query, sql, folder):
     d = f"{data_root}/{folder}"
-    assert_same(getattr(ss, query)(spark, d), d, reference_sql(PKG, sql))
+    assert_same(getattr(ss, query)(spark, d), d, result_sql(PKG, sql))
 
 
 def _split_into_files(spark, data_dir, folder, files):

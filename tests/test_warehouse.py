@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kibble.operators.keys import dense_ids
-from kibble.plans import reference_sql, warehouse
+from kibble.plans import result_sql, warehouse
 from kibble.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 from tests.oracle import assert_same
 
@@ -27,9 +27,9 @@ CASES = {
 
 @pytest.mark.parametrize("query", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_warehouse_matches_reference(spark, data_root, query, folder):
+def test_warehouse_matches_sql(spark, data_root, query, folder):
     d = f"{data_root}/{folder}"
-    assert_same(getattr(warehouse, query)(spark, d), d, reference_sql(PKG, CASES[query]))
+    assert_same(getattr(warehouse, query)(spark, d), d, result_sql(PKG, CASES[query]))
 
 
 @pytest.mark.parametrize("parts", [1, 3, 7])
@@ -127,13 +127,13 @@ def test_salted_lookup_equals_plain_join(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
-def test_fact_without_broadcasts_matches_reference(spark, data_root):
+def test_fact_without_broadcasts_matches_sql(spark, data_root):
     """With broadcasting off, every lookup is a shuffle join and hot keys take the salted path."""
     d = f"{data_root}/odd"
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.shuffle.partitions", "64")
     try:
-        assert_same(warehouse.fact_sales(spark, d), d, reference_sql(PKG, "sales_fact"))
+        assert_same(warehouse.fact_sales(spark, d), d, result_sql(PKG, "sales_fact"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
