@@ -150,3 +150,14 @@ def test_ensure_tables_is_idempotent_and_loads_the_snapshot(spark, sf001):
         assert rows[name].rows == wh[name].count()
     assert rows["dm_top10_products"].rows == 0
     assert rows["sales_fact"].column_types.startswith("struct<id:bigint,customer_id:int")
+
+
+def test_partitioned_subquery_scan(spark):
+    target = jdbc.derby_memory(f"q_{uuid.uuid4().hex[:8]}")
+    df = spark.createDataFrame([(i, i % 7) for i in range(1, 201)], "id long, v int")
+    jdbc.execute(spark, target, jdbc.create_table_ddl("src", df.schema, "id"))
+    jdbc.append(df, target, "src")
+    back = jdbc.scan_query(spark, target, 'SELECT "id" AS item, "v" FROM src WHERE "v" > 2',
+                           partition_column="ITEM", num_partitions=5)
+    assert back.rdd.getNumPartitions() == 5 and back.columns == ["item", "v"]
+    assert sorted(r.item for r in back.collect()) == [i for i in range(1, 201) if i % 7 > 2]
