@@ -193,11 +193,16 @@ def late_rows_stream(
     spark = stream.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # What earlier batches leave behind: their row count and their latest valid date.
+        earlier_rows, prior = 0, None
         earlier_files = _earlier(spark, f"{root}/files", batch_id)
-        earlier_rows = earlier_files.agg(F.sum("rows")).collect()[0][0] or 0 if earlier_files is not None else 0
+        if earlier_files is not None:
+            earlier_rows = earlier_files.agg(F.sum("rows")).collect()[0][0] or 0
         earlier_state = _earlier(spark, f"{root}/state", batch_id)
-        prior = earlier_state.agg(F.max("max_date")).collect()[0][0] if earlier_state is not None else None
+        if earlier_state is not None:
+            prior = earlier_state.agg(F.max("max_date")).collect()[0][0]
 
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         counts = batch.groupBy("_file").agg(F.count(F.lit(1)).alias("rows"))
         counts.write.mode("overwrite").parquet(_batch_path(f"{root}/files", batch_id))
         offsets = spark.read.parquet(_batch_path(f"{root}/files", batch_id)).select(
@@ -216,6 +221,7 @@ def late_rows_stream(
         numbered.agg(F.max("sale_date").alias("max_date")).write.mode("overwrite").parquet(
             _batch_path(f"{root}/state", batch_id)
         )
+        batch.unpersist()
 
     _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
