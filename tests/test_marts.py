@@ -81,3 +81,31 @@ def test_marts_on_made_up_edge_rows(spark):
     corr = marts.rating_sales_correlation(wh, dt.date(2024, 1, 31)).collect()
     assert len(corr) == 1 and corr[0].rating_sales_correlation is None
     assert marts.product_rating_extremes(wh, dt.date(2024, 1, 31)).count() == 20
+
+
+def test_few_and_unsold_products(spark):
+    """Three made-up products, one never sold."""
+    import datetime as dt
+    from decimal import Decimal as D
+
+    product = spark.createDataFrame(
+        [(1, "a", "c", D("2.00"), D("4.5"), 10, 7), (2, "b", "c", D("4.00"), D("3.0"), 5, 7),
+         (3, "unsold", "d", D("9.00"), D("1.0"), 1, 8)],
+        "id bigint, name string, category string, price decimal(10,2), rating decimal(2,1), "
+        "reviews int, supplier_id bigint",
+    )
+    fact = spark.createDataFrame(
+        [(1, 1, 1, 1, dt.date(2024, 1, 1), 2, D("4.00")), (2, 1, 1, 2, dt.date(2024, 1, 2), 1, D("4.00"))],
+        "id bigint, customer_id bigint, store_id bigint, product_id bigint, date date, "
+        "sale_quantity int, total_price decimal(12,2)",
+    )
+    supplier = spark.createDataFrame([(7, "s", "X"), (8, "", "Y")], "id bigint, name string, country string")
+    wh = {"product": product, "sales_fact": fact, "supplier": supplier}
+    day = dt.date(2024, 1, 31)
+    assert marts.product_rating_extremes(wh, day).count() == 6
+    assert {r.product_id for r in marts.product_rating_reviews(wh, day).collect()} == {1, 2, 3}
+    assert {r.product_id for r in marts.top_products(wh, day).collect()} == {1, 2}
+    prices = {r.supplier_id: (r.avg_product_price, r.products_count) for r in marts.supplier_avg_price(wh, day).collect()}
+    assert prices == {7: (D("3.00"), 2), 8: (D("9.00"), 1)}
+    corr = marts.rating_sales_correlation(wh, day).collect()[0].rating_sales_correlation
+    assert corr == pytest.approx(1.0)

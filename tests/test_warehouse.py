@@ -137,3 +137,16 @@ def test_fact_without_broadcasts_matches_sql(spark, data_root):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_empty_required_text_loads_but_null_is_quarantined(spark):
+    raw = _staging(spark, [{"supplier_name": ""}, {"supplier_name": None}, {"supplier_name": "  "}])
+    build = warehouse.WarehouseBuild.from_raw(raw)
+    names = sorted(r.name for r in build.dimension("supplier").collect())
+    assert names == [""]
+    assert build.fact().count() == 2
+    from kibble.plans.staging import quarantine
+    from pyspark.sql import functions as F
+
+    rejected = quarantine(raw.withColumn("row_number", F.monotonically_increasing_id())).collect()
+    assert len(rejected) == 1 and rejected[0].failed_columns == "supplier_name"
