@@ -16,12 +16,11 @@ import math
 import uuid
 from collections.abc import Callable, Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibble.plans.audits import foreign_key_checks, not_null_checks, primary_key_checks
-from kibble.plans.marts import build_marts, customer_avg_check
+from kibble.plans.marts import build_marts, customer_avg_check, shared_fact_totals
 from kibble.plans.staging import quarantine
 from kibble.plans.warehouse import WarehouseBuild
 from kibble.schemas import (
@@ -46,7 +45,6 @@ from kibble.sources.storage import (
 from kibble.sources.tables import read_staging, read_warehouse, with_stored_position
 
 WAREHOUSE_ORDER = ["customer_pet", "supplier", "seller", "store", "customer", "product", "sales_fact"]
-MART_FACT_COLUMNS = ["customer_id", "store_id", "product_id", "date", "sale_quantity", "total_price"]
 
 
 class ValidationError(RuntimeError):
@@ -127,15 +125,14 @@ def publish_marts(
 ) -> DataFrame:
     """Build all nineteen marts for one run date, then replace the stored marts sorted by key.
 
-    The fact columns the marts use are persisted once, so the fact is scanned
-    once for all marts.  Each mart is checkpointed before any target is
-    replaced; row counts are read back from storage.
+    The fact is scanned once: per-product, per-customer, per-store and
+    per-month totals come from one grouping-sets aggregation that is kept
+    while the marts are built.  Each mart is checkpointed before any target
+    is replaced; row counts are read back from storage.
     """
     day = resolve_as_of(as_of)
-    fact = wh["sales_fact"].select("id", *MART_FACT_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    inputs = dict(wh.items())
-    inputs["sales_fact"] = fact
-    plans = build_marts(inputs, day)
+    totals, kept = shared_fact_totals(wh["sales_fact"])
+    plans = build_marts(wh, day, totals)
     checkpointed = run_independent([lambda df=plans[n]: df.checkpoint(eager=True) for n in MART_NAMES])
     built = dict(zip(MART_NAMES, checkpointed))
     paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in MART_NAMES}
@@ -143,7 +140,7 @@ def publish_marts(
         lambda n=name: sorted_write(built[n], paths[n], ["as_of_date", *MART_STORAGE_KEYS[n]])
         for name in MART_NAMES
     ])
-    fact.unpersist()
+    kept.unpersist()
     return stored_row_counts(spark, paths, name_column="mart_name")
 
 

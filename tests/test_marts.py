@@ -109,3 +109,22 @@ def test_few_and_unsold_products(spark):
     assert prices == {7: (D("3.00"), 2), 8: (D("9.00"), 1)}
     corr = marts.rating_sales_correlation(wh, day).collect()[0].rating_sales_correlation
     assert corr == pytest.approx(1.0)
+
+
+def test_shared_totals_give_the_same_marts(spark, odd_dir):
+    """One grouping-sets pass over the fact builds exactly what per-mart aggregation builds."""
+    wh = read_warehouse(spark, odd_dir)
+    direct = marts.build_marts(wh, "2024-12-31")
+    totals, kept = marts.shared_fact_totals(wh["sales_fact"])
+    try:
+        shared = marts.build_marts(wh, "2024-12-31", totals)
+        for name in marts.MART_BUILDERS:
+            a, b = direct[name], shared[name]
+            assert a.columns == b.columns and a.schema == b.schema, name
+            if name == "dm_rating_sales_correlation":
+                # A double summed in another order: equal up to rounding.
+                assert a.collect()[0][1] == pytest.approx(b.collect()[0][1], rel=1e-12)
+                continue
+            assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    finally:
+        kept.unpersist()
