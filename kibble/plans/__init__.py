@@ -1,4 +1,4 @@
-"""The jobs: staging, warehouse, marts, audits, analytics.
+"""The jobs: staging, warehouse, marts, audits, analytics, customers, models and refresh.
 
 Some jobs ship a DuckDB result query (a ``.sql`` file beside the job's
 code) that states the same result in plain SQL over the stored tables; the
