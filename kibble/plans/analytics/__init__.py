@@ -235,13 +235,17 @@ def repeat_purchase_gaps(wh: Warehouse) -> DataFrame:
 def pet_product_mix(wh: Warehouse) -> DataFrame:
     """Revenue by the buyer's pet category and the product category.
 
-    Sales are first reduced to (customer, product category) totals, which is
-    at most customers x categories rows, before the customer-side join.
+    Sales are first reduced to (customer, product) totals, then to
+    (customer, product category) totals, so each join sees at most one row
+    per pair rather than one per sale.
     """
+    per_pair = wh["sales_fact"].groupBy("customer_id", "product_id").agg(
+        F.sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("sales")
+    )
     product = wh["product"].select(F.col("id").alias("product_id"), F.col("category").alias("product_category"))
-    per_customer = wh["sales_fact"].join(product, "product_id").groupBy(
-        "customer_id", "product_category"
-    ).agg(F.sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("sales"))
+    per_customer = per_pair.join(product, "product_id").groupBy("customer_id", "product_category").agg(
+        F.sum("revenue").alias("revenue"), F.sum("sales").alias("sales")
+    )
     pets = wh["customer_pet"].select(F.col("id").alias("customer_pet_id"), F.col("category").alias("pet_category"))
     customer_pet = wh["customer"].select(F.col("id").alias("customer_id"), "customer_pet_id").join(
         pets, "customer_pet_id", "left"
