@@ -49,9 +49,14 @@ def main(argv: list[str] | None = None) -> None:
     q.add_argument("name")
     q.add_argument("--data", required=True, help="folder holding sale_rows and wh_* tables")
     q.add_argument("--show", type=int, default=20, help="rows to print")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web UI while the job runs")
 
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"kibble-{args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"kibble-{args.command}")
+    if not args.ui:
+        # Batch jobs run without the web UI unless asked for.
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     from kibble.plans import refresh
 
     if args.command == "warehouse":
