@@ -46,3 +46,16 @@ def test_checks_catch_violations(spark):
     got = {r.constraint_name: r.violations for r in
            range_report(m, "m", {"store_id": (0, 4294967295), "month": (0, 255), "year": (0, 65535)}).collect()}
     assert got == {"range:store_id": 2, "range:month": 1, "range:year": 1}
+
+
+def test_sale_numbering_is_stable(spark, sf001):
+    """Same sequence for every sale whatever the input partitioning, and on every computation."""
+    from kibble.sources.tables import read_warehouse
+
+    fact = read_warehouse(spark, sf001)["sales_fact"]
+    first = audits.sale_sequence(fact)
+    once = {r.id: r.seq for r in first.collect()}
+    again = {r.id: r.seq for r in first.collect()}
+    other = {r.id: r.seq for r in audits.sale_sequence(fact.repartition(7, "customer_id")).collect()}
+    assert once == again == other
+    assert sorted(once.values()) == list(range(1, len(once) + 1))
