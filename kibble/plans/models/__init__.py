@@ -109,12 +109,16 @@ def product_features(fact: DataFrame, product: DataFrame) -> DataFrame:
         F.sum(F.col("sale_quantity").cast("bigint")).alias("units"),
         F.sum("total_price").alias("revenue"), F.count(F.lit(1)).alias("sales"),
     )
+    # Missing attributes count as 0 so every product is scored; none is dropped.
+    def num(c: str, name: str):
+        return F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(name)
+
     return product.select(
-        F.col("id").cast("bigint").alias("product_id"), "category",
+        F.col("id").cast("bigint").alias("product_id"),
+        F.coalesce(F.col("category"), F.lit("")).alias("category"),
         F.col("rating").cast("double").alias("rating"),
-        F.col("price").cast("double").alias("price"), F.col("weight").cast("double").alias("weight"),
-        F.col("reviews").cast("double").alias("reviews"),
-        F.col("available_quantity").cast("double").alias("stock"),
+        num("price", "price"), num("weight", "weight"), num("reviews", "reviews"),
+        num("available_quantity", "stock"),
     ).join(sales.withColumnRenamed("product_id", "pid"), F.col("product_id") == F.col("pid"), "left").select(
         "product_id", "category", "rating", "price", "weight", "reviews", "stock",
         F.log1p(F.coalesce(F.col("units"), F.lit(0)).cast("double")).alias("log_units"),
@@ -124,12 +128,12 @@ def product_features(fact: DataFrame, product: DataFrame) -> DataFrame:
 
 
 def rating_model(features: DataFrame):
-    """A fitted linear model of rating on product attributes and sales."""
+    """A fitted linear model of rating on product attributes and sales (rated products only)."""
     numeric = ["price", "weight", "reviews", "stock", "log_units", "log_revenue", "sales"]
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="category", outputCol="category_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["category_idx"], outputCols=["category_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=[*numeric, "category_vec"], outputCol="raw", handleInvalid="skip"),
+        VectorAssembler(inputCols=[*numeric, "category_vec"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True),
         LinearRegression(featuresCol="features", labelCol="rating", regParam=0.01, elasticNetParam=0.0),
     ])

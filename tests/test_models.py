@@ -82,3 +82,11 @@ def test_rating_model_held_out_accuracy(spark):
     assert err < 0.1
     flagged = models.rating_outliers(fact, product).where("flagged").count()
     assert flagged < 40
+
+
+def test_every_product_is_scored(spark, odd_dir):
+    from kibble.sources.tables import read_warehouse
+
+    wh = read_warehouse(spark, odd_dir)
+    scored = models.rating_outliers(wh["sales_fact"], wh["product"])
+    assert scored.count() == wh["product"].count()
