@@ -1,8 +1,9 @@
 """Command line for the publishing jobs, e.g. under spark-submit.
 
-    spark-submit -m kibble warehouse --exports /landing/sales/*.parquet --target /warehouse/current
-    spark-submit -m kibble marts --warehouse /warehouse/current --target /marts/current --as-of 2025-01-31
+    python -m kibble warehouse --exports /landing/sales/ --target /warehouse/current
+    python -m kibble marts --warehouse /warehouse/current --target /marts/current --as-of 2025-01-31
     python -m kibble query dm_top10_products --data /data/retail --show 20
+    spark-submit --py-files kibble.zip kibble/__main__.py warehouse --exports ... --target ...
 
 The session comes from the environment (spark-submit settings); set
 spark.checkpoint.dir to a shared folder on a cluster.
