@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from kibble.operators.columns import renamed
 from kibble.operators.keys import Numbered, dense_ids, lookup_ids
 from kibble.plans.staging import cleanse, valid_rows
-from kibble.schemas import REQUIRED_STAGING_COLUMNS, WAREHOUSE_SCHEMAS
+from kibble.schemas import REQUIRED_STAGING_COLUMNS, UNUSED_COLUMNS, WAREHOUSE_SCHEMAS
 from kibble.session import run_independent
 from kibble.sources.tables import read_staging
 
@@ -118,7 +118,9 @@ class WarehouseBuild:
         Filtering the persisted rows (instead of filtering raw rows before
         cleansing) evaluates each parse rule once per row.
         """
-        cleansed_rows = cleanse(raw).persist(StorageLevel.MEMORY_AND_DISK)
+        # The export's own line numbers and foreign ids identify nothing; they are not kept.
+        needed = [c for c in cleanse(raw).columns if c not in UNUSED_COLUMNS]
+        cleansed_rows = cleanse(raw).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
         ok = F.lit(True)
         for c in REQUIRED_STAGING_COLUMNS:
             ok = ok & F.col(c).isNotNull()
