@@ -9,10 +9,14 @@ record stops the load.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kibble.schemas import STAGING_SCHEMA
 
+log = logging.getLogger(__name__)
+
 # A null marker that never occurs in data, so only an unquoted empty field reads as NULL
 # while a quoted "" reads as the empty string.
 _NEVER = "\u0001"
@@ -61,6 +65,11 @@ def write_exports(df: DataFrame, path: str) -> None:
 
 
 def stage_exports(spark: SparkSession, paths: list[str] | str, target: str, multiline: bool = True) -> int:
-    """Load export files into a Parquet staging table at ``target``; return its stored row count."""
+    """Load all export files into one Parquet staging table at ``target``; return its stored row count.
+
+    The count is read back from the stored table and logged.
+    """
     read_exports(spark, paths, multiline).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).count()
+    rows = spark.read.schema(STAGING_SCHEMA).parquet(target).count()
+    log.info("staged %d export rows into %s", rows, target)
+    return rows
