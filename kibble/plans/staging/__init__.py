@@ -29,6 +29,7 @@ from kibble.schemas import (
     STAGING_COLUMNS,
     STAGING_SCHEMA,
 )
+from kibble.session import work_path
 from kibble.sources.tables import read_staging, table_path, with_stored_position
 
 TYPED_COLUMNS = [
@@ -152,9 +153,16 @@ def cleanse_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleanse(read_staging(spark, data_dir))
 
 
+def write_quarantine(raw_with_position: DataFrame, target: str) -> None:
+    """Store the rows that cannot load as a table at ``target``, replacing earlier contents."""
+    quarantine(raw_with_position).write.mode("overwrite").parquet(target)
+
+
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw sale rows that cannot load, with the failing columns and their stored position."""
-    return quarantine(read_raw_with_position(spark, data_dir))
+    """Store the raw sale rows that cannot load; the stored quarantine table read back."""
+    target = work_path(spark, "quarantine")
+    write_quarantine(read_raw_with_position(spark, data_dir), target)
+    return spark.read.parquet(target)
 
 
 def staging_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
