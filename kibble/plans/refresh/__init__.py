@@ -114,6 +114,7 @@ def publish_warehouse(
 
 
 def read_published_warehouse(spark: SparkSession, target_dir: str) -> dict[str, DataFrame]:
+    """The seven tables a ``publish_warehouse`` run stored under ``target_dir``, by short name."""
     return {name: spark.read.parquet(f"{target_dir.rstrip('/')}/{name}") for name in WAREHOUSE_ORDER}
 
 
