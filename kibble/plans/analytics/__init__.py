@@ -130,12 +130,12 @@ def cohort_retention(wh: Warehouse) -> DataFrame:
     active = wh["sales_fact"].select(
         "customer_id", (F.year("date") * 12 + F.month("date") - 1).alias("m")
     ).distinct()
-    cohorts = active.groupBy("customer_id").agg(F.min("m").alias("c"))
-    joined = active.join(cohorts, "customer_id")
-    sizes = cohorts.groupBy("c").agg(F.count(F.lit(1)).alias("cohort_size"))
+    # A customer's group holds one row per active month, so the window stays small.
+    joined = active.withColumn("c", F.min("m").over(Window.partitionBy("customer_id")))
     counts = joined.groupBy("c", (F.col("m") - F.col("c")).alias("month_offset")).agg(
         F.count(F.lit(1)).alias("customers")
     )
+    sizes = counts.where(F.col("month_offset") == 0).select("c", F.col("customers").alias("cohort_size"))
     return counts.join(sizes, "c").select(
         (F.floor(F.col("c") / 12)).cast("int").alias("cohort_year"),
         (F.col("c") % 12 + 1).cast("int").alias("cohort_month"),
