@@ -1,14 +1,18 @@
-"""Connected groups of records that share keys (transitive identity resolution).
-
-Records and their keys form a bipartite graph.  Each record starts labelled
-with its own id; every round, each key takes the smallest label of its
-records, each record the smallest label of its keys, and labels jump to
-their label's label (pointer jumping), which roughly halves long chains per
-round.  Rounds repeat until no label changes; each round's labels are
-checkpointed to the shared folder so lineage stays short and a lost executor
-recomputes one round, not all of them.  Hot keys are grouped with map-side
-partial aggregation, so a key shared by many records never gathers them in
-one task.
+"""Connected groups: of records that share keys, and of ids linked in pairs.
+
+``linked_groups`` closes pairs of ids under links.  Every round, each id hands
+its larger neighbours to the smallest id it knows, then its smaller ones (the
+alternating large-star and small-star steps), so that chains shorten by a
+factor, not by a link, whatever the order of ids along them: a chain of 1,000
+settles in about ten rounds.  Rounds go on until the links no longer change;
+each is checkpointed to the shared folder, so a lost executor recomputes one
+round.
+
+``connected_groups`` links every record to the smallest record with the same
+key, which takes as many links as rows however many records share a key, and
+closes those links.  Keys shared by many records are aggregated before the
+shuffle, and the joins leave both sides to an exchange of their own, which lets
+adaptive execution split them where one key is hot.
 """
 
 from __future__ import annotations
@@ -18,7 +22,69 @@ from pyspark.sql import functions as F
 
 from kibble.session import checkpoint_dir
 
-MAX_ROUNDS = 200
+
+def _least_neighbour(links: DataFrame, node: str, neighbour: str) -> DataFrame:
+    """``(at, least)``: the smallest neighbour of every node.
+
+    Adding zero hides that the rows are already dealt by node: the join then
+    exchanges both sides, and adaptive execution can split a hot node.
+    """
+    least = links.groupBy(node).agg(F.min(neighbour).alias("least"))
+    return least.select((F.col(node) + F.lit(0)).alias("at"), "least")
+
+
+def _star_round(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step over ``(high, low)`` links."""
+    both = links.select(F.col("high").alias("node"), F.col("low").alias("near")).unionByName(
+        links.select(F.col("low").alias("node"), F.col("high").alias("near"))
+    )
+    least = _least_neighbour(both, "node", "near")
+    larger = (
+        both.where(F.col("near") > F.col("node"))
+        .join(least, F.col("node") == F.col("at"))
+        .select(F.col("near").alias("high"), F.least("least", "node").alias("low"))
+        .distinct()
+    )
+    least = _least_neighbour(larger, "high", "low")
+    smaller = larger.join(least, F.col("high") == F.col("at")).select(
+        F.explode(F.array(
+            F.struct(F.col("low").alias("high"), F.col("least").alias("low")),
+            F.struct(F.col("high"), F.col("least").alias("low")),
+        )).alias("link")
+    )
+    return smaller.select("link.high", "link.low").where(F.col("high") > F.col("low")).distinct()
+
+
+def _signature(links: DataFrame) -> tuple:
+    """Equal for equal sets of links."""
+    digest = F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))
+    return tuple(links.agg(F.count(F.lit(1)), digest).first())
+
+
+def linked_groups(pairs: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(node, group)`` for every id in ``pairs``; ``group`` is the smallest id reachable.
+
+    ``a`` and ``b`` are integer columns.  Pairs with a NULL side link nothing;
+    an id paired only with itself or with NULL does not appear.
+    """
+    checkpoint_dir(pairs.sparkSession)
+    links = (
+        pairs.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+        .select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
+        .where(F.col("high") > F.col("low"))
+        .distinct()
+        .checkpoint()
+    )
+    seen = _signature(links)
+    while seen[0]:
+        links = _star_round(links).checkpoint()
+        now = _signature(links)
+        if now == seen:
+            break
+        seen = now
+    members = links.select(F.col("high").alias("node"), F.col("low").alias("group"))
+    roots = links.select(F.col("low").alias("node"), F.col("low").alias("group")).distinct()
+    return members.unionByName(roots)
 
 
 def connected_groups(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
@@ -28,22 +94,15 @@ def connected_groups(edges: DataFrame, node: str = "node", key: str = "key") ->
     still appear with a NULL key so it forms its own group.
     """
     checkpoint_dir(edges.sparkSession)
-    links = edges.where(F.col(key).isNotNull()).select(node, key).distinct().checkpoint(eager=True)
-    labels = edges.select(node).distinct().select(node, F.col(node).alias("label")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        key_min = links.join(labels, node).groupBy(key).agg(F.min("label").alias("kmin"))
-        via_keys = links.join(key_min, key).groupBy(node).agg(F.min("kmin").alias("nmin"))
-        stepped = labels.join(via_keys, node, "left").select(
-            node, F.least("label", F.coalesce("nmin", "label")).alias("label")
-        )
-        parent = stepped.select(F.col(node).alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            node, F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), node).where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "group")
-    raise RuntimeError(f"labels did not settle within {MAX_ROUNDS} rounds")
+    links = edges.where(F.col(key).isNotNull()).select(
+        F.col(node).alias("node"), F.col(key).alias("key"), F.xxhash64(key).alias("spread")
+    )
+    # As in _least_neighbour, adding zero leaves a hot key's rows to be split by the join.
+    first = links.groupBy("key", "spread").agg(F.min("node").alias("first"))
+    first = first.select(F.col("key").alias("of"), (F.col("spread") + F.lit(0)).alias("at"), "first")
+    pairs = links.join(first, (F.col("spread") == F.col("at")) & (F.col("key") == F.col("of")))
+    groups = linked_groups(pairs.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    nodes = edges.select(F.col(node).alias("id")).distinct()
+    return nodes.join(groups, F.col("id") == F.col("node"), "left").select(
+        F.col("id").alias(node), F.coalesce("group", "id").alias("group")
+    )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kibble.operators.cooccurrence import shared_basket_pairs
-from kibble.operators.graph import connected_groups
+from kibble.operators.graph import connected_groups, linked_groups
 from kibble.plans import customers, result_sql
 from kibble.sources.tables import read_warehouse
 from tests.oracle import assert_same
@@ -34,6 +34,18 @@ def test_long_chain_collapses_to_one_group(spark):
     assert set(got.values()) == {1, 99} and got[60] == 1 and got[99] == 99
 
 
+def test_chain_settles_whatever_the_order_of_its_ids(spark):
+    """A made-up chain of 1,000: odd ids ascending, then even ids descending."""
+    chain = [*range(1, 1001, 2), *range(1000, 0, -2)]
+    pairs = spark.createDataFrame(list(zip(chain, chain[1:])) + [(5000, 5000), (6000, None)], "a long, b long")
+    got = {r.node: r.group for r in linked_groups(pairs).collect()}
+    assert len(got) == 1000 and set(got.values()) == {1}
+
+
+def test_no_links_make_no_groups(spark):
+    assert linked_groups(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_pairs_with_small_blocks_equal_brute_force(spark):
     """Made-up baskets, including one basket holding every item; tiny blocks force many groups."""
     import itertools
