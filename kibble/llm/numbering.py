@@ -1,10 +1,12 @@
-"""Gapless positions inside groups of any size."""
+"""Row ids where they are missing, and gapless positions inside groups of any size."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kibble.operators.keys import dense_ids
+
 #: Rows of one group that one task numbers, on average.
 BLOCK_ROWS = 250_000
 
@@ -33,3 +35,18 @@ def number_within(rows: DataFrame, group: str, order: list[str], total: int, nam
         .join(starts, ["group", "block"])
         .select("row.*", (F.col("start") + F.col("at")).cast("long").alias(name))
     )
+
+
+def with_row_ids(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` and the name of a column that identifies its rows.
+
+    This is ``doc_id`` where no value is missing or repeated; else a new
+    column that numbers the rows by ``doc_id`` (missing ones first) and text.
+    """
+    rows, ids = docs.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs, "doc_id"
+    name = "row_id"
+    while name in docs.columns:
+        name += "_"
+    return dense_ids(docs, ["doc_id", "text"], name, "long").df, name

@@ -20,8 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from kibble.operators.keys import dense_ids
+from kibble.llm.numbering import with_row_ids
 from kibble.session import checkpoint_dir
 from kibble.sources.tables import read_table
 
@@ -179,7 +180,7 @@ def later_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         digest.join(firsts, (F.col("x") == F.col("fx")) & (F.col("c") == F.col("fc")) & (F.col("l") == F.col("fl")))
         .where("doc_id > first").select("doc_id", F.lit(None).cast("array<int>").alias("places"), F.lit(True).alias("copy"))
     )
-    searched, earlier = texts, None
+    searched, earlier = texts.select("doc_id", "text"), None
     for length in _levels(window):
         runs = searched.mapInArrow(_run_rows(window, length, earlier), _RUN_SCHEMA)
         found = runs.join(_repeated(runs), (F.col("run") == F.col("r")) & (F.col("more") == F.col("m")))
@@ -217,43 +218,38 @@ def _cut(window: int):
                         for a, b in zip(edges[::2], edges[1::2], strict=True)
                     ))
                 yield pa.record_batch([
-                    part["doc_id"], pa.array(texts, pa.binary()).cast(pa.string()),
+                    part["row"], pa.array(texts, pa.binary()).cast(pa.string()),
                     pa.array(np.diff(words.ranges)), pa.array(removed, pa.int64()),
-                ], names=["doc_id", "text", "n_words", "n_removed"])
+                ], names=["row", "text", "n_words", "n_removed"])
 
     return cut
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def cut_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Remove every word covered by a window of ``window`` words that also starts earlier.
 
-    Reads ``doc_id`` and ``text`` and returns ``doc_id, text, n_words,
-    n_removed`` for every row.  Words are runs of anything but ASCII white
-    space.  Texts without removed words stay as they are; in others the kept
-    parts are joined by a space.  A NULL text counts as empty.  Where ids are
-    missing or not unique, rows are ordered by id (missing ones first), then
-    by text, so of repeated rows the first stays.  An empty table gives an
-    empty result.
+    Reads ``doc_id`` and ``text``.  Returns for every row ``row``, a struct of
+    its other columns, ``text``, what is left of it, and ``n_words`` and
+    ``n_removed``, the words before and the words gone.  Words are runs of
+    anything but ASCII white space.  Texts without removed words stay as they
+    are; in others the kept parts are joined by a space.  A NULL text counts
+    as empty.  Where ids are missing or not unique, rows are ordered by id
+    (missing ones first), then by text, so of repeated rows the first stays.
+    An empty table gives an empty result.
     """
     checkpoint_dir(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    ids = texts.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
-    named = ids[0] != ids[1]
-    if named:
-        rows = dense_ids(texts.withColumnRenamed("doc_id", "named"), ["named", "text"], "doc_id", "long").df.checkpoint()
-        texts, names = rows.select("doc_id", "text"), rows.select(F.col("doc_id").alias("row"), "named")
-    texts = texts.where("doc_id is not null")
-    later = later_windows(texts, window)
-    kept = texts.join(later, "doc_id", "left").mapInArrow(_cut(window), "doc_id long, text string, n_words long, n_removed long")
-    if named:
-        kept = kept.join(names, F.col("doc_id") == F.col("row")).select(
-            F.col("named").alias("doc_id"), "text", "n_words", "n_removed"
-        )
-    return kept
+    docs, row_id = with_row_ids(docs)
+    # The same columns wherever texts are joined, so that Spark shuffles them once.
+    texts = docs.select(
+        F.col(row_id).cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"),
+        F.struct(*[c for c in docs.columns if c != "text"]).alias("row"),
+    ).where("doc_id is not null")
+    kept = T.StructType([texts.schema["row"]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
+    return texts.join(later_windows(texts, window), "doc_id", "left").mapInArrow(_cut(window), kept)
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the removal of repeated passages leaves of all ``documents``: word counts and a digest of the kept words."""
-    kept = remove_repeats(read_table(spark, data_dir, "documents"))
+    kept = cut_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    return kept.select("row.doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))

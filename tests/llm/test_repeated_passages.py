@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from kibble.llm.repeated_passages import remove_repeats
+from kibble.llm.repeated_passages import cut_repeats
 
 
 def plain_removal(texts, window):
@@ -46,7 +46,7 @@ def test_removal_equals_plain_search(spark, window):
     texts = made_up_texts(random.Random(window))
     rows = [(3 * i - 50, t, "clash", 1) for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, places string, run int").repartition(5)
-    got = {r.doc_id: r for r in remove_repeats(docs, window).collect()}
+    got = {r.row.doc_id: r for r in cut_repeats(docs, window).collect()}
     for (doc_id, text, *_), (kept, n_words) in zip(rows, plain_removal(texts, window), strict=True):
         row = got[doc_id]
         assert re.findall(r"[^\x20\x09-\x0D]+", row.text) == kept
@@ -57,6 +57,6 @@ def test_removal_equals_plain_search(spark, window):
 def test_repeated_rows_and_missing_ids_keep_one_copy(spark):
     text = " ".join(f"v{i}" for i in range(30))
     rows = [(1, text), (1, text), (None, text), (None, None), (2, "short one")]
-    got = [(r.doc_id, r.n_removed) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    got = [(r.row.doc_id, r.n_removed) for r in cut_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
     assert sorted(got, key=str) == sorted([(None, 0), (None, 0), (1, 30), (1, 30), (2, 0)], key=str)
-    assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    assert cut_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
