@@ -114,49 +114,56 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray,
         at += part.num_rows
 
 
-def _alive(part: pa.RecordBatch, words: WordTable, column: str) -> np.ndarray:
-    """Marks the words at the positions that list column ``column`` gives for each text."""
-    lists = part[column]
-    rows = np.repeat(np.arange(part.num_rows), np.asarray(pc.fill_null(pc.list_value_length(lists), 0)))
-    alive = np.zeros(len(words.starts) + 1, bool)
-    alive[words.ranges[rows] + np.asarray(lists.flatten())] = True
-    return alive
+def _first_in_text(runs: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Whether each run, in order of place, is the first of its kind in its text."""
+    order = np.lexsort((np.arange(len(runs)), runs, text))
+    first = np.ones(len(runs), bool)
+    first[order[1:]] = (np.diff(text[order]) != 0) | (runs[order[1:]] != runs[order[:-1]])
+    return first
 
 
-def _run_rows(window: int, length: int, earlier: int | None):
-    """Runs ``(run, more, doc_id, at)`` of ``length`` words that stand for the windows still searched."""
+def _short_runs(window: int, length: int, earlier: int | None):
+    """Runs ``(run, doc_id)`` of ``length`` words that stand for the windows still searched."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, data, offsets in _texts(batch):
-                words = WordTable(data, offsets)
-                windows, at, runs = words.smallest_runs(length, window)
-                if earlier:
-                    alive = _alive(part, words, "places")
-                    at = at[alive[words.smallest_runs(earlier, window)[1]]]
-                at = at[np.diff(at, prepend=-1) > 0]
-                text = np.searchsorted(words.ranges, at, side="right") - 1
-                # The window itself is told by 128 bits; a shorter run only narrows the search.
-                more = words.runs(length, 1)[at] if length == window and len(at) else np.zeros(len(at), np.uint64)
-                yield pa.record_batch([
-                    pa.array(runs[at].view(np.int64)), pa.array(more.view(np.int64)),
-                    part["doc_id"].take(pa.array(text)), pa.array((at - words.ranges[text]).astype(np.int32)),
-                ], names=["run", "more", "doc_id", "at"])
+        for part, words in _tables(batches):
+            runs, at, text = _searched_runs(part, words, window, length, earlier)
+            yield pa.record_batch([pa.array(runs.view(np.int64)), part["doc_id"].take(pa.array(text))], names=["run", "doc_id"])
 
     return rows
 
 
-_RUN_SCHEMA = "run long, more long, doc_id long, at int"
+def _whole_windows(window: int, earlier: int | None):
+    """The windows still searched: their hash in ``run`` and ``more``, and whether the same text has them before."""
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, words in _tables(batches):
+            runs, at, text = _searched_runs(part, words, window, window, earlier)
+            more = words.runs(window, 1)[at].astype(np.uint32) if len(at) else np.zeros(0, np.uint32)
+            yield pa.record_batch([
+                pa.array(runs.view(np.int64)), pa.array(more.view(np.int32)), part["doc_id"].take(pa.array(text)),
+                pa.array((at - words.ranges[text]).astype(np.int32)), pa.array(~_first_in_text(runs, text)),
+            ], names=["run", "more", "doc_id", "at", "again"])
 
-def _repeated(runs: DataFrame) -> DataFrame:
-    """Each repeated run with its first place, ready for a join that can split hot runs.
+    return rows
+
+
+def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, WordTable]]:
+    for batch in batches:
+        for part, data, offsets in _texts(batch):
+            yield part, WordTable(data, offsets)
 
-    Adding zero hides how the rows are dealt, so that the join exchanges both sides.
-    """
-    return runs.groupBy("run", "more").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at")).alias("first")
-    ).where("n > 1").select((F.col("run") + 0).alias("r"), F.col("more").alias("m"), "first")
+
+def _searched_runs(
+    part: pa.RecordBatch, words: WordTable, window: int, length: int, earlier: int | None,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first word and text of the runs that stand for windows whose ``earlier`` run repeats."""
+    _, at, runs = words.smallest_runs(length, window)
+    if earlier:
+        _, before, hashes = words.smallest_runs(earlier, window)
+        at = at[np.isin(hashes[before], np.asarray(part["repeated"].flatten()).view(np.uint64))]
+    at = at[np.diff(at, prepend=-1) > 0]
+    return runs[at], at, np.searchsorted(words.ranges, at, side="right") - 1
 
 
 def _levels(window: int) -> list[int]:
@@ -181,17 +188,21 @@ def later_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         .where("doc_id > first").select("doc_id", F.lit(None).cast("array<int>").alias("places"), F.lit(True).alias("copy"))
     )
     searched, earlier = texts.select("doc_id", "text"), None
-    for length in _levels(window):
-        runs = searched.mapInArrow(_run_rows(window, length, earlier), _RUN_SCHEMA)
-        found = runs.join(_repeated(runs), (F.col("run") == F.col("r")) & (F.col("more") == F.col("m")))
-        if length == window:
-            found = found.where(F.struct("doc_id", "at") > F.col("first"))
-            later = found.groupBy("doc_id").agg(F.collect_list("at").alias("places"), F.lit(False).alias("copy"))
-            return later.unionByName(copies)
-        places = found.groupBy("doc_id").agg(F.collect_list("at").alias("places"))
-        alive = places.join(copies.select("doc_id"), "doc_id", "left_anti").checkpoint()
-        searched, earlier = texts.join(alive, "doc_id"), length
-    raise AssertionError("the last level is the window")
+    *shorter, _ = _levels(window)
+    for length in shorter:
+        runs = searched.mapInArrow(_short_runs(window, length, earlier), "run long, doc_id long")
+        # Adding zero hides how the rows are dealt: the join then exchanges both sides and can split a hot run.
+        twice = runs.groupBy("run").count().where("count > 1").select((F.col("run") + 0).alias("twice"))
+        repeated = runs.join(twice, F.col("run") == F.col("twice")).groupBy("doc_id").agg(F.collect_set("run").alias("repeated"))
+        searched = texts.join(repeated.join(copies.select("doc_id"), "doc_id", "left_anti").checkpoint(), "doc_id")
+        earlier = length
+    windows = searched.mapInArrow(
+        _whole_windows(window, earlier), "run long, more int, doc_id long, at int, again boolean"
+    )
+    firsts = windows.groupBy("run", "more").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
+    firsts = firsts.where("n > 1").select((F.col("run") + 0).alias("r"), F.col("more").alias("m"), "first")
+    later = windows.join(firsts, (F.col("run") == F.col("r")) & (F.col("more") == F.col("m"))).where("again or doc_id > first")
+    return later.groupBy("doc_id").agg(F.collect_list("at").alias("places"), F.lit(False).alias("copy")).unionByName(copies)
 
 
 def _cut(window: int):
@@ -200,7 +211,8 @@ def _cut(window: int):
             for part, data, offsets in _texts(batch):
                 words = WordTable(data, offsets)
                 covers = np.zeros(len(words.starts) + 1, np.int64)
-                later = np.flatnonzero(_alive(part, words, "places"))
+                places = pc.fill_null(pc.list_value_length(part["places"]), 0)
+                later = np.repeat(words.ranges[:-1], np.asarray(places)) + np.asarray(part["places"].flatten())
                 np.add.at(covers, later, 1)
                 np.add.at(covers, later + window, -1)
                 gone = np.cumsum(covers)[:-1] > 0
