@@ -7,7 +7,10 @@ row to the smallest row of its group in the shard.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pandas as pd
 
 
 def smallest_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -51,3 +54,22 @@ class Links:
         label = smallest_linked(self._size, np.concatenate(self._a), np.concatenate(self._b))
         rows = np.flatnonzero(label != np.arange(self._size))
         return rows, label[rows]
+
+
+def by_shard(function: Callable[[pd.DataFrame], pd.DataFrame]):
+    """For ``mapInPandas`` over partitions sorted by column ``shard``: ``function`` of each whole shard."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[pd.DataFrame] = []
+        for batch in batches:
+            cuts = [0, *(np.flatnonzero(np.diff(batch["shard"])) + 1), len(batch)]
+            for start, end in zip(cuts, cuts[1:], strict=False):
+                part = batch.iloc[start:end]
+                if held and len(part) and held[-1]["shard"].iat[0] != part["shard"].iat[0]:
+                    yield function(pd.concat(held))
+                    held = []
+                held.append(part)
+        if held:
+            yield function(pd.concat(held))
+
+    return run

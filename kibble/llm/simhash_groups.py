@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kibble.llm.local_links import Links
+from kibble.llm.local_links import Links, by_shard
 from kibble.operators.graph import linked_groups
 from kibble.session import checkpoint_dir
 from kibble.sources.tables import read_table
@@ -112,7 +112,7 @@ def _search(points: np.ndarray, inside: np.ndarray, queries: np.ndarray, bits: i
 
 
 def _shard_links(bits: int):
-    """Links of each shard; a partition's rows come sorted by shard."""
+    """Links inside one shard."""
 
     def linked(shard: pd.DataFrame) -> pd.DataFrame:
         points = shard["print"].to_numpy().view(np.uint64)
@@ -122,20 +122,7 @@ def _shard_links(bits: int):
         ids = shard["first_id"].to_numpy()
         return pd.DataFrame({"a": ids[rows], "b": ids[roots]})
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for batch in batches:
-            cuts = [0, *(np.flatnonzero(np.diff(batch["shard"])) + 1), len(batch)]
-            for start, end in zip(cuts, cuts[1:], strict=False):
-                part = batch.iloc[start:end]
-                if held and len(part) and held[-1]["shard"].iat[0] != part["shard"].iat[0]:
-                    yield linked(pd.concat(held))
-                    held = []
-                held.append(part)
-        if held:
-            yield linked(pd.concat(held))
-
-    return run
+    return linked
 
 
 def near_prints(points: DataFrame, bits: int = MAX_BITS) -> DataFrame:
@@ -161,7 +148,9 @@ def near_prints(points: DataFrame, bits: int = MAX_BITS) -> DataFrame:
         .select("*", F.posexplode(rings).alias("beyond", "ring"))
         .select(F.xxhash64("band", "value", "ring").alias("shard"), "print", "first_id", (F.col("beyond") == 0).alias("home"))
     )
-    return placed.repartition("shard").sortWithinPartitions("shard").mapInPandas(_shard_links(bits), "a long, b long")
+    return placed.repartition("shard").sortWithinPartitions("shard").mapInPandas(
+        by_shard(_shard_links(bits)), "a long, b long"
+    )
 
 
 def simhash_groups(docs: DataFrame, shingle: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
