@@ -56,20 +56,28 @@ class Links:
         return rows, label[rows]
 
 
-def by_shard(function: Callable[[pd.DataFrame], pd.DataFrame]):
-    """For ``mapInPandas`` over partitions sorted by column ``shard``: ``function`` of each whole shard."""
+def by_shard(function: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]):
+    """For ``mapInPandas`` over partitions sorted by column ``shard``.
+
+    ``function`` gets the rows of several whole shards and where each starts,
+    with the number of rows at the end.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
+        held: list[pd.DataFrame] = []  # rows of one shard, which may go on
         for batch in batches:
-            cuts = [0, *(np.flatnonzero(np.diff(batch["shard"])) + 1), len(batch)]
-            for start, end in zip(cuts, cuts[1:], strict=False):
-                part = batch.iloc[start:end]
-                if held and len(part) and held[-1]["shard"].iat[0] != part["shard"].iat[0]:
-                    yield function(pd.concat(held))
-                    held = []
-                held.append(part)
+            if not len(batch):
+                continue
+            before = (held[-1] if held else batch)["shard"].iat[-1 if held else 0]
+            starts = np.flatnonzero(np.diff(batch["shard"], prepend=before))
+            if len(starts):
+                rows = pd.concat([*held, batch.iloc[: starts[-1]]], ignore_index=True)
+                edges = np.flatnonzero(np.diff(rows["shard"])) + 1
+                yield function(rows, np.array([0, *edges, len(rows)]))
+                held, batch = [], batch.iloc[starts[-1] :]
+            held.append(batch)
         if held:
-            yield function(pd.concat(held))
+            rows = pd.concat(held, ignore_index=True)
+            yield function(rows, np.array([0, len(rows)]))
 
     return run

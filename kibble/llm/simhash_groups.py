@@ -112,15 +112,19 @@ def _search(points: np.ndarray, inside: np.ndarray, queries: np.ndarray, bits: i
 
 
 def _shard_links(bits: int):
-    """Links inside one shard."""
-
-    def linked(shard: pd.DataFrame) -> pd.DataFrame:
-        points = shard["print"].to_numpy().view(np.uint64)
-        links = Links(len(points))
-        _search(points, np.flatnonzero(shard["home"]), np.arange(len(points)), bits, links)
-        rows, roots = links.to_smallest()
-        ids = shard["first_id"].to_numpy()
-        return pd.DataFrame({"a": ids[rows], "b": ids[roots]})
+    """Links inside each of several shards."""
+
+    def linked(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+        prints, ids, home = rows["print"].to_numpy().view(np.uint64), rows["first_id"].to_numpy(), rows["home"].to_numpy()
+        a, b = [ids[:0]], [ids[:0]]
+        for start, end in zip(starts, starts[1:], strict=False):
+            if end - start > 1:
+                links = Links(end - start)
+                _search(prints[start:end], np.flatnonzero(home[start:end]), np.arange(end - start), bits, links)
+                linked_rows, roots = links.to_smallest()
+                a.append(ids[start + linked_rows])
+                b.append(ids[start + roots])
+        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
 
     return linked
 

@@ -106,34 +106,49 @@ def _first_meeting(a: np.ndarray, b: np.ndarray, both: np.ndarray, table: int) -
     return ~(there | back)[:, :table].any(axis=1), back[:, table] & ~both
 
 
+def _count_links(
+    unit: np.ndarray, weights: np.ndarray, home: np.ndarray, table: int, min_cosine: float,
+) -> tuple[np.ndarray, np.ndarray] | None:
+    """Links of every vector of one cell that count here, and the smallest row it reaches over them."""
+    links, counts = Links(len(unit)), np.zeros(len(unit), np.int64)
+    stored = np.flatnonzero(home)
+    for i in range(0, len(unit), _BLOCK):
+        for j in range(0, len(stored), _BLOCK):
+            a, b = np.nonzero(unit[i : i + _BLOCK] @ unit[stored[j : j + _BLOCK]].T >= min_cosine)
+            a, b = a + i, stored[b + j]
+            once = (a != b) & (~home[a] | (a < b))
+            a, b = a[once], b[once]
+            for start in range(0, len(a), 100_000):
+                x, y = a[start : start + 100_000], b[start : start + 100_000]
+                some, where = np.unique(np.concatenate([x, y]), return_inverse=True)
+                place = cells(unit[some])
+                new, twice = _first_meeting(place[where[: len(x)]], place[where[len(x) :]], home[x], table)
+                new &= ~twice | (x < y)
+                x, y = x[new], y[new]
+                np.add.at(counts, x, weights[y])
+                np.add.at(counts, y, weights[x])
+                links.add(x, y)
+    if not counts.any():
+        return None
+    root = np.arange(len(unit))
+    rows, roots = links.to_smallest()
+    root[rows] = roots
+    return counts, root
+
+
 def _shard_links(min_cosine: float):
-    def linked(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("first_id")
-        ids, weights, home = (shard[c].to_numpy() for c in ("first_id", "members", "home"))
-        table, links, counts = int(shard["table"].iat[0]), Links(len(ids)), np.zeros(len(ids), np.int64)
-        stored = np.flatnonzero(home)
-        if len(ids) > 1 and len(stored):
-            unit = _unit(shard["embedding"])
-            for i in range(0, len(ids), _BLOCK):
-                for j in range(0, len(stored), _BLOCK):
-                    a, b = np.nonzero(unit[i : i + _BLOCK] @ unit[stored[j : j + _BLOCK]].T >= min_cosine)
-                    a, b = a + i, stored[b + j]
-                    once = (a != b) & (~home[a] | (a < b))
-                    for start in range(0, once.sum(), 100_000):
-                        x, y = (p[once][start : start + 100_000] for p in (a, b))
-                        some, where = np.unique(np.concatenate([x, y]), return_inverse=True)
-                        place = cells(unit[some])
-                        new, twice = _first_meeting(place[where[: len(x)]], place[where[len(x) :]], home[x], table)
-                        new &= ~twice | (x < y)
-                        x, y = x[new], y[new]
-                        np.add.at(counts, x, weights[y])
-                        np.add.at(counts, y, weights[x])
-                        links.add(x, y)
-        rows, roots = links.to_smallest()
-        root = np.arange(len(ids))
-        root[rows] = roots
-        some = np.flatnonzero(counts)
-        return pd.DataFrame({"a": ids[some], "b": ids[root[some]], "n": counts[some]})
+    """Links inside each of several cells, whose rows are sorted by id."""
+
+    def linked(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
+        ids, weights, home, table = (rows[c].to_numpy() for c in ("first_id", "members", "home", "table"))
+        met = np.flatnonzero((np.diff(starts) > 1) & np.logical_or.reduceat(home, starts[:-1]))
+        out = [np.zeros((3, 0), np.int64)]
+        for start, end in zip(starts[met], starts[met + 1], strict=True):
+            found = _count_links(_unit(rows["embedding"].iloc[start:end]), weights[start:end], home[start:end], table[start], min_cosine)
+            if found is not None:
+                some = np.flatnonzero(found[0])
+                out.append(np.stack([ids[start + some], ids[start + found[1][some]], found[0][some]]))
+        return pd.DataFrame(np.concatenate(out, axis=1).T, columns=["a", "b", "n"])
 
     return linked
 
@@ -166,7 +181,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
         F.xxhash64("label", "cell", table, F.size("embedding")).alias("shard"), table.alias("table"),
         (F.col("at") % (PROBES + 1) == 0).alias("home"), "first_id", "members", "embedding",
     )
-    found = placed.repartition("shard").sortWithinPartitions("shard").mapInPandas(
+    found = placed.repartition("shard").sortWithinPartitions("shard", "first_id").mapInPandas(
         by_shard(_shard_links(min_cosine)), "a long, b long, n long"
     ).checkpoint()
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
