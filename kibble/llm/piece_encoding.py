@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,7 @@ class _Parts(dict):
         super().__init__()
         self._encode = encode
 
-    def __missing__(self, part: str) -> tuple[int, ...]:
+    def __missing__(self, part: str) -> bytes:
         if len(self) >= CACHE_PARTS:
             self.clear()
         self[part] = ids = self._encode(part)
@@ -69,7 +70,9 @@ class PieceEncoder:
         self._scores = {self._texts[i]: model.get_score(i) for i in plain}
         self._bytes = {model.piece_to_id(f"<0x{b:02X}>"): b for b in range(256)}
         self._byte_ids = {b: i for i, b in self._bytes.items()}
-        self._silent = {i for i in range(size) if model.is_control(i)}
+        self._parts_of_characters = {i for i, b in self._bytes.items() if b > 127}
+        #: What each id shows by itself; the parts of characters only do so together.
+        self._shown = ["" if model.is_control(i) else chr(self._bytes.get(i, 0)) if i in self._bytes else self._texts[i] for i in range(size)]
         self.end_id = model.eos_id()
         self._backwards = ahocorasick.Automaton()
         for piece in self._ids:
@@ -136,33 +139,31 @@ class PieceEncoder:
             self._whole[piece] = self._merge(piece) == [piece]
         return self._whole[piece]
 
-    def _encode_part(self, text: str) -> tuple[int, ...]:
+    def _encode_part(self, text: str) -> bytes:
         ids: list[int] = []
         for piece in self._backtrack(text):
             known = self._ids.get(piece)
             ids += [known] if known is not None else [self._byte_ids[b] for b in piece.encode()]
-        return tuple(ids)
+        return np.array(ids, "<i4").tobytes()
+
+    def encode_packed(self, text: str) -> bytes:
+        """Ids of the whole text, without the end id, as little-endian 32-bit numbers."""
+        if not text:
+            return b""
+        return b"".join(map(self._parts.__getitem__, self._cut(SPACE + text.replace(" ", SPACE))))
 
     def encode(self, text: str) -> list[int]:
         """Ids of the whole text, without the end id."""
-        if not text:
-            return []
-        return list(chain.from_iterable(map(self._parts.__getitem__, self._cut(SPACE + text.replace(" ", SPACE)))))
+        return np.frombuffer(self.encode_packed(text), "<i4").tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; byte pieces that form no character become replacement characters."""
-        out, held = [], bytearray()
-        for i in ids:
-            if i in self._bytes:
-                held.append(self._bytes[i])
-                continue
-            if held:
-                out.append(held.decode(errors="replace"))
-                held.clear()
-            if i not in self._silent:
-                out.append(self._texts[i])
-        out.append(held.decode(errors="replace"))
-        text = "".join(out)
+        if self._parts_of_characters.isdisjoint(ids):
+            text = "".join(map(self._shown.__getitem__, ids))
+        else:
+            text = b"".join(
+                bytes([self._bytes[i]]) if i in self._bytes else self._shown[i].encode() for i in ids
+            ).decode(errors="replace")
         return text.removeprefix(SPACE).replace(SPACE, " ")
 
 
@@ -187,11 +188,14 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(model)
+        end = encoder.end_id.to_bytes(4, "little")
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [[*encoder.encode(text.as_py() or ""), encoder.end_id] for text in part["text"]]
-                yield pa.record_batch([part["doc_id"], pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+                ids = [encoder.encode_packed(text.as_py() or "") + end for text in part["text"]]
+                edges = np.cumsum([0, *map(len, ids)]) // 4
+                lists = pa.ListArray.from_arrays(edges.astype(np.int32), np.frombuffer(b"".join(ids), "<i4"))
+                yield pa.record_batch([part["doc_id"], lists], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -202,8 +206,10 @@ def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = piece_encoder(model)
         for batch in batches:
-            texts = [decoder.decode(ids.as_py() or []) for ids in batch["ids"]]
-            yield pa.record_batch([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                texts = [decoder.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in part["ids"]]
+                yield pa.record_batch([part["doc_id"], part["ids"], pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
 
