@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# \z ends the text itself; $ would also match before a final line break.
 # Plain integer text after trimming: optional sign, digits and an optional
 # point with digits, or sign, point and digits.
-INTEGER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+INTEGER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # Plain or exponent number text after trimming.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # month/day/year with one or two digit month and day and a four digit year.
-DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 DATE_FORMAT = "M/d/yyyy"
 
 
@@ -46,7 +47,7 @@ def parse_int(c: str | Column) -> Column:
     can creep in through an intermediate decimal.
     """
     t = trim_text(c)
-    whole = F.regexp_replace(t, r"[.][0-9]*$", "")
+    whole = F.regexp_replace(t, r"[.][0-9]*\z", "")
     whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
     return F.when(t.rlike(INTEGER_PATTERN), whole.try_cast("int"))
 

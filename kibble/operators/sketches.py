@@ -3,17 +3,11 @@
 * ``distinct_estimate``  HyperLogLog++ distinct counts (Spark's built-in).
 * ``quantile_estimate``  Greenwald-Khanna quantiles (Spark's built-in), values
   taken from the data with a rank error of at most 1/accuracy.
-* ``heavy_hitters``      Misra-Gries summaries: each partition keeps at most
-  ``k`` counters, so the shuffle carries ``k`` rows per partition whatever the
-  number of keys, and every estimate is low by at most N/(k+1).
+* ``heavy_hitters``      keys with a large share of all rows, counted exactly.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,48 +30,14 @@ def quantile_estimate(
     )
 
 
-def _misra_gries(k: int, key: str):
-    def summarize(batches):
-        counts: dict[int, int] = {}
-        for pdf in batches:
-            vc = pdf[key].dropna().astype("int64").value_counts()
-            for value, n in vc.items():
-                counts[value] = counts.get(value, 0) + int(n)
-            if len(counts) > 8 * k:
-                counts = _reduce(counts, k)
-        counts = _reduce(counts, k)
-        if counts:
-            yield pd.DataFrame({key: np.fromiter(counts.keys(), dtype="int64"),
-                                "n": np.fromiter(counts.values(), dtype="int64")})
-
-    return summarize
-
-
-def _reduce(counts: dict[int, int], k: int) -> dict[int, int]:
-    """Keep the k largest counters, each lowered by the (k+1)-th largest count."""
-    if len(counts) <= k:
-        return counts
-    values = np.fromiter(counts.values(), dtype="int64")
-    cut = np.partition(values, len(values) - k - 1)[len(values) - k - 1]
-    return {key: n - cut for key, n in counts.items() if n - cut > 0}
+def heavy_hitters(df: DataFrame, key: str, support: float = 0.05) -> DataFrame:
+    """Keys holding at least ``support`` of all rows, with their counts and shares.
 
-
-def heavy_hitters(df: DataFrame, key: str, support: float = 0.05, error: float = 0.01) -> DataFrame:
-    """Keys holding at least ``support`` of all rows, with estimated counts and shares.
-
-    Every key with count >= support*N is returned; no key with count below
-    (support - error)*N is; each estimate is within error*N of the true count.
+    Counts are exact: they are aggregated before the shuffle, which carries at
+    most one row per key and task.  A NULL key counts as a row but is not returned.
     """
-    k = math.ceil(2 / error)
-    total = df.count()
-    summaries = df.select(F.col(key).cast("bigint").alias(key)).mapInPandas(
-        _misra_gries(k, key), f"{key} bigint, n bigint"
-    )
-    merged = summaries.groupBy(key).agg(F.sum("n").alias("low"))
-    slack = total / (k + 1)
-    # Misra-Gries counts are low by at most N/(k+1); report the midpoint of the error band.
-    est = F.col("low") + F.lit(slack / 2)
-    return merged.where(F.col("low") >= F.lit(support * total - slack)).select(
-        F.col(key), est.cast("double").alias("sales_est"),
-        (est / F.lit(float(max(total, 1)))).cast("double").alias("share_est"),
+    counts = df.groupBy(F.col(key).cast("bigint").alias(key)).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n").alias("total"))
+    return counts.crossJoin(F.broadcast(total)).where(F.col(key).isNotNull() & (F.col("n") >= support * F.col("total"))).select(
+        key, F.col("n").cast("double").alias("sales_est"), (F.col("n") / F.col("total")).alias("share_est")
     )

@@ -7,6 +7,7 @@ stored tables, so it scales with them and never gathers rows on the driver.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,9 @@ from kibble.operators.quality import (
     range_report,
     union_reports,
 )
-from kibble.plans.marts import build_marts
+from kibble.plans.marts import build_marts, shared_fact_totals
 from kibble.schemas import WAREHOUSE_FOREIGN_KEYS, mart_column_range, required_columns
-from kibble.session import resolve_as_of
+from kibble.session import checkpoint_dir, resolve_as_of
 from kibble.sources.tables import read_staging, read_warehouse
 
 Warehouse = dict[str, DataFrame]
@@ -80,9 +81,18 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def revenue_reconciliation_report(wh: Warehouse, as_of: _dt.date | None = None) -> DataFrame:
+def _over_marts(wh: Warehouse, as_of: _dt.date, report: Callable[[dict[str, DataFrame]], DataFrame]) -> DataFrame:
+    """A report over all marts of one run date, which share one pass over the fact."""
+    checkpoint_dir(wh["sales_fact"].sparkSession)
+    totals, kept = shared_fact_totals(wh["sales_fact"])
+    try:
+        return report(build_marts(wh, as_of, totals)).checkpoint()
+    finally:
+        kept.unpersist()
+
+
+def revenue_reconciliation_report(wh: Warehouse, marts: dict[str, DataFrame]) -> DataFrame:
     """Total revenue and sale count of the fact and of each mart that partitions it."""
-    marts = build_marts(wh, as_of)
     parts = [wh["sales_fact"].agg(
         F.sum("total_price").cast("decimal(38,2)").alias("total_revenue"),
         F.count(F.lit(1)).cast("bigint").alias("orders"),
@@ -138,7 +148,7 @@ def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_mart_ranges(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Range violations of the nineteen marts built for one run date."""
-    return mart_range_checks(build_marts(read_warehouse(spark, data_dir), resolve_as_of(as_of)))
+    return _over_marts(read_warehouse(spark, data_dir), resolve_as_of(as_of), mart_range_checks)
 
 
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +160,8 @@ def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Fact revenue and sale count against every mart that partitions the fact."""
-    return revenue_reconciliation_report(read_warehouse(spark, data_dir), resolve_as_of(as_of))
+    wh = read_warehouse(spark, data_dir)
+    return _over_marts(wh, resolve_as_of(as_of), lambda marts: revenue_reconciliation_report(wh, marts))
 
 
 def repeated_sales_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,9 +67,9 @@ def sale_amount_quantiles_by_store(fact: DataFrame) -> DataFrame:
     )
 
 
-def top_products_estimate(fact: DataFrame, support: float = 0.05, error: float = 0.01) -> DataFrame:
-    """Products holding at least ``support`` of all sales, with estimated counts and shares."""
-    return heavy_hitters(fact, "product_id", support, error).select(
+def top_products_estimate(fact: DataFrame, support: float = 0.05) -> DataFrame:
+    """Products holding at least ``support`` of all sales, with their counts and shares."""
+    return heavy_hitters(fact, "product_id", support).select(
         F.col("product_id").cast("bigint"), "sales_est", "share_est"
     )
 
@@ -98,5 +98,5 @@ def approx_sale_amount_quantiles_by_store(spark: SparkSession, data_dir: str) ->
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heavy-hitter products with estimated sale counts."""
+    """Heavy-hitter products with their sale counts."""
     return top_products_estimate(read_warehouse(spark, data_dir)["sales_fact"])

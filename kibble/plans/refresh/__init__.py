@@ -58,19 +58,22 @@ def _fail_on_violations(report: DataFrame) -> None:
         raise ValidationError(f"constraint violations: {details}")
 
 
-def build_warehouse_tables(raw: DataFrame) -> tuple[WarehouseBuild, dict[str, DataFrame], DataFrame]:
+def build_warehouse_tables(raw: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Build and materialize the seven warehouse tables and the quarantine from raw rows.
 
     ``raw`` must come straight from a file read (its stored order numbers the quarantine).
     """
     build = WarehouseBuild.from_raw(raw)
-    rejected, _ = run_independent([
-        lambda: quarantine(with_stored_position(raw)).checkpoint(eager=True),
-        build.build_all,
-    ])
-    tables = {name: build.dimension(name) for name in WAREHOUSE_ORDER[:-1]}
-    tables["sales_fact"] = build.fact()
-    return build, tables, rejected
+    try:
+        rejected, _ = run_independent([
+            lambda: quarantine(with_stored_position(raw)).checkpoint(eager=True),
+            build.build_all,
+        ])
+        tables = {name: build.dimension(name) for name in WAREHOUSE_ORDER[:-1]}
+        tables["sales_fact"] = build.fact()
+        return tables, rejected
+    finally:
+        build.release()
 
 
 def validate_warehouse(tables: Mapping[str, DataFrame], keys: bool = False) -> None:
@@ -97,7 +100,7 @@ def publish_warehouse(
 
     ``on_written`` is called with each table name right after it is stored.
     """
-    build, tables, rejected = build_warehouse_tables(raw)
+    tables, rejected = build_warehouse_tables(raw)
     validate_warehouse(tables)
     paths = {}
     for name in WAREHOUSE_ORDER:
@@ -109,7 +112,6 @@ def publish_warehouse(
     full_refresh(rejected, paths["quarantine"])
     if on_written:
         on_written("quarantine")
-    build.release()
     return stored_row_counts(spark, paths)
 
 
@@ -189,16 +191,20 @@ def prepare_tables(spark: SparkSession, target_dir: str) -> DataFrame:
 def load_snapshot(wh: Mapping[str, DataFrame], target_dir: str) -> None:
     """Append a stored warehouse snapshot to prepared tables, cast to the declared types.
 
-    Casts use ``try_cast``; a value that does not fit its declared type becomes
-    NULL and is then refused by the required-column check, so nothing is
-    appended from a snapshot that breaks the declared schema.
+    A value that does not fit its declared type stops the load, as does a
+    missing required value, before anything is appended.
     """
-    casted = {}
+    casted, misfits = {}, []
     for name in WAREHOUSE_ORDER:
         schema = WAREHOUSE_SCHEMAS[name]
         casted[name] = wh[name].select(
             *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
         )
+        lost = [F.count_if(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull()) for f in schema.fields]
+        counts = wh[name].agg(*lost).first()
+        misfits += [f"{name}.{f.name}={n}" for f, n in zip(schema.fields, counts, strict=True) if n]
+    if misfits:
+        raise ValidationError(f"values outside their declared type: {', '.join(misfits)}")
     validate_warehouse(casted)
     for name in WAREHOUSE_ORDER:
         casted[name].write.mode("append").parquet(f"{target_dir.rstrip('/')}/{name}")
@@ -252,7 +258,7 @@ def mart_snapshot_history(
     wh = read_warehouse(spark, data_dir)
     history = work_path(spark, "monthly-trend-history")
     for day in (first, second, first):
-        replace_snapshot(sales_monthly_trend(wh, resolve_as_of(day)), history)
+        replace_snapshot(sales_monthly_trend(wh, resolve_as_of(day)), history, resolve_as_of(day))
     return read_snapshots(spark, history)
 
 

@@ -8,7 +8,7 @@ fact keys every valid sale to its dimensions and numbers sales in date order.
 
 Plan shape:
 
-* Valid rows are cleansed once and persisted; every dimension reads them.
+* Rows are cleansed once and stored; every dimension reads its columns of them.
 * Distinct tuples are grouped with their sale counts; the grouping aggregates
   map-side, so billions of sales collapse to their distinct tuples before any
   shuffle; only the distinct tuples are range-sorted for numbering
@@ -28,7 +28,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +35,7 @@ from kibble.operators.columns import renamed
 from kibble.operators.keys import Numbered, dense_ids, lookup_ids
 from kibble.plans.staging import cleanse, valid_rows
 from kibble.schemas import REQUIRED_STAGING_COLUMNS, UNUSED_COLUMNS, WAREHOUSE_SCHEMAS
-from kibble.session import run_independent
+from kibble.session import drop_work_table, run_independent, work_path
 from kibble.sources.tables import read_staging
 
 # Staging column -> dimension column, in dimension column order.
@@ -108,23 +107,28 @@ class WarehouseBuild:
     """
 
     valid: DataFrame
-    persisted: DataFrame | None = None
+    stored: str | None = None
     _cache: dict[str, Numbered] = field(default_factory=dict)
 
     @classmethod
     def from_raw(cls, raw: DataFrame) -> WarehouseBuild:
-        """Cleanse once and keep the result; validity is then tested on the typed columns.
+        """Cleanse once and store the result; validity is then tested on the typed columns.
 
-        Filtering the persisted rows (instead of filtering raw rows before
-        cleansing) evaluates each parse rule once per row.
+        The cleansed rows go to a new table in the shared work folder, from
+        which each dimension reads its own columns.  Nothing stays cached, so
+        a later build sees the export as it is then.  ``release`` deletes the
+        table once all numbered tables are built.
         """
+        spark = raw.sparkSession
         # The export's own line numbers and foreign ids identify nothing; they are not kept.
         needed = [c for c in cleanse(raw).columns if c not in UNUSED_COLUMNS]
-        cleansed_rows = cleanse(raw).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
+        path = work_path(spark, "cleansed")
+        cleanse(raw).select(*needed).write.parquet(path)
+        cleansed_rows = spark.read.parquet(path)
         ok = F.lit(True)
         for c in REQUIRED_STAGING_COLUMNS:
             ok = ok & F.col(c).isNotNull()
-        return cls(cleansed_rows.where(ok), cleansed_rows)
+        return cls(cleansed_rows.where(ok), path)
 
     def _get(self, name: str, make: Callable[[], Numbered]) -> Numbered:
         if name not in self._cache:
@@ -220,7 +224,10 @@ class WarehouseBuild:
         return self._get("sales_fact", make)
 
     def release(self) -> None:
-        (self.persisted if self.persisted is not None else self.valid).unpersist()
+        """Delete the stored cleansed rows; tables numbered so far stay readable."""
+        if self.stored is not None:
+            drop_work_table(self.valid.sparkSession, self.stored)
+            self.stored = None
 
 
 def pet_multiplied_summary(valid: DataFrame) -> DataFrame:
@@ -244,7 +251,8 @@ def pet_multiplied_summary(valid: DataFrame) -> DataFrame:
 
 
 def builder(spark: SparkSession, data_dir: str) -> WarehouseBuild:
-    return WarehouseBuild.from_raw(read_staging(spark, data_dir))
+    """For one dimension: it reads its few columns straight from the export."""
+    return WarehouseBuild(valid_rows(read_staging(spark, data_dir)))
 
 
 def dim_customer_pet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,7 +287,11 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales fact: every valid sale keyed to its dimensions, numbered in date order."""
-    return builder(spark, data_dir).fact()
+    build = WarehouseBuild.from_raw(read_staging(spark, data_dir))
+    try:
+        return build.fact()
+    finally:
+        build.release()
 
 
 def fact_sales_pet_multiplied(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,6 +42,12 @@ def work_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/kibble-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def drop_work_table(spark: SparkSession, path: str) -> None:
+    """Delete a table that this run wrote to a path from ``work_path``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def run_independent(actions, max_workers: int = 8) -> list:
     """Run independent Spark actions from concurrent driver threads; results in input order.
 

@@ -17,15 +17,16 @@ LATE_ROW_BLOCK = 1_000_000
 
 
 def read_raw_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int = 1
+    spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Raw export rows arriving as Parquet files in ``folder``, with file name and row index."""
-    stream = (
-        spark.readStream.schema(STAGING_SCHEMA)
-        .option("pathGlobFilter", file_glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    """Raw export rows arriving as Parquet files in ``folder``, with file name and row index.
+
+    A micro-batch takes all files that have arrived, or ``max_files_per_trigger`` at most.
+    """
+    reader = spark.readStream.schema(STAGING_SCHEMA).option("pathGlobFilter", file_glob)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(folder)
     return stream.select(
         *STAGING_COLUMNS,
         F.col("_metadata.file_name").alias("_file"),
@@ -242,7 +243,8 @@ def _earlier(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
 
 
 def _stream_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw_stream(spark, data_dir, file_glob="sale_rows.parquet")
+    # As a pattern, the path may name one file or a folder of part files.
+    return read_raw_stream(spark, f"{data_dir.rstrip('/')}/sale_rows.parque[t]")
 
 
 def _run_job(spark: SparkSession, label: str, job: Callable[[str, str], None]) -> str:

@@ -72,3 +72,11 @@ def test_mart_scans_read_only_needed_columns(spark, sf0001):
 
     plan = marts.dm_sales_monthly_trend(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "customer_id" not in plan and "total_price" in plan
+
+
+def test_line_breaks_are_not_part_of_numbers(spark):
+    """Made-up numbers and a date that end in a line break."""
+    from kibble.functions.cleansing import parse_decimal, parse_int, parse_mixed_date
+
+    row = spark.createDataFrame([("12\n", "5.00\n", "1/2/2023\n")], "i string, d string, t string")
+    assert tuple(row.select(parse_int("i"), parse_decimal("d", 10, 2), parse_mixed_date("t")).first()) == (None, None, None)

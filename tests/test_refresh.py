@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from kibble.plans import marts, refresh, result_sql
+from kibble.plans import marts, refresh, result_sql, warehouse
 from kibble.schemas import STAGING_COLUMNS, STAGING_SCHEMA, WAREHOUSE_SCHEMAS
 from kibble.sources import jdbc
 from kibble.sources.exports import read_exports, write_exports
@@ -122,11 +122,31 @@ def test_dated_history_replaces_only_its_date(spark, sf001, scratch):
     path = f"{scratch}/hist"
     d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
     for day in (d1, d2, d1, d1):
-        replace_snapshot(marts.sales_monthly_trend(wh, day), path)
+        replace_snapshot(marts.sales_monthly_trend(wh, day), path, day)
     hist = read_snapshots(spark, path)
     per_date = {r.as_of_date: r["count"] for r in hist.groupBy("as_of_date").count().collect()}
     months = marts.sales_monthly_trend(wh, d1).count()
     assert per_date == {d1: months, d2: months}
+    replace_snapshot(marts.sales_monthly_trend(wh, d1).limit(0), path, d1)
+    assert {r.as_of_date for r in read_snapshots(spark, path).collect()} == {d2}
+
+
+def test_values_outside_their_type_stop_the_load(spark, sf001, scratch):
+    wh = dict(read_warehouse(spark, sf001))
+    wh["customer"] = wh["customer"].withColumn("customer_pet_id", F.lit(3_000_000_000).cast("bigint"))
+    with pytest.raises(refresh.ValidationError, match="customer.customer_pet_id"):
+        refresh.load_snapshot(wh, scratch)
+
+
+def test_builds_follow_the_export_and_leave_no_cache(spark, sf001, scratch):
+    raw = spark.read.parquet(f"{sf001}/sale_rows.parquet")
+    counts = []
+    for rows in (100, 2000):
+        raw.limit(rows).write.mode("overwrite").parquet(f"{scratch}/sale_rows.parquet")
+        spark.catalog.refreshByPath(f"{scratch}/sale_rows.parquet")
+        counts.append((warehouse.dim_customer(spark, scratch).count(), warehouse.fact_sales(spark, scratch).count()))
+    assert counts[0][0] < counts[1][0] and counts[0][1] <= 100 < counts[1][1]
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
 def test_full_refresh_and_ensure_table(spark, scratch):

@@ -112,3 +112,10 @@ def test_late_rows_across_batches_match_brute_force(spark, data_root, scratch):
             want.append((r.row_number, r.sale_date, (best - r.sale_date).days))
         best = r.sale_date if best is None else max(best, r.sale_date)
     assert got == want and len(want) > 0
+
+
+def test_stream_reads_a_table_of_part_files(spark, sf001, scratch):
+    raw = spark.read.parquet(f"{sf001}/sale_rows.parquet")
+    raw.repartition(5).write.parquet(f"{scratch}/sale_rows.parquet")
+    whole = staging.valid_rows(read_staging(spark, sf001)).count()
+    assert ss.stream_staging_cleanse(spark, scratch).count() == whole == ss.stream_staging_cleanse(spark, sf001).count()
