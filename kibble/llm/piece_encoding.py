@@ -8,14 +8,15 @@ the encoder takes the longest one that is compatible with the piece before it,
 and steps back where none is, marking the position in a bitfield so that it is
 never tried again.
 
-Texts are cut where no piece of the vocabulary spans two characters, mostly
-between words, and each Python worker remembers the parts it has encoded.
+Texts are cut into words, and these where no piece of the vocabulary spans two
+characters; each Python worker remembers the words and parts it has encoded.
 """
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Iterator
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -34,7 +35,12 @@ SPACE = "▁"
 #: Entries that one cache holds before it starts anew; bounds a worker's memory.
 CACHE_PARTS = 400_000
 
+#: Characters of the longest part that a cache holds; longer ones are encoded each time.
+CACHED_LENGTH = 200
 
+
+#: A word after its space, with further spaces before it.
+_SPACED = re.compile(" ( *[^ ]+| *)")
 _LETTER = regex.compile(r"[\p{L}\p{M}]")
 _WORDS = regex.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _LETTERS = regex.compile(rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^{SPACE}\p{{L}}\p{{M}}]+|{SPACE}+")
@@ -48,9 +54,11 @@ class _Parts(dict):
         self._encode = encode
 
     def __missing__(self, part: str) -> bytes:
-        if len(self) >= CACHE_PARTS:
-            self.clear()
-        self[part] = ids = self._encode(part)
+        ids = self._encode(part)
+        if len(part) <= CACHED_LENGTH:
+            if len(self) >= CACHE_PARTS:
+                self.clear()
+            self[part] = ids
         return ids
 
 
@@ -67,6 +75,7 @@ class PieceEncoder:
         self._texts = [model.id_to_piece(i) for i in range(size)]
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i))]
         self._ids = {self._texts[i]: i for i in plain}
+        self._packed = {piece: i.to_bytes(4, "little") for piece, i in self._ids.items()}
         self._scores = {self._texts[i]: model.get_score(i) for i in plain}
         self._bytes = {model.piece_to_id(f"<0x{b:02X}>"): b for b in range(256)}
         self._byte_ids = {b: i for i, b in self._bytes.items()}
@@ -82,42 +91,80 @@ class PieceEncoder:
         # Usual parts are words and what lies between them; other vocabularies are cut before spaces alone.
         spans = any(SPACE not in p and bool(_LETTER.match(p[0])) != bool(_LETTER.match(p[1])) for p in pairs)
         self._cut = (_WORDS if spans else _LETTERS).findall
-        self._whole: dict[str, bool] = {}
+        self._halves: dict[str, tuple[str, str] | None] = {}
         self._apart: dict[tuple[str, str], bool] = {}
         self._parts = _Parts(self._encode_part)
+        self._words = _Parts(self._encode_word)
+
+    def _last_merge(self, piece: str) -> tuple[str, str] | None:
+        """The two pieces that merge into this one last; None where its characters merge otherwise.
 
-    def _merge(self, text: str) -> list[str]:
-        """The pieces of a short text by merging the best pair, the leftmost among equals."""
-        pieces = list(text)
+        Merges the best pair of neighbours each time, the leftmost among equals.
+        """
+        pieces = list(piece)
         while True:
             ranked = [(-self._scores[a + b], i) for i, (a, b) in enumerate(zip(pieces, pieces[1:], strict=False)) if a + b in self._ids]
             if not ranked:
-                return pieces
+                return None
             at = min(ranked)[1]
+            if len(pieces) == 2:
+                return pieces[0], pieces[1]
             pieces[at : at + 2] = [pieces[at] + pieces[at + 1]]
 
+    def _merges_whole(self, piece: str) -> bool:
+        """Whether merging the piece's own characters ends in the piece."""
+        if piece not in self._halves:
+            self._halves[piece] = self._last_merge(piece)
+        return self._halves[piece] is not None
+
+    def _formed(self, piece: str) -> float:
+        """The score at which a piece was merged; characters are there from the start."""
+        return self._scores[piece] if len(piece) > 1 else math.inf
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether two neighbours stay as they are when their text is merged anew.
+
+        Goes through the merges of both from the last to the first and looks at
+        the pieces that met at the border before each: a pair of them with a
+        better score than that merge would have joined first.
+        """
+        if left + right in self._ids:
+            return False
+        while len(left) > 1 or len(right) > 1:
+            before, after = self._formed(left), self._formed(right)
+            if before < after:
+                if not self._merges_whole(left):
+                    return False
+                left = self._halves[left][1]
+                if self._scores.get(left + right, -math.inf) > before:
+                    return False
+            else:
+                if not self._merges_whole(right):
+                    return False
+                right = self._halves[right][0]
+                if self._scores.get(left + right, -math.inf) >= after:
+                    return False
+        return True
+
     def _compatible(self, left: str, right: str) -> bool:
-        """Whether two neighbours stay as they are when their text is merged anew."""
         known = self._apart.get((left, right))
         if known is None:
             if len(self._apart) >= CACHE_PARTS:
                 self._apart.clear()
-            known = self._apart[left, right] = self._merge(left + right) == [left, right]
+            known = self._apart[left, right] = self._stay_apart(left, right)
         return known
 
     def _backtrack(self, text: str) -> list[str]:
         size = len(text)
-        longest = [1] * size  # an unknown character stands for itself
-        for end, length in self._backwards.iter(text[::-1]):
-            at = size - 1 - end
-            if length > longest[at]:
-                longest[at] = length
-        failed, at, pieces, length = 0, 0, [], longest[0]
+        # The longest match by its place from the end; matches at one place come longest first.
+        longest = dict(reversed(list(self._backwards.iter(text[::-1]))))
+        last = size - 1
+        failed, at, pieces, length = 0, 0, [], longest.get(last, 1)  # an unknown character stands for itself
         while at < size:
             while length:
                 piece = text[at : at + length]
                 if (
-                    not failed >> at + length & 1 and (length == 1 or piece in self._ids and self._merge_keeps(piece))
+                    not failed >> at + length & 1 and (length == 1 or piece in self._ids and self._merges_whole(piece))
                     and (not pieces or self._compatible(pieces[-1], piece))
                 ):
                     break
@@ -125,7 +172,7 @@ class PieceEncoder:
             if length:
                 pieces.append(piece)
                 at += length
-                length = longest[at] if at < size else 0
+                length = longest.get(last - at, 1)
             else:
                 failed |= 1 << at
                 length = len(pieces.pop())
@@ -133,24 +180,22 @@ class PieceEncoder:
                 length -= 1
         return pieces
 
-    def _merge_keeps(self, piece: str) -> bool:
-        """Whether merging the piece's own characters ends in the piece."""
-        if piece not in self._whole:
-            self._whole[piece] = self._merge(piece) == [piece]
-        return self._whole[piece]
-
     def _encode_part(self, text: str) -> bytes:
-        ids: list[int] = []
-        for piece in self._backtrack(text):
-            known = self._ids.get(piece)
-            ids += [known] if known is not None else [self._byte_ids[b] for b in piece.encode()]
-        return np.array(ids, "<i4").tobytes()
+        return b"".join([self._packed.get(piece) or self._packed_bytes(piece) for piece in self._backtrack(text)])
+
+    def _packed_bytes(self, unknown: str) -> bytes:
+        return b"".join(self._byte_ids[b].to_bytes(4, "little") for b in unknown.encode())
+
+    def _encode_word(self, word: str) -> bytes:
+        return b"".join(map(self._parts.__getitem__, self._cut(SPACE + word.replace(" ", SPACE))))
 
     def encode_packed(self, text: str) -> bytes:
         """Ids of the whole text, without the end id, as little-endian 32-bit numbers."""
         if not text:
             return b""
-        return b"".join(map(self._parts.__getitem__, self._cut(SPACE + text.replace(" ", SPACE))))
+        text = " " + text.replace(SPACE, " ")
+        plain = "  " not in text and text[-1] != " "
+        return b"".join(map(self._words.__getitem__, text[1:].split(" ") if plain else _SPACED.findall(text)))
 
     def encode(self, text: str) -> list[int]:
         """Ids of the whole text, without the end id."""
