@@ -2,7 +2,9 @@
 
 Features are built with distributed aggregation (one row per customer,
 product or category-month); models are Spark ML estimators, so fitting and
-scoring are distributed too.  Seeds are fixed, so reruns give the same result.
+scoring are distributed too.  Seeds are fixed and features are stored in an
+order that their keys decide, so reruns give the same result however the input
+files are laid out.
 """
 
 from __future__ import annotations
@@ -14,11 +16,25 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kibble.session import work_path
 from kibble.sources.tables import read_warehouse
 
 SEED = 42
 
 
+def _stored(features: DataFrame, label: str, key: str) -> DataFrame:
+    """The features, computed once and stored by their unique key.
+
+    Fitting passes over its input many times and draws starting points by a
+    row's place, so neither may depend on how the source rows were laid out.
+    """
+    spark = features.sparkSession
+    path = work_path(spark, label)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    features.repartition(partitions, key).sortWithinPartitions(key).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- RFM segments
 
 
@@ -43,7 +59,7 @@ def rfm_segments(fact: DataFrame, k: int = 4) -> DataFrame:
     Segments are numbered 1..k by descending mean spend, so segment 1 is
     always the most valuable group whatever the clustering's internal order.
     """
-    feats = rfm_features(fact).withColumn("r", F.log1p("recency_days")) \
+    feats = _stored(rfm_features(fact), "rfm-features", "customer_id").withColumn("r", F.log1p("recency_days")) \
         .withColumn("f", F.log1p("frequency")).withColumn("m", F.log1p(F.col("monetary").cast("double")))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw"),
@@ -59,6 +75,16 @@ def rfm_segments(fact: DataFrame, k: int = 4) -> DataFrame:
     )
 
 
+def with_non_buyers(segments: DataFrame, customer: DataFrame) -> DataFrame:
+    """Add the customers without sales as segment 0, with no recency and nothing spent."""
+    ids = customer.select(F.col("id").cast("bigint").alias("customer_id")).where("customer_id IS NOT NULL").distinct()
+    idle = ids.join(segments.select("customer_id"), "customer_id", "left_anti").select(
+        "customer_id", F.lit(None).cast("int").alias("recency_days"), F.lit(0).cast("bigint").alias("frequency"),
+        F.lit(0).cast("decimal(18,2)").alias("monetary"), F.lit(0).alias("segment"),
+    )
+    return segments.unionByName(idle)
+
+
 # ---------------------------------------------------------------- forecasts
 
 
@@ -76,22 +102,24 @@ def category_months(fact: DataFrame, product: DataFrame) -> DataFrame:
 def trend_forecast(series: DataFrame, horizon: int = 3) -> DataFrame:
     """Least-squares linear trend per category, projected ``horizon`` months past the last month.
 
-    Fitting needs only five sums per category, so it is one aggregation.
-    Forecasts below zero are clipped to zero.
+    A category's history runs from its first month to the last month of all;
+    months without sales in between count as zero.  The months are therefore
+    consecutive, and fitting needs only two sums per category.  Forecasts below
+    zero are clipped to zero.
     """
+    series = series.where(F.col("t").isNotNull())
+    last_t = series.agg(F.max("t")).collect()[0][0]
+    ago = F.col("t") - F.lit(last_t)
     fit = series.groupBy("product_category").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("y")).alias("sty"),
-    )
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    fitted = fit.withColumn("slope", slope).withColumn(
-        "intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n")
+        (F.lit(1) - F.min(ago)).alias("n"), F.sum("y").alias("sy"), F.sum(ago * F.col("y")).alias("say"),
     )
-    last_t = series.agg(F.max("t")).collect()[0][0]
+    n = F.col("n").cast("double")
+    middle = (n - 1) / 2  # months from the middle of the history to its end
+    slope = F.when(n > 1, 12 * (F.col("say") + middle * F.col("sy")) / (n * (n * n - 1))).otherwise(F.lit(0.0))
+    fitted = fit.withColumn("slope", slope).withColumn("at_end", F.col("sy") / n + F.col("slope") * middle)
     steps = fitted.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     t = F.lit(last_t) + F.col("step")
-    value = F.greatest(F.col("intercept") + F.col("slope") * t, F.lit(0.0))
+    value = F.greatest(F.col("at_end") + F.col("slope") * F.col("step"), F.lit(0.0))
     return steps.select(
         "product_category",
         F.floor(t / 12).cast("int").alias("year"), (t % 12 + 1).cast("int").alias("month"),
@@ -142,7 +170,7 @@ def rating_model(features: DataFrame):
 
 def rating_outliers(fact: DataFrame, product: DataFrame, z: float = 2.0) -> DataFrame:
     """Each product's rating against the model's expectation; flag residuals beyond z RMSE."""
-    feats = product_features(fact, product)
+    feats = _stored(product_features(fact, product), "product-features", "product_id")
     model = rating_model(feats)
     scored = model.transform(feats)
     rmse = scored.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)))).collect()[0][0] or 0.0
@@ -158,8 +186,9 @@ def rating_outliers(fact: DataFrame, product: DataFrame, z: float = 2.0) -> Data
 
 
 def customer_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers segmented by recency, frequency and spend."""
-    return rfm_segments(read_warehouse(spark, data_dir)["sales_fact"])
+    """Customers segmented by recency, frequency and spend; those without sales are segment 0."""
+    wh = read_warehouse(spark, data_dir)
+    return with_non_buyers(rfm_segments(wh["sales_fact"]), wh["customer"])
 
 
 def monthly_revenue_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:

@@ -15,6 +15,7 @@ import datetime as _dt
 import math
 import uuid
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,6 +121,22 @@ def read_published_warehouse(spark: SparkSession, target_dir: str) -> dict[str,
     return {name: spark.read.parquet(f"{target_dir.rstrip('/')}/{name}") for name in WAREHOUSE_ORDER}
 
 
+def _materialized_marts(wh: Mapping[str, DataFrame], day: _dt.date) -> dict[str, DataFrame]:
+    """All nineteen marts for one run date, each checkpointed.
+
+    The fact is scanned once: per-product, per-customer, per-store and
+    per-month totals come from one grouping-sets aggregation that is kept
+    while the marts are built.
+    """
+    totals, kept = shared_fact_totals(wh["sales_fact"])
+    try:
+        plans = build_marts(wh, day, totals)
+        built = run_independent([lambda df=plans[n]: df.checkpoint(eager=True) for n in MART_NAMES])
+        return dict(zip(MART_NAMES, built, strict=True))
+    finally:
+        kept.unpersist()
+
+
 def publish_marts(
     spark: SparkSession,
     wh: Mapping[str, DataFrame],
@@ -128,22 +145,15 @@ def publish_marts(
 ) -> DataFrame:
     """Build all nineteen marts for one run date, then replace the stored marts sorted by key.
 
-    The fact is scanned once: per-product, per-customer, per-store and
-    per-month totals come from one grouping-sets aggregation that is kept
-    while the marts are built.  Each mart is checkpointed before any target
-    is replaced; row counts are read back from storage.
+    Each mart is materialized before any target is replaced; row counts are
+    read back from storage.
     """
-    day = resolve_as_of(as_of)
-    totals, kept = shared_fact_totals(wh["sales_fact"])
-    plans = build_marts(wh, day, totals)
-    checkpointed = run_independent([lambda df=plans[n]: df.checkpoint(eager=True) for n in MART_NAMES])
-    built = dict(zip(MART_NAMES, checkpointed))
+    built = _materialized_marts(wh, resolve_as_of(as_of))
     paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in MART_NAMES}
     run_independent([
         lambda n=name: sorted_write(built[n], paths[n], ["as_of_date", *MART_STORAGE_KEYS[n]])
         for name in MART_NAMES
     ])
-    kept.unpersist()
     return stored_row_counts(spark, paths, name_column="mart_name")
 
 
@@ -321,6 +331,43 @@ def write_mart_batched(
     )
 
 
+def load_marts(
+    spark: SparkSession, wh: Mapping[str, DataFrame], target: jdbc.JdbcTarget,
+    as_of: _dt.date | str | None = None,
+) -> DataFrame:
+    """Build all nineteen marts for one run date and replace their tables in a reporting database.
+
+    Missing tables are created.  No table is touched before every mart is
+    materialized.  One row per mart, read back from the database: its rows,
+    its distinct run dates and the sum of its ``total_revenue``, if it has one.
+    """
+    built = _materialized_marts(wh, resolve_as_of(as_of))
+    report = []
+    for name, mart in built.items():
+        jdbc.ensure_table(spark, target, name, jdbc.create_table_ddl(name, mart.schema, text_type=target.text_type))
+        jdbc.replace_rows(mart, target, name)
+        revenue = 'SUM("total_revenue")' if "total_revenue" in mart.columns else "CAST(NULL AS DECIMAL(28,2))"
+        report.append(jdbc.scan_query(
+            spark, target, f'SELECT COUNT(*) AS n, COUNT(DISTINCT "as_of_date") AS dates, {revenue} AS revenue FROM {name}'
+        ).select(
+            F.lit(name).alias("mart_name"), F.col("n").cast("bigint").alias("rows"),
+            F.col("dates").cast("bigint").alias("snapshot_dates"),
+            F.col("revenue").cast("decimal(28,2)").alias("total_revenue"),
+        ))
+    return reduce(DataFrame.unionByName, report)
+
+
+def marts_database_load(
+    spark: SparkSession, data_dir: str,
+    first: _dt.date | str = "2024-12-30", second: _dt.date | str = "2024-12-31",
+) -> DataFrame:
+    """Load all marts into an embedded database for one run date, then for a later one."""
+    wh = read_warehouse(spark, data_dir)
+    target = jdbc.derby_memory(f"kibble_marts_{uuid.uuid4().hex[:10]}")
+    load_marts(spark, wh, target, first)
+    return load_marts(spark, wh, target, second)
+
+
 def batched_mart_sink(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Write the customer average-check mart to an embedded database in 5,000-row batches."""
     mart = customer_avg_check(read_warehouse(spark, data_dir), resolve_as_of(as_of))
@@ -330,7 +377,7 @@ def batched_mart_sink(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
 __all__ = [
     "ValidationError", "append_warehouse", "ensure_tables", "load_snapshot", "prepare_tables", "batched_mart_sink", "build_warehouse_tables",
-    "jdbc_append_sink", "mart_snapshot_history", "marts_build", "publish_marts",
+    "jdbc_append_sink", "load_marts", "mart_snapshot_history", "marts_build", "marts_database_load", "publish_marts",
     "publish_warehouse", "read_published_warehouse", "refresh_from_exports", "sorted_mart_write",
     "validate_warehouse", "warehouse_build", "write_mart_batched",
 ]

@@ -110,10 +110,12 @@ def duplicate_profile(raw: DataFrame) -> DataFrame:
     """How many distinct raw rows occur exactly k times, for every k >= 2.
 
     Rows compare on all 50 raw columns as stored (NULL equals NULL).  The
-    grouping aggregates map-side first, so a row repeated a huge number of
-    times collapses before the shuffle.
+    grouping is by a SHA-256 digest of the row, which leaves NULLs out by name,
+    so that no wide row is shuffled, and aggregates map-side first, so a row
+    repeated a huge number of times collapses before the shuffle.
     """
-    groups = raw.groupBy(*STAGING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*STAGING_COLUMNS)), 256))
+    groups = raw.groupBy(digest.alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
     return (
         groups.where(F.col("copies") >= 2)
         .groupBy("copies")

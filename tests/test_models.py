@@ -21,6 +21,9 @@ def test_trend_matches_numpy_least_squares(spark, sf001):
     for r in series.collect():
         points.setdefault(r.product_category, []).append((r.t, r.y))
     last_t = max(t for pts in points.values() for t, _ in pts)
+    for category, pts in points.items():  # months without sales count as zero
+        sold = dict(pts)
+        points[category] = [(t, sold.get(t, 0.0)) for t in range(min(sold), last_t + 1)]
     for r in forecast:
         t, y = zip(*points[r.product_category])
         slope, intercept = np.polyfit(np.array(t, float), np.array(y, float), 1) if len(t) > 1 else (0.0, y[0])
@@ -63,6 +66,29 @@ def test_rfm_segments_separate_clear_groups(spark):
     assert seg[0] == 1
 
 
+def test_a_category_that_stopped_selling_is_forecast_low(spark):
+    """Made-up series: one category sells every month, the other only in the first two of ten."""
+    rows = [("a", t, 100.0) for t in range(24_000, 24_010)] + [("b", 24_000, 100.0), ("b", 24_001, 100.0)]
+    series = spark.createDataFrame(rows, "product_category string, t long, y double")
+    got = {r.product_category: r for r in models.trend_forecast(series, 1).collect()}
+    assert float(got["a"].forecast_revenue) == 100 and float(got["b"].forecast_revenue) == 0
+    assert got["b"].history_months == 10
+
+
+def test_segments_do_not_depend_on_the_layout_of_the_input(spark, sf001):
+    from kibble.sources.tables import read_warehouse
+
+    wh = read_warehouse(spark, sf001)
+    fact = wh["sales_fact"]
+    one, other = (
+        {r.customer_id: r.segment for r in models.rfm_segments(f).collect()} for f in (fact, fact.repartition(13, "total_price"))
+    )
+    assert one == other
+    rows = models.with_non_buyers(models.rfm_segments(fact), wh["customer"]).collect()
+    idle = {r.customer_id for r in rows if r.segment == 0}
+    assert len(rows) == wh["customer"].count() and idle.isdisjoint(one) and idle | set(one) == {r.customer_id for r in rows}
+
+
 def test_rating_model_held_out_accuracy(spark):
     """Made-up products whose rating follows price and reviews; the model generalizes to held-out rows."""
     rng = random.Random(5)

@@ -181,3 +181,15 @@ def test_partitioned_subquery_scan(spark):
                            partition_column="ITEM", num_partitions=5)
     assert back.rdd.getNumPartitions() == 5 and back.columns == ["item", "v"]
     assert sorted(r.item for r in back.collect()) == [i for i in range(1, 201) if i % 7 > 2]
+
+
+def test_all_marts_reach_the_database_for_one_date(spark, sf001):
+    wh = read_warehouse(spark, sf001)
+    built = marts.build_marts(wh, dt.date(2024, 12, 31))
+    got = {r.mart_name: r for r in refresh.marts_database_load(spark, sf001).collect()}
+    assert set(got) == set(built) and len(got) == 19
+    for name, mart in built.items():
+        row = got[name]
+        assert row.rows == mart.count() and row.snapshot_dates == min(row.rows, 1), name
+        revenue = mart.agg(F.sum("total_revenue")).first()[0] if "total_revenue" in mart.columns else None
+        assert row.total_revenue == revenue, name
