@@ -300,11 +300,18 @@ def _warehouse_ddl(
 
 
 def append_warehouse(
-    spark: SparkSession, wh: Mapping[str, DataFrame], target: jdbc.JdbcTarget
+    spark: SparkSession, wh: Mapping[str, DataFrame], target: jdbc.JdbcTarget, replace: bool = False
 ) -> DataFrame:
-    """Create keyed database tables if missing and append the warehouse, parents first."""
+    """Create keyed database tables if missing and append the warehouse, parents first.
+
+    With ``replace`` the tables are emptied before, children first, so that no
+    key check fails when a load runs again.
+    """
     for table, ddl in _warehouse_ddl(wh, target.text_type):
         jdbc.ensure_table(spark, target, table, ddl)
+    if replace:
+        for name in reversed(WAREHOUSE_ORDER):
+            jdbc.execute(spark, target, f"DELETE FROM {name}")
     for name in WAREHOUSE_ORDER:
         jdbc.append(wh[name], target, name)
     counts = [(name, jdbc.count_rows(spark, target, name)) for name in WAREHOUSE_ORDER]
@@ -317,6 +324,35 @@ def jdbc_append_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_warehouse(spark, read_warehouse(spark, data_dir), target)
 
 
+def load_warehouse(
+    spark: SparkSession, raw: DataFrame, target: jdbc.JdbcTarget, quarantine_path: str
+) -> DataFrame:
+    """Build the warehouse from raw rows and replace its keyed tables in a database.
+
+    Nothing is written before all tables are built and their required columns
+    hold.  Rejected raw rows replace the table at ``quarantine_path``.  One row
+    per table, read back from the database: its rows and highest id.
+    """
+    tables, rejected = build_warehouse_tables(raw)
+    validate_warehouse(tables)
+    full_refresh(rejected, quarantine_path)
+    append_warehouse(spark, tables, target, replace=True)
+    return reduce(DataFrame.unionByName, [
+        jdbc.scan_query(spark, target, f'SELECT COUNT(*) AS n, MAX("id") AS top FROM {name}').select(
+            F.lit(name).alias("table_name"), F.col("n").cast("bigint").alias("rows"),
+            F.col("top").cast("bigint").alias("max_id"),
+        ) for name in WAREHOUSE_ORDER
+    ])
+
+
+def warehouse_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse of a folder's raw sales into an embedded database, and once more over it."""
+    target = jdbc.derby_memory(f"kibble_load_{uuid.uuid4().hex[:10]}")
+    rejected = work_path(spark, "quarantine")
+    load_warehouse(spark, read_staging(spark, data_dir), target, rejected)
+    return load_warehouse(spark, read_staging(spark, data_dir), target, rejected)
+
+
 def write_mart_batched(
     spark: SparkSession, mart: DataFrame, target: jdbc.JdbcTarget, table: str,
     batch_size: int = jdbc.DEFAULT_BATCH_SIZE,
@@ -377,7 +413,7 @@ def batched_mart_sink(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
 __all__ = [
     "ValidationError", "append_warehouse", "ensure_tables", "load_snapshot", "prepare_tables", "batched_mart_sink", "build_warehouse_tables",
-    "jdbc_append_sink", "load_marts", "mart_snapshot_history", "marts_build", "marts_database_load", "publish_marts",
+    "jdbc_append_sink", "load_marts", "load_warehouse", "mart_snapshot_history", "marts_build", "marts_database_load", "publish_marts",
     "publish_warehouse", "read_published_warehouse", "refresh_from_exports", "sorted_mart_write",
-    "validate_warehouse", "warehouse_build", "write_mart_batched",
+    "validate_warehouse", "warehouse_build", "warehouse_database_load", "write_mart_batched",
 ]

@@ -193,3 +193,15 @@ def test_all_marts_reach_the_database_for_one_date(spark, sf001):
         assert row.rows == mart.count() and row.snapshot_dates == min(row.rows, 1), name
         revenue = mart.agg(F.sum("total_revenue")).first()[0] if "total_revenue" in mart.columns else None
         assert row.total_revenue == revenue, name
+
+
+def test_a_warehouse_load_runs_again_over_itself(spark, data_root, scratch):
+    raw = read_staging(spark, f"{data_root}/odd")
+    target = jdbc.derby_memory(f"l_{uuid.uuid4().hex[:8]}")
+    for _ in range(2):
+        got = {r.table_name: r for r in refresh.load_warehouse(spark, raw, target, f"{scratch}/rejected").collect()}
+    refresh.publish_warehouse(spark, raw, f"{scratch}/files")
+    for name, stored in refresh.read_published_warehouse(spark, f"{scratch}/files").items():
+        assert got[name].rows == got[name].max_id == stored.count(), name
+        loaded = jdbc.scan_table(spark, target, name, partition_column="id").select(*stored.columns)
+        assert loaded.exceptAll(stored).isEmpty() and stored.exceptAll(loaded).isEmpty(), name
