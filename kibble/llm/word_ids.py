@@ -15,7 +15,7 @@ import regex
 from tokenizers import Tokenizer
 
 #: Entries that one cache holds before it starts anew; bounds a worker's memory.
-CACHE_WORDS = 250_000
+CACHE_WORDS = 500_000
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 
