@@ -9,7 +9,9 @@ every pair that meets is verified in double precision.
 
 Equal vectors are compared once.  A task returns how many vectors each one is
 linked with and one link per vector, not the pairs themselves; a pair that
-meets in several cells counts in the first.
+meets in several cells counts in the first.  The rows of a large cell are dealt
+into blocks, and each pair of blocks is compared by itself, so that no task
+holds a whole group of many near copies.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ TABLES = 3
 PROBES = 8
 CELL_SIZE = 1.5
 
+#: Rows of a cell that are compared in one piece.
+CELL_ROWS = 8192
+
 _BLOCK = 1024
 
 
@@ -107,22 +112,29 @@ def _first_meeting(a: np.ndarray, b: np.ndarray, both: np.ndarray, table: int) -
 
 
 def _count_links(
-    unit: np.ndarray, weights: np.ndarray, home: np.ndarray, table: int, min_cosine: float,
+    unit: np.ndarray, weights: np.ndarray, home: np.ndarray, part: np.ndarray, across: bool, table: int, min_cosine: float,
 ) -> tuple[np.ndarray, np.ndarray] | None:
-    """Links of every vector of one cell that count here, and the smallest row it reaches over them."""
+    """Links of every vector of one cell that count here, and the smallest row it reaches over them.
+
+    With ``across``, only vectors of different parts are compared.
+    """
     links, counts = Links(len(unit)), np.zeros(len(unit), np.int64)
-    stored = np.flatnonzero(home)
-    for i in range(0, len(unit), _BLOCK):
-        for j in range(0, len(stored), _BLOCK):
-            a, b = np.nonzero(unit[i : i + _BLOCK] @ unit[stored[j : j + _BLOCK]].T >= min_cosine)
-            a, b = a + i, stored[b + j]
+    place, placed = np.zeros((len(unit), TABLES, PROBES + 1), np.int64), np.zeros(len(unit), bool)
+    first = part == part[0]
+    sides = [(first, ~first & home), (~first, first & home)] if across else [(np.ones(len(unit), bool), home)]
+    for asking, stored in ((np.flatnonzero(a), np.flatnonzero(b)) for a, b in sides):
+        for i, j in product(range(0, len(asking), _BLOCK), range(0, len(stored), _BLOCK)):
+            a, b = np.nonzero(unit[asking[i : i + _BLOCK]] @ unit[stored[j : j + _BLOCK]].T >= min_cosine)
+            a, b = asking[i + a], stored[j + b]
             once = (a != b) & (~home[a] | (a < b))
             a, b = a[once], b[once]
+            new = np.unique(np.concatenate([a, b]))
+            new = new[~placed[new]]
+            if len(new):
+                place[new], placed[new] = cells(unit[new]), True
             for start in range(0, len(a), 100_000):
                 x, y = a[start : start + 100_000], b[start : start + 100_000]
-                some, where = np.unique(np.concatenate([x, y]), return_inverse=True)
-                place = cells(unit[some])
-                new, twice = _first_meeting(place[where[: len(x)]], place[where[len(x) :]], home[x], table)
+                new, twice = _first_meeting(place[x], place[y], home[x], table)
                 new &= ~twice | (x < y)
                 x, y = x[new], y[new]
                 np.add.at(counts, x, weights[y])
@@ -140,11 +152,13 @@ def _shard_links(min_cosine: float):
     """Links inside each of several cells, whose rows are sorted by id."""
 
     def linked(rows: pd.DataFrame, starts: np.ndarray) -> pd.DataFrame:
-        ids, weights, home, table = (rows[c].to_numpy() for c in ("first_id", "members", "home", "table"))
+        ids, weights, home, part, across, table = (rows[c].to_numpy() for c in ("first_id", "members", "home", "part", "across", "table"))
         met = np.flatnonzero((np.diff(starts) > 1) & np.logical_or.reduceat(home, starts[:-1]))
         out = [np.zeros((3, 0), np.int64)]
         for start, end in zip(starts[met], starts[met + 1], strict=True):
-            found = _count_links(_unit(rows["embedding"].iloc[start:end]), weights[start:end], home[start:end], table[start], min_cosine)
+            found = _count_links(
+                _unit(rows["embedding"].iloc[start:end]), weights[start:end], home[start:end], part[start:end], across[start], table[start], min_cosine
+            )
             if found is not None:
                 some = np.flatnonzero(found[0])
                 out.append(np.stack([ids[start + some], ids[start + found[1][some]], found[0][some]]))
@@ -153,6 +167,22 @@ def _shard_links(min_cosine: float):
     return linked
 
 
+def deal_large_cells(placed: DataFrame, sizes: DataFrame, most: int) -> DataFrame:
+    """Rows of cells (``shard``) with more than ``most`` rows, once for each pair of blocks they belong to.
+
+    ``sizes`` has the rows ``n`` of each ``shard``.  ``part`` is a row's block,
+    and ``across`` tells pairs of two blocks from a block with itself.
+    """
+    large = sizes.where(F.col("n") > most).select(F.col("shard").alias("of"), F.ceil(F.col("n") / most).alias("parts"))
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = placed.join(F.broadcast(large), F.col("shard") == F.col("of"), "left").withColumn("part", F.pmod(F.xxhash64("first_id"), parts))
+    pair = F.xxhash64("shard", F.least("part", "other"), F.greatest("part", "other"))
+    return dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).select(
+        F.when(F.col("parts").isNotNull(), pair).otherwise(F.col("shard")).alias("shard"),
+        "part", (F.col("part") != F.col("other")).alias("across"), *[c for c in placed.columns if c != "shard"],
+    )
+
+
 def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vectors``.
 
@@ -172,8 +202,8 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     classes = rows.where("key is not null").groupBy("key").agg(
         F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("members"),
         F.first("embedding").alias("embedding"), F.first("label").alias("label"),
-    ).checkpoint()
-    placed = classes.withColumn("cells", F.pandas_udf(_cells_of, "array<long>")("embedding")).select(
+    ).withColumn("cells", F.pandas_udf(_cells_of, "array<long>")("embedding")).checkpoint()
+    placed = classes.select(
         "first_id", "members", "embedding", "label", F.posexplode("cells").alias("at", "cell")
     )
     table = F.floor(F.col("at") / (PROBES + 1)).cast("int")
@@ -181,7 +211,8 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
         F.xxhash64("label", "cell", table, F.size("embedding")).alias("shard"), table.alias("table"),
         (F.col("at") % (PROBES + 1) == 0).alias("home"), "first_id", "members", "embedding",
     )
-    found = placed.repartition("shard").sortWithinPartitions("shard", "first_id").mapInPandas(
+    sizes = placed.groupBy("shard").agg(F.count(F.lit(1)).alias("n"))
+    found = deal_large_cells(placed, sizes, CELL_ROWS).repartition("shard").sortWithinPartitions("shard", "first_id").mapInPandas(
         by_shard(_shard_links(min_cosine)), "a long, b long, n long"
     ).checkpoint()
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from kibble.llm import vector_cells
 from kibble.llm.neighbour_graphs import nearest_vectors
-from kibble.llm.vector_cells import near_vectors
+from kibble.llm.vector_cells import deal_large_cells, near_vectors
 
 ODD = [(9000, None, 1), (9001, [0.0] * 16, 1), (9002, [float("nan")] * 16, 1), (9003, [1.0, None] * 8, 1),
        (9004, [float("inf")] * 16, 1), (9005, [1.0, 0.0], 1), (9006, [2.0, 0.0], 1), (9007, [1.0] * 16, None), (9008, [], 1)]
@@ -37,6 +39,19 @@ def test_links_equal_brute_force(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_large_cells_are_compared_in_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    x = np.concatenate([rng.normal(size=16) + 0.1 * rng.normal(size=(300, 16)), rng.normal(size=(100, 16))])
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    whole = sorted(near_vectors(table).collect())
+    monkeypatch.setattr(vector_cells, "CELL_ROWS", 40)
+    assert sorted(near_vectors(table).collect()) == whole and max(r.n_links for r in whole) > 250
+    placed = spark.range(1000).select(F.lit(5).cast("long").alias("shard"), F.col("id").alias("first_id"))
+    dealt = deal_large_cells(placed, placed.groupBy("shard").agg(F.count("*").alias("n")), 100)
+    sizes = [r["count"] for r in dealt.groupBy("shard").count().collect()]
+    assert len(sizes) == 55 and max(sizes) < 300
+
+
 def test_neighbours_are_mostly_the_nearest(spark):
     rng = np.random.default_rng(2)
     x = made_up(rng, 3000)
