@@ -73,16 +73,22 @@ def token_totals(spark: SparkSession, ledger: str) -> DataFrame:
 def distinct_text_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token totals of ``documents``, each text counted once.
 
-    The first batch inserts all documents; the second deletes those whose text
-    a document of smaller id has too.
+    The first batch inserts all rows, whose tokens are not counted yet; the
+    second revises the counts; the third deletes all rows of a text but the one
+    of smallest id, also those that repeat an id or have none.  The second is
+    committed again at the end, as by a job that was started anew.
     """
     checkpoint_dir(spark)
-    counted = count_tokens(read_table(spark, data_dir, "documents")).checkpoint()
+    counted = count_tokens(read_table(spark, data_dir, "documents")).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     ledger = work_path(spark, "token-totals")
-    none = F.lit(None).cast("long")
-    commit_changes(counted.withColumns({"before": none, "after": F.col("n_tokens")}), ledger, "load")
-    firsts = counted.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    none, zero = F.lit(None).cast("long"), F.lit(0).cast("long")
+    revised = counted.withColumns({"before": zero, "after": F.col("n_tokens")})
+    commit_changes(counted.withColumns({"before": none, "after": zero}), ledger, "load")
+    commit_changes(revised, ledger, "counts")
+    order = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "source", "lang", "row")
+    firsts = counted.groupBy("digest").agg(F.min(order)["row"].alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     firsts = firsts.select((F.col("digest") + 0).alias("of"), "first")
-    copies = counted.join(firsts, F.col("digest") == F.col("of")).where("doc_id > first")
+    copies = counted.join(firsts, F.col("digest") == F.col("of")).where("row != first")
     commit_changes(copies.withColumns({"before": F.col("n_tokens"), "after": none}), ledger, "copies")
+    commit_changes(revised, ledger, "counts")
     return token_totals(spark, ledger)

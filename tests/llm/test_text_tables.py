@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 
 from kibble.llm.balanced_shards import best_fit, fit_into, shard_documents
 from kibble.llm.piece_encoding import PIECE_MODEL, decode_documents, encode_documents, piece_encoder
-from kibble.llm.token_rollups import commit_changes, count_tokens, token_totals
+from kibble.llm.token_rollups import commit_changes, count_tokens, distinct_text_totals, token_totals
 from kibble.llm.url_lists import check_captures
 from kibble.llm.word_ids import vocabulary_path
 
@@ -74,6 +74,12 @@ def test_totals_follow_changes_and_repeated_commits(spark, scratch):
     assert sorted(r.n_tokens for r in count_tokens(docs).collect()) == [0, 2]
 
 
+def test_repeated_rows_and_rows_without_id_count_once(spark, scratch):
+    rows = [(1, "two words", "a", "en"), (1, "two words", "a", "en"), (None, "two words", "b", "en"), (None, "no id", "b", "en"), (None, "no id", "b", "en")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").write.parquet(f"{scratch}/documents.parquet")
+    assert sorted((r.source, r.documents, r.tokens) for r in distinct_text_totals(spark, scratch).collect()) == [("a", 1, 2), ("b", 1, 2)]
+
+
 def test_captures_are_judged_by_the_list_of_their_day(spark):
     def day(month, number=1):
         return datetime(2024, month, number)
