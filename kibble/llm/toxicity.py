@@ -2,40 +2,45 @@
 
 Labelled examples are compared with a text by the cosine of their TF-IDF
 vectors.  Terms are words and word beginnings, since abuse comes in many
-inflected forms.  The vectors hold those whose presence tells toxic examples
-from others (by chi-square), weighted by how rare they are in the whole corpus.
+inflected forms.  The vectors hold all terms of the examples, weighted by how
+rare they are in the whole corpus; those whose presence tells toxic examples
+from others (by chi-square) weigh ``TELLING_WEIGHT`` times as much, as the
+topic of a text would otherwise outweigh its tone.
+
 The examples lie in an inverted index in blocks: the largest weight that a
 term has in a block bounds what the block's examples can score, so that a
-search reads the promising blocks and stops, with the exact nearest examples.
-Their votes, weighted by similarity, are turned into a probability with the
-rates that equal votes had among the examples themselves, each left out of its
-own vote.
+search skips blocks, with the exact nearest examples.  Their votes, weighted by
+a power of the similarity that lets a copy of an example outvote mere
+resemblance, are turned into a probability with the rates that equal votes had
+among the examples themselves, each left out of its own vote.
 
-The model has a fixed size: at most ``MAX_EXAMPLES`` examples and
-``MAX_TERMS`` terms, whatever the number of labels.
+The model holds at most ``MAX_EXAMPLES`` examples, whatever the number of labels.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibble.sources.tables import read_table
 
 MAX_EXAMPLES = 8_000
-MAX_TERMS = 256
+MAX_TELLING_TERMS = 256
 MIN_EXAMPLES_WITH_TERM = 5
 MIN_CHI_SQUARE = 25.0
 #: Least chi-square per example: words that only a few copied examples share stay below it.
 MIN_ASSOCIATION = 0.03
+TELLING_WEIGHT = 8.0
 NEIGHBOURS = 15
+#: Power of the cosine by which a neighbour's vote counts.
+VOTE_POWER = 4
 TOXIC_FROM = 0.3
 
 #: Lengths of the word beginnings that count as terms, in characters.
@@ -70,79 +75,149 @@ class TermCounter(dict):
         self[word] = found = [self._place[t] for t in terms_of(word) if t in self._place]
         return found
 
-    def count(self, text: str | None) -> Counter:
-        """Occurrences by the term's position in the list."""
-        return Counter(chain.from_iterable(filter(None, map(self.__getitem__, words_of(text)))))
+    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Positions in the list of the terms that the text has, ascending, and how often it has them."""
+        found = chain.from_iterable(map(self.__getitem__, words_of(text)))
+        return np.unique(np.fromiter(found, np.int32), return_counts=True)
+
+    def present(self, text: str | None) -> set[int]:
+        """Positions in the list of the terms that the text has."""
+        return set(chain.from_iterable(map(self.__getitem__, set(words_of(text)))))
 
 
 class ExampleIndex:
-    """Inverted index over example vectors, in blocks with the largest weight per term."""
+    """Inverted index over example vectors.
 
-    BLOCK = 64
+    The most frequent terms are stored in blocks of examples, with the largest
+    weight per block; the lists of all other terms are short and read in full.
+    """
+
+    BLOCK = 256
+    FREQUENT = 2048
 
     def __init__(self, vectors: np.ndarray):
-        self.size, terms = vectors.shape
-        blocks = -(-self.size // self.BLOCK)
-        padded = np.zeros((blocks * self.BLOCK, terms))
-        padded[: self.size] = vectors
-        self._highest = padded.reshape(blocks, self.BLOCK, terms).max(axis=1).T
-        self._rows = [np.flatnonzero(vectors[:, t]) for t in range(terms)]
-        self._weights = [vectors[rows, t] for t, rows in enumerate(self._rows)]
-        edges = np.arange(blocks + 1) * self.BLOCK
-        self._cuts = [np.searchsorted(rows, edges) for rows in self._rows]
+        rows, terms = np.nonzero(vectors)
+        self._store(rows, terms, vectors[rows, terms], *vectors.shape)
+
+    @classmethod
+    def of_entries(cls, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int, n_terms: int) -> ExampleIndex:
+        """Index of the vectors with these entries other than zero."""
+        index = cls.__new__(cls)
+        index._store(rows, terms, weights, size, n_terms)
+        return index
+
+    def _store(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int, n_terms: int) -> None:
+        self.size, blocks = size, -(-size // self.BLOCK)
+        frequent = np.argsort(-np.bincount(terms, minlength=n_terms), kind="stable")[: self.FREQUENT]
+        self._place = np.full(n_terms, -1, np.int32)
+        self._place[frequent] = np.arange(len(frequent))
+        place = self._place[terms]
+        some = place >= 0
+        self._blocks = np.zeros((blocks, len(frequent), self.BLOCK), np.float32)
+        self._blocks[rows[some] // self.BLOCK, place[some], rows[some] % self.BLOCK] = weights[some]
+        self._highest = self._blocks.max(axis=2).T
+        rows, terms, weights = rows[~some], terms[~some], weights[~some]
+        order = np.argsort(terms, kind="stable")
+        self._rows, self._weights = rows[order].astype(np.min_scalar_type(size)), weights[order].astype(np.float32)
+        self._starts = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=n_terms))])
+
+    def __getstate__(self) -> dict:
+        """The blocks are mostly zeros, which need not be sent."""
+        filled = self._blocks > 0
+        return self.__dict__ | {"_blocks": (filled.shape, np.packbits(filled), self._blocks[filled])}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        shape, filled, weights = state["_blocks"]
+        self._blocks = np.zeros(shape, np.float32)
+        self._blocks[np.unpackbits(filled, count=self._blocks.size).reshape(shape).astype(bool)] = weights
+
+    def _listed(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the terms outside the blocks add to the cosine of each example."""
+        starts = self._starts[terms]
+        lengths = self._starts[terms + 1] - starts
+        ends = np.cumsum(lengths)
+        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+        return np.bincount(self._rows[at], self._weights[at] * np.repeat(weights, lengths), len(self._blocks) * self.BLOCK)
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of largest positive cosine, ties to the smaller row, and their cosines."""
-        bounds = weights @ self._highest[terms] * (1 + 1e-9)
-        rows, scores = np.zeros(0, int), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(rows) == k and bounds[block] < scores[-1]:
-                break
-            found = np.zeros(self.BLOCK)
-            for t, w in zip(terms, weights, strict=True):
-                start, end = self._cuts[t][block : block + 2]
-                found[self._rows[t][start:end] - block * self.BLOCK] += w * self._weights[t][start:end]
-            hit = np.flatnonzero(found > 0)
-            rows, scores = np.concatenate([rows, hit + block * self.BLOCK]), np.concatenate([scores, found[hit]])
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores = rows[best], scores[best]
-        return rows, scores
+        return self.nearest_to_each([(terms, weights)], k)[0]
+
+    def nearest_to_each(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for several vectors, which read each block together."""
+        frequent = np.zeros((len(queries), self._blocks.shape[1]), np.float32)
+        scores = np.zeros((len(queries), len(self._blocks) * self.BLOCK), np.float32)
+        for query, (terms, weights) in enumerate(queries):
+            place = self._place[terms]
+            some = place >= 0
+            frequent[query, place[some]] = weights[some]
+            scores[query] = self._listed(terms[~some], weights[~some].astype(np.float32))
+        if self.size > k:
+            # No weight is negative, so the k-th cosine is at least the k-th of these sums.
+            least = np.partition(scores, -k, axis=1)[:, -k]
+            bounds = scores.reshape(len(queries), -1, self.BLOCK).max(axis=2) + frequent @ self._highest
+            open_ = bounds * (1 + 1e-5) >= least[:, None]
+        else:
+            open_ = np.ones((len(queries), len(self._blocks)), bool)
+        for block, entries in enumerate(self._blocks):
+            some = np.flatnonzero(open_[:, block])
+            scores[some, block * self.BLOCK : (block + 1) * self.BLOCK] += frequent[some] @ entries
+        return [self._best(found, k) for found in scores]
+
+    @staticmethod
+    def _best(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0
+        rows = np.flatnonzero((scores >= least) & (scores > 0))
+        rows = rows[np.argsort(-scores[rows], kind="stable")][:k]
+        return rows, scores[rows].astype(float)
 
 
 class ToxicityModel:
-    """Scores texts; small enough to be sent to every task."""
+    """Scores texts; small enough to be sent to every executor.
+
+    ``examples`` has the positions of each example's terms and their counts, and
+    ``telling`` marks the terms that tell toxic examples from others.
+    """
+
+    #: Texts that are compared with the examples together.
+    TOGETHER = 128
 
-    def __init__(self, terms: list[str], rarity: np.ndarray, counts: list[dict[int, int]], ids: list[int], toxic: np.ndarray):
+    def __init__(
+        self, terms: list[str], rarity: np.ndarray, telling: np.ndarray,
+        examples: list[tuple[np.ndarray, np.ndarray]], ids: np.ndarray, toxic: np.ndarray,
+    ):
         self._counter = TermCounter(terms)
-        self._rarity = rarity
-        vectors = np.zeros((len(counts), len(terms)))
-        for row, found in enumerate(counts):
-            where, weights = self._vector(found)
-            vectors[row, where] = weights
-        told = vectors.any(axis=1) if len(terms) else np.zeros(len(counts), bool)
-        #: Share of toxic ones among examples without any of the terms.
+        self._weight = rarity * np.where(telling, TELLING_WEIGHT, 1.0)
+        told = np.array([telling[found].any() for found, _ in examples], bool)
+        #: Share of toxic ones among examples without any telling term, for texts that share no term with an example.
         self.silent = (toxic[~told].sum() + 0.1) / ((~told).sum() + 1)
+        vectors = [self._vector(*example) for example in examples]
         # Neighbours in the order share their strongest term, which keeps the blocks' bounds tight.
-        order = np.flatnonzero(told)
-        order = order[np.argsort(vectors[order].argmax(axis=1), kind="stable")] if len(order) else order
-        self._index, self._ids, self._toxic = ExampleIndex(vectors[order]), np.array(ids, np.int64)[order], toxic[order]
+        order = np.argsort([found[weights.argmax()] if len(found) else -1 for found, weights in vectors], kind="stable").astype(int)
+        vectors, self._ids, self._toxic = [vectors[row] for row in order], ids[order], toxic[order]
+        rows = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(found) for found, _ in vectors])
+        entries = [np.concatenate([np.zeros(0, kind), *part]) for kind, part in zip((np.int32, np.float32), zip(*vectors), strict=False)]
+        self._index = ExampleIndex.of_entries(rows, *(entries or [rows, rows]), len(vectors), len(terms))
         self._edges = np.linspace(0, 1, 6)
         self._rates = np.linspace(0, 1, 5)
-        self._calibrate(vectors[order])
+        self._calibrate(vectors)
 
-    def _vector(self, found: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        terms = np.array(sorted(found), int)
-        weights = (1 + np.log([found[t] for t in terms])) * self._rarity[terms] if len(terms) else np.zeros(0)
-        return terms, weights / max(np.linalg.norm(weights), 1e-300)
+    def _vector(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights = (1 + np.log(counts)) * self._weight[terms]
+        return terms, (weights / max(np.linalg.norm(weights), 1e-300)).astype(np.float32)
 
     def _vote(self, rows: np.ndarray, scores: np.ndarray) -> float:
-        return float(scores @ self._toxic[rows] / scores.sum()) if len(rows) else 0.0
+        weights = (scores / scores[0]) ** VOTE_POWER if len(rows) else scores
+        return float(weights @ self._toxic[rows] / weights.sum()) if len(rows) else 0.0
+
+    def _nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start in range(0, len(vectors), self.TOGETHER):
+            yield from self._index.nearest_to_each(vectors[start : start + self.TOGETHER], k)
 
-    def _calibrate(self, vectors: np.ndarray) -> None:
+    def _calibrate(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
         votes = []
-        for row, vector in enumerate(vectors):
-            terms = np.flatnonzero(vector)
-            rows, scores = self._index.nearest(terms, vector[terms], NEIGHBOURS + 1)
+        for row, (rows, scores) in enumerate(self._nearest(vectors, NEIGHBOURS + 1)):
             others = rows != row
             votes.append(self._vote(rows[others][:NEIGHBOURS], scores[others][:NEIGHBOURS]))
         if votes:
@@ -151,16 +226,15 @@ class ToxicityModel:
             middle = (self._edges[1:] + self._edges[:-1]) / 2
             self._rates = np.maximum.accumulate((hits + 2 * middle) / (seen + 2))
 
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        """Probability that the text is toxic, and the ids of the nearest examples."""
-        found = self._counter.count(text)
-        if not found:
-            return float(self.silent), []
-        terms, weights = self._vector(found)
-        rows, scores = self._index.nearest(terms, weights, NEIGHBOURS)
-        vote = self._vote(rows, scores)
+    def score(self, texts: Iterable[str | None]) -> list[tuple[float, list[int]]]:
+        """For each text the probability that it is toxic, and the ids of the nearest examples."""
         middle = (self._edges[1:] + self._edges[:-1]) / 2
-        return float(np.interp(vote, middle, self._rates)), self._ids[rows[:3]].tolist()
+        told, texts = [], iter(texts)
+        while some := list(islice(texts, self.TOGETHER)):
+            for rows, scores in self._nearest([self._vector(*self._counter.count(text)) for text in some], NEIGHBOURS):
+                score = np.interp(self._vote(rows, scores), middle, self._rates) if len(rows) else self.silent
+                told.append((float(score), self._ids[rows[:3]].tolist()))
+        return told
 
 
 def _example_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -170,31 +244,32 @@ def _example_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-def _term_counts(terms: list[str]):
-    """Counts of ``terms`` in each example."""
+def _term_counts(terms: Broadcast):
+    """Positions and counts of ``terms`` in each example, as the bytes of 32-bit numbers."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = TermCounter(terms)
+        counter = TermCounter(terms.value)
         for batch in batches:
             found = [counter.count(text) for text in batch["text"]]
             yield pd.DataFrame({
                 "doc_id": batch["doc_id"], "toxic": batch["toxic"],
-                "term": [list(c) for c in found], "n": [list(c.values()) for c in found],
+                "term": [t.tobytes() for t, _ in found], "n": [n.astype(np.int32).tobytes() for _, n in found],
             })
 
     return count
 
 
-def _documents_with(terms: list[str]):
-    """How many texts of a partition there are (term -1) and how many have each term."""
+def _documents_with(terms: Broadcast):
+    """How many texts of a partition there are (term -1) and how many have each term, if any."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, found = TermCounter(terms), np.zeros(len(terms) + 1, np.int64)
+        counter, found, texts = TermCounter(terms.value), np.zeros(len(terms.value), np.int64), 0
         for batch in batches:
             for text in batch["text"]:
-                found[list(counter.count(text.as_py()))] += 1
-            found[-1] += batch.num_rows
-        yield pa.record_batch([pa.array([*range(len(terms)), -1]), pa.array(found)], names=["term", "n"])
+                found[list(counter.present(text.as_py()))] += 1
+            texts += batch.num_rows
+        some = np.flatnonzero(found)
+        yield pa.record_batch([pa.array(np.append(some, -1)), pa.array(np.append(found[some], texts))], names=["term", "n"])
 
     return count
 
@@ -205,8 +280,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
     ``labels`` has ``doc_id`` and ``toxic`` (1, 0 or NULL for unknown);
     ``learn`` is a condition on ``doc_id`` for the labels that may be used.
     Equal texts count as one example.  Term rarity comes from all of ``docs``.
-    Without labels, or without telling terms, every text scores the share of
-    toxic examples.
+    Without labels no text scores as toxic.
     """
     known = labels.select("doc_id", "toxic").where("doc_id is not null and toxic is not null")
     known = (known.where(learn) if learn is not None else known).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -218,33 +292,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
     n, toxic = float(max(seen["n"], 1)), float(seen["toxic"])
     terms = examples.mapInPandas(_example_terms, "doc_id long, toxic int, terms array<string>").select(
         F.explode("terms").alias("term"), "toxic"
-    ).groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("with"), F.sum("toxic").cast("double").alias("hits"))
-    excess = F.col("hits") * n - F.col("with") * toxic
-    spread = F.col("with") * (n - F.col("with")) * toxic * (n - toxic)
-    telling = (
-        terms.where(F.col("with") >= MIN_EXAMPLES_WITH_TERM).where(excess > 0)
-        .withColumn("chi", F.try_divide(n * excess * excess, spread))
-        .where(F.col("chi") >= max(MIN_CHI_SQUARE, MIN_ASSOCIATION * n))
-        .orderBy(F.desc("chi"), "term").limit(MAX_TERMS).collect()
-    )
-    names = [r["term"] for r in telling]
-    found = docs.select("text").mapInArrow(_documents_with(names), "term long, n long").groupBy("term").agg(F.sum("n")).collect()
-    with_term = dict(map(tuple, found))
-    rarity = np.array([np.log(1 + with_term.get(-1, 0) / max(with_term.get(i, 0), 1)) for i in range(len(names))])
-    rows = examples.mapInPandas(_term_counts(names), "doc_id long, toxic int, term array<int>, n array<int>").collect()
-    rows.sort(key=lambda r: r["doc_id"])
-    return ToxicityModel(
-        names, rarity, [dict(zip(r["term"], r["n"], strict=True)) for r in rows], [r["doc_id"] for r in rows],
-        np.array([r["toxic"] for r in rows], float),
-    )
+    ).groupBy("term").agg(F.count(F.lit(1)).cast("double").alias("with"), F.sum("toxic").cast("double").alias("hits")).toArrow().sort_by("term")
+    names, with_term, hits = terms["term"].to_pylist(), terms["with"].to_numpy(), terms["hits"].to_numpy()
+    excess = hits * n - with_term * toxic
+    chi = n * excess**2 / np.maximum(with_term * (n - with_term) * toxic * (n - toxic), 1)
+    able = (with_term >= MIN_EXAMPLES_WITH_TERM) & (excess > 0) & (chi >= max(MIN_CHI_SQUARE, MIN_ASSOCIATION * n))
+    telling = np.zeros(len(names), bool)
+    telling[np.argsort(np.where(able, -chi, 0), kind="stable")[: min(able.sum(), MAX_TELLING_TERMS)]] = True
+    sent = docs.sparkSession.sparkContext.broadcast(names)
+    found = docs.select("text").mapInArrow(_documents_with(sent), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    documents = np.zeros(len(names) + 1)
+    documents[found["term"].to_numpy()] = found["n"].to_numpy()
+    rarity = np.log(1 + documents[-1] / np.maximum(documents[:-1], 1))
+    rows = examples.mapInPandas(_term_counts(sent), "doc_id long, toxic int, term binary, n binary").toArrow().sort_by("doc_id")
+    counts = [tuple(np.frombuffer(c.as_py(), np.int32) for c in pair) for pair in zip(rows["term"], rows["n"], strict=True)]
+    return ToxicityModel(names, rarity, telling, counts, rows["doc_id"].to_numpy(), rows["toxic"].to_numpy().astype(float))
 
 
 def toxicity(model: ToxicityModel, text: str = "text") -> Column:
     """Struct ``score, examples`` for a text column: the probability and the nearest examples' ids."""
+    sent = SparkSession.active().sparkContext.broadcast(model)
 
     @F.pandas_udf("score double, examples array<long>")
     def scored(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.score(t) for t in texts], columns=["score", "examples"])
+        return pd.DataFrame(sent.value.score(texts), columns=["score", "examples"])
 
     return scored(F.col(text))
 

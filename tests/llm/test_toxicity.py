@@ -67,3 +67,13 @@ def test_held_out_labels_of_the_stored_tables(spark, data_root):
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic is not null")
     told = document_toxicity(spark, folder).join(labels, "doc_id").where("held_out").collect()
     assert sum(r.predicted == r.toxic for r in told) >= 0.9 * len(told)
+
+
+def test_copies_of_a_toxic_example_without_telling_words_are_found(spark):
+    """One labelled text, made up, is toxic by words that no other example has."""
+    rows = texts(600, random.Random(5))
+    rare = " ".join(f"schmaeh{n}wort" for n in range(30))
+    docs = spark.createDataFrame([r[:2] for r in rows] + [(1000, rare), (1001, rare + " bu7"), (1002, rare)], "doc_id long, text string")
+    model = fit_toxicity(docs, spark.createDataFrame([(i, y) for i, _, y in rows] + [(1000, 1)], "doc_id long, toxic int"))
+    got = docs.where("doc_id >= 1000").select(toxicity(model).alias("told")).collect()
+    assert [r.told.examples[0] for r in got] == [1000] * 3 and min(r.told.score for r in got) >= 0.3
