@@ -11,6 +11,9 @@
 * ``piece_encoding``      SentencePiece encoding and decoding by backtracking
 * ``token_rollups``       token totals kept current by signed changes
 * ``url_lists``           captures checked against dated URL lists
+* ``secrets``             credentials in texts, by form and by tests of randomness
+* ``phrases``             phrases whose words occur together more often than chance
+* ``merkle_manifest``     digests that prove which rows a dataset holds
 * ``numbering``           gapless positions inside groups of any size
 * ``local_links``         groups of linked rows inside one task
 
