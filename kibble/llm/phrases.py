@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from kibble.session import checkpoint_dir
 from kibble.sources.tables import read_table
 
 MOST_WORDS = 5
@@ -45,6 +46,9 @@ SPLIT_BYTES = 1 << 20
 #: Largest filter of frequent pairs, in bits; with more pairs than it can tell apart, the second pass counts more than it must.
 MOST_FILTER_BITS = 1 << 28
 
+#: Most languages whose totals are broadcast; beyond that they are joined by a shuffle.
+BROADCAST_LANGS = 100_000
+
 _COUNTS = "lang string, words int, phrase string, n long"
 #: Ends a piece of text; no UTF-8 text holds this byte.
 _END = b"\xff"
@@ -200,6 +204,7 @@ def frequent_phrases(docs: DataFrame) -> DataFrame:
     are lower-cased, phrases end at ``.,;:!?`` and line breaks, and words at
     spaces and tabs.  A missing language is ``und``; a NULL text has no words.
     """
+    checkpoint_dir(docs.sparkSession)
     short = _count(docs, count_short).checkpoint()
     sent = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(short))
     return short.unionByName(_count(docs, _long_counter(sent)))
@@ -227,6 +232,8 @@ def collocations(counts: DataFrame) -> DataFrame:
         return found.withColumnRenamed("part_n", name).drop("of", "part", column)
 
     totals = counts.where("words = 0").select(F.col("lang").alias("of"), F.col("n").alias("total"))
+    if totals.count() <= BROADCAST_LANGS:
+        totals = F.broadcast(totals)
     cut = with_count(with_count(cuts, "head", "l"), "tail", "r").join(totals, F.col("lang") == F.col("of")).drop("of")
     exact = {c: F.col(c).cast("decimal(38,0)") for c in ("a", "total", "l", "r")}
     cut = cut.withColumns({"above": exact["a"] * exact["total"] * F.lit(1000).cast("decimal(38,0)"), "below": exact["l"] * exact["r"]})

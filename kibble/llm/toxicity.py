@@ -1,7 +1,7 @@
 """Toxicity of texts, from the nearest labelled examples.
 
 Labelled examples are compared with a text by the cosine of their TF-IDF
-vectors.  Terms are words and word beginnings, since abuse comes in many
+vectors.  A term is the beginning of a word, since abuse comes in many
 inflected forms.  The vectors hold all terms of the examples, weighted by how
 rare they are in the whole corpus; those whose presence tells toxic examples
 from others (by chi-square) weigh ``TELLING_WEIGHT`` times as much, as the
@@ -14,13 +14,13 @@ a power of the similarity that lets a copy of an example outvote mere
 resemblance, are turned into a probability with the rates that equal votes had
 among the examples themselves, each left out of its own vote.
 
-The model holds at most ``MAX_EXAMPLES`` examples, whatever the number of labels.
+The model holds at most ``MAX_EXAMPLES`` examples with ``MAX_EXAMPLE_BYTES`` of text, whatever the number of labels.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -28,23 +28,26 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from kibble.sources.tables import read_table
 
 MAX_EXAMPLES = 8_000
+#: Most text of all examples together; a text with more than a hundredth of it is no example.
+MAX_EXAMPLE_BYTES = 100_000_000
 MAX_TELLING_TERMS = 256
 MIN_EXAMPLES_WITH_TERM = 5
 MIN_CHI_SQUARE = 25.0
 #: Least chi-square per example: words that only a few copied examples share stay below it.
-MIN_ASSOCIATION = 0.03
+MIN_ASSOCIATION = 0.01
 TELLING_WEIGHT = 8.0
 NEIGHBOURS = 15
 #: Power of the cosine by which a neighbour's vote counts.
 VOTE_POWER = 4
 TOXIC_FROM = 0.3
 
-#: Lengths of the word beginnings that count as terms, in characters.
-BEGINNINGS = (4, 5, 6)
+#: Characters of a word that make its term.
+BEGINNING = 4
 #: Words that a task remembers the terms of, before it starts anew.
 REMEMBERED_WORDS = 250_000
 
@@ -56,33 +59,34 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode().translate(_LETTERS).split()
 
 
-def terms_of(word: bytes) -> list[str]:
-    """A word, and its beginnings marked with an asterisk."""
-    letters = word.decode()
-    return [letters, *(f"{letters[:n]}*" for n in BEGINNINGS if len(letters) >= n)]
+def term_of(word: bytes) -> str:
+    """The beginning of a word, or all of a short one."""
+    return word.decode()[:BEGINNING]
 
 
 class TermCounter(dict):
-    """Counts given terms in texts; remembers which of them each word has."""
+    """Counts given terms in texts; remembers the position of each word's term, -1 if it is none of them."""
 
     def __init__(self, terms: list[str]):
         super().__init__()
         self._place = {t: i for i, t in enumerate(terms)}
 
-    def __missing__(self, word: bytes) -> list[int]:
+    def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        self[word] = found = [self._place[t] for t in terms_of(word) if t in self._place]
-        return found
+        self[word] = place = self._place.get(term_of(word), -1)
+        return place
 
     def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Positions in the list of the terms that the text has, ascending, and how often it has them."""
-        found = chain.from_iterable(map(self.__getitem__, words_of(text)))
-        return np.unique(np.fromiter(found, np.int32), return_counts=True)
+        words = words_of(text)
+        terms, counts = np.unique(np.fromiter(map(self.__getitem__, words), np.int32, len(words)), return_counts=True)
+        known = terms >= 0
+        return terms[known], counts[known]
 
     def present(self, text: str | None) -> set[int]:
         """Positions in the list of the terms that the text has."""
-        return set(chain.from_iterable(map(self.__getitem__, set(words_of(text)))))
+        return set(map(self.__getitem__, set(words_of(text)))) - {-1}
 
 
 class ExampleIndex:
@@ -93,7 +97,7 @@ class ExampleIndex:
     """
 
     BLOCK = 256
-    FREQUENT = 2048
+    FREQUENT = 512
 
     def __init__(self, vectors: np.ndarray):
         rows, terms = np.nonzero(vectors)
@@ -240,7 +244,7 @@ class ToxicityModel:
 def _example_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield pd.DataFrame({
-            "doc_id": batch["doc_id"], "toxic": batch["toxic"], "terms": [list(set(chain.from_iterable(map(terms_of, set(words_of(t)))))) for t in batch["text"]],
+            "doc_id": batch["doc_id"], "toxic": batch["toxic"], "terms": [list(set(map(term_of, words_of(t)))) for t in batch["text"]],
         })
 
 
@@ -275,7 +279,7 @@ def _documents_with(terms: Broadcast):
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None) -> ToxicityModel:
-    """Fit on at most ``MAX_EXAMPLES`` labelled documents, chosen by the hash of their id.
+    """Fit on labelled documents, chosen by the hash of their id up to the bounds of the model.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1, 0 or NULL for unknown);
     ``learn`` is a condition on ``doc_id`` for the labels that may be used.
@@ -285,9 +289,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn: Column | None = None
     known = labels.select("doc_id", "toxic").where("doc_id is not null and toxic is not null")
     known = (known.where(learn) if learn is not None else known).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text").agg(
+    distinct = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text").agg(
         F.min("doc_id").alias("doc_id"), F.max("toxic").cast("int").alias("toxic")
-    ).checkpoint()
+    )
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    so_far = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id", "size"))
+    sized = distinct.withColumn("size", size).where(F.col("size") <= MAX_EXAMPLE_BYTES // 100).checkpoint()
+    held = sized.select("doc_id", "size").withColumn("so_far", so_far).where(F.col("so_far") <= MAX_EXAMPLE_BYTES)
+    examples = sized.join(F.broadcast(held.select("doc_id").distinct()), "doc_id", "left_semi")
     seen = examples.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     n, toxic = float(max(seen["n"], 1)), float(seen["toxic"])
     terms = examples.mapInPandas(_example_terms, "doc_id long, toxic int, terms array<string>").select(

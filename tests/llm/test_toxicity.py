@@ -77,3 +77,13 @@ def test_copies_of_a_toxic_example_without_telling_words_are_found(spark):
     model = fit_toxicity(docs, spark.createDataFrame([(i, y) for i, _, y in rows] + [(1000, 1)], "doc_id long, toxic int"))
     got = docs.where("doc_id >= 1000").select(toxicity(model).alias("told")).collect()
     assert [r.told.examples[0] for r in got] == [1000] * 3 and min(r.told.score for r in got) >= 0.3
+
+
+def test_examples_stay_within_their_bound(spark, monkeypatch):
+    """Of 300 texts, one far too long, as many are examples as the bound has room for."""
+    monkeypatch.setattr("kibble.llm.toxicity.MAX_EXAMPLE_BYTES", 60_000)
+    rows = texts(300, random.Random(9)) + [(1000, "grobian " * 5000, 1)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    model = fit_toxicity(docs, spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
+    sizes = {i: len(t) for i, t, _ in rows}
+    assert 1000 not in model._ids and 30_000 < sum(sizes[i] for i in model._ids) <= 60_000
