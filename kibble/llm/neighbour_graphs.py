@@ -12,6 +12,8 @@ Equal vectors are one point of a graph that carries its smallest ids.
 
 from __future__ import annotations
 
+from io import BytesIO
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -44,6 +46,13 @@ class LayeredGraph:
             rows = np.flatnonzero(height >= level)
             self.layers.append((rows, rows[self._linked(unit[rows])]))
 
+    @classmethod
+    def of_layers(cls, unit: np.ndarray, layers: list[tuple[np.ndarray, np.ndarray]]) -> LayeredGraph:
+        """A graph that was built before."""
+        graph = cls.__new__(cls)
+        graph._unit, graph.layers = unit, layers
+        return graph
+
     @staticmethod
     def _linked(unit: np.ndarray) -> np.ndarray:
         """Neighbours of every vector: near ones, none much nearer to another neighbour, and links back to it."""
@@ -120,17 +129,29 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _stored_graph(points: pd.DataFrame) -> pd.DataFrame:
+    """The graph of one shard as flat arrays: unit vectors, ids with where each vector's begin, and the layers."""
+    points = points.sort_values("x")
+    unit = _unit(np.stack(points["embedding"].to_list()).astype(np.float64))
+    arrays = {"unit": unit, "ids": np.concatenate(points["ids"].to_list()), "ends": np.cumsum(points["ids"].map(len))}
+    for level, (rows, links) in enumerate(LayeredGraph(unit.astype(np.float32)).layers):
+        arrays |= {f"rows{level}": rows.astype(np.int32), f"links{level}": links.astype(np.int32)}
+    file = BytesIO()
+    np.savez(file, **arrays)
+    return pd.DataFrame({"shard": points["shard"].iloc[:1], "dims": [unit.shape[1]], "graph": [file.getvalue()]})
+
+
 def _answers(k: int):
     """The nearest rows of one shard to one block of queries."""
 
-    def answer(points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+    def answer(graphs: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         out = []
-        if len(points) and len(queries):
-            points = points.sort_values("x")
-            stored = _unit(np.stack(points["embedding"].to_list()).astype(np.float64))
-            asked = _unit(np.stack(queries["embedding"].to_list()).astype(np.float64))
-            graph = LayeredGraph(stored.astype(np.float32))
-            members, ids = points["ids"].to_list(), queries["query_id"].to_numpy()
+        if len(graphs) and len(queries):
+            arrays = np.load(BytesIO(graphs["graph"].iloc[0]))
+            stored, members = arrays["unit"], np.split(arrays["ids"], arrays["ends"][:-1])
+            graph = LayeredGraph.of_layers(
+                stored.astype(np.float32), [(arrays[f"rows{n}"], arrays[f"links{n}"]) for n in range(len(arrays.files) // 2 - 1)])
+            asked, ids = _unit(np.stack(queries["embedding"].to_list()).astype(np.float64)), queries["query_id"].to_numpy()
             for at in range(0, len(asked), 256):
                 rows, _ = graph.search(asked[at : at + 256].astype(np.float32), min(k + 1, len(stored)))
                 for query, near in enumerate(rows, start=at):
@@ -154,23 +175,24 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEAREST) ->
     points = vectors.where(usable() & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long"), "embedding", F.xxhash64("embedding").alias("x"), F.hash("embedding").alias("h")
     )
+    # By rank, as one id may be repeated: the k + 1 smallest ids of equal vectors are enough for any query.
     same = Window.partitionBy("x", "h").orderBy("vec_id")
-    points = points.withColumn("nth", F.row_number().over(same)).where(F.col("nth") <= k + 1).groupBy("x", "h").agg(
+    points = points.withColumn("nth", F.dense_rank().over(same)).where(F.col("nth") <= k + 1).groupBy("x", "h").agg(
         F.collect_set("vec_id").alias("ids"), F.first("embedding").alias("embedding")
     ).checkpoint()
     asked = queries.where(usable() & F.col("vec_id").isNotNull()).select(
         F.col("vec_id").cast("long").alias("query_id"), F.col("embedding")
     ).dropDuplicates(["query_id"]).checkpoint()
     shards, blocks = points.count() // SHARD_POINTS + 1, asked.count() // QUERY_BLOCK + 1
-    stored = points.select(
-        F.pmod("x", F.lit(shards)).cast("int").alias("shard"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-        "x", "ids", "embedding",
-    )
+    graphs = points.select(F.pmod("x", F.lit(shards)).cast("int").alias("shard"), "x", "ids", "embedding").groupBy(
+        "shard", F.size("embedding")
+    ).applyInPandas(_stored_graph, "shard int, dims int, graph binary").checkpoint()
+    stored = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     sent = asked.select(
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-        F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block"), "query_id", "embedding",
+        F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int").alias("block"), F.size("embedding").alias("dims"), "query_id", "embedding",
     )
-    keys = ["shard", "block", F.size("embedding")]
+    keys = ["shard", "block", "dims"]
     found = stored.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInPandas(
         _answers(k), "query_id long, vec_id long, score double"
     )

@@ -71,3 +71,17 @@ def test_neighbours_are_mostly_the_nearest(spark):
     assert hits >= 0.95 * 300
     assert [r.vec_id for r in got[2999]] == [1, 2960, 2961, 2962, 2963]
     assert 9000 not in got and nearest_vectors(table.limit(0), table).count() == 0
+
+
+def test_repeated_rows_hide_no_neighbour(spark, monkeypatch):
+    """One row is stored seven times beside two equal vectors; graphs are shared by several blocks of queries."""
+    monkeypatch.setattr("kibble.llm.neighbour_graphs.QUERY_BLOCK", 2)
+    rows = [(1, [1.0, 0.0])] * 7 + [(2, [1.0, 0.0]), (3, [1.0, 0.0]), (4, [0.0, 1.0]), (5, [1.0, 1.0])] + [(6, [1.0, 2.0])] * 9
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    vectors = {i: np.array(v) / np.linalg.norm(v) for i, v in rows}
+    got = {}
+    for r in nearest_vectors(table, table).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append((r.vec_id, round(r.score, 9)))
+    for query, unit in vectors.items():
+        scores = sorted((-round(float(unit @ v), 9), i) for i, v in vectors.items() if i != query)
+        assert got[query] == [(i, -s) for s, i in scores[:5]]
