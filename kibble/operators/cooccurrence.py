@@ -27,6 +27,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kibble.session import checkpoint_dir
+
 PAIR_SCHEMA = "item_a bigint, item_b bigint, n bigint"
 
 
@@ -70,12 +72,12 @@ def shared_basket_pairs(
         .where(F.col("basket").isNotNull() & F.col("item").isNotNull()).distinct()
     support = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("baskets")) \
         .where(F.col("baskets") >= min_baskets)
-    frequent = pairs.join(support.select("item"), "item").persist()
+    checkpoint_dir(memberships.sparkSession)
+    frequent = pairs.join(support.select("item"), "item").checkpoint()
     sizes = frequent.agg(F.countDistinct("item"), F.countDistinct("basket")).collect()[0]
     n_items, n_baskets = int(sizes[0] or 0), int(sizes[1] or 0)
     spark = memberships.sparkSession
     if n_items < 2:
-        frequent.unpersist()
         return spark.createDataFrame([], PAIR_SCHEMA.replace("n bigint", "customers bigint"))
 
     n_blocks = max(1, math.ceil(n_items / block_items))

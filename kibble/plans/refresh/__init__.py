@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from kibble.plans.audits import foreign_key_checks, not_null_checks, primary_key_checks
 from kibble.plans.marts import build_marts, customer_avg_check, shared_fact_totals
-from kibble.plans.staging import quarantine
 from kibble.plans.warehouse import WarehouseBuild
 from kibble.schemas import (
     MART_NAMES,
@@ -59,17 +58,18 @@ def _fail_on_violations(report: DataFrame) -> None:
         raise ValidationError(f"constraint violations: {details}")
 
 
-def build_warehouse_tables(raw: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+def build_warehouse_tables(
+    raw: DataFrame, earlier: Mapping[str, DataFrame] | None = None
+) -> tuple[dict[str, DataFrame], DataFrame]:
     """Build and materialize the seven warehouse tables and the quarantine from raw rows.
 
-    ``raw`` must come straight from a file read (its stored order numbers the quarantine).
+    ``raw`` has a ``row_number``, or comes straight from a file read, whose
+    stored order then numbers the quarantine.  With an ``earlier`` warehouse
+    the tables hold the rows to add to it.
     """
-    build = WarehouseBuild.from_raw(raw)
+    build = WarehouseBuild.from_raw(raw if "row_number" in raw.columns else with_stored_position(raw), earlier)
     try:
-        rejected, _ = run_independent([
-            lambda: quarantine(with_stored_position(raw)).checkpoint(eager=True),
-            build.build_all,
-        ])
+        rejected, _ = run_independent([lambda: build.rejected().checkpoint(eager=True), build.build_all])
         tables = {name: build.dimension(name) for name in WAREHOUSE_ORDER[:-1]}
         tables["sales_fact"] = build.fact()
         return tables, rejected

@@ -54,9 +54,9 @@ def cleansed(column: str, source: Column | None = None) -> Column:
     return trim_text(c)
 
 
-def cleanse(raw: DataFrame) -> DataFrame:
-    """One typed, trimmed row per raw row, same 50 column names, repeats kept."""
-    return raw.select(*[cleansed(c).alias(c) for c in STAGING_COLUMNS])
+def cleanse(raw: DataFrame, *more: Column) -> DataFrame:
+    """One typed, trimmed row per raw row, same 50 column names, repeats kept; ``more`` columns are added."""
+    return raw.select(*[cleansed(c).alias(c) for c in STAGING_COLUMNS], *more)
 
 
 def failed_columns(required: list[str] = REQUIRED_STAGING_COLUMNS) -> Column:

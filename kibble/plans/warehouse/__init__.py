@@ -8,33 +8,34 @@ fact keys every valid sale to its dimensions and numbers sales in date order.
 
 Plan shape:
 
-* Rows are cleansed once and stored; every dimension reads its columns of them.
+* Rows are cleansed once and stored, with a 128-bit key for each entity's
+  tuple; the rejected rows are kept in the same pass.
 * Distinct tuples are grouped with their sale counts; the grouping aggregates
   map-side, so billions of sales collapse to their distinct tuples before any
   shuffle; only the distinct tuples are range-sorted for numbering
   (``dense_ids``).
-* Customers carry their pet tuple and products their supplier tuple through
-  numbering, so each sale resolves a customer (with pet) and a product (with
-  supplier) in one join each.  Lookups whose measured size fits the broadcast
-  budget (stores, sellers, usually suppliers) are broadcast; large ones
-  (customers, products) are shuffle joins in which keys heavier than an
-  average partition (a best-selling product) are salted over several
+* Entities refer to each other, and sales to entities, by key.  A sale is
+  looked up with its four keys, its date and its amounts alone; no names or
+  descriptions are shuffled.  Lookups whose measured size fits the broadcast
+  budget are broadcast; large ones are shuffle joins in which keys heavier than
+  an average partition (a best-selling product) are salted over several
   buckets, using the sale counts gathered while building the dimension.
-  Resolved key columns are dropped immediately so later shuffles stay narrow.
+* A build can go on from an ``earlier`` warehouse: tuples that it holds keep
+  their ids, only the others are numbered, from its highest id on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibble.operators.columns import renamed
 from kibble.operators.keys import Numbered, dense_ids, lookup_ids
 from kibble.plans.staging import cleanse, valid_rows
-from kibble.schemas import REQUIRED_STAGING_COLUMNS, UNUSED_COLUMNS, WAREHOUSE_SCHEMAS
+from kibble.schemas import REQUIRED_STAGING_COLUMNS, STAGING_COLUMNS, UNUSED_COLUMNS, WAREHOUSE_SCHEMAS
 from kibble.session import drop_work_table, run_independent, work_path
 from kibble.sources.tables import read_staging
 
@@ -72,110 +73,127 @@ PRODUCT = [
     ("product_release_date", "release_date"), ("product_expiry_date", "expiry_date"),
 ]
 
-# Staging columns that may be NULL in a valid row (blank optional fields).
-NULLABLE_STAGING = ("customer_postal_code", "seller_postal_code", "store_state")
-
 FACT_ORDER = [
     "date", "customer_id", "seller_id", "store_id", "product_id", "sale_quantity", "total_price",
 ]
 
 
+# Each dimension's own tuple and, where it has one, its parent with the parent's id column.
+DIMENSIONS = {
+    "customer_pet": (PET, None, None), "supplier": (SUPPLIER, None, None),
+    "seller": (SELLER, None, None), "store": (STORE, None, None),
+    "customer": (CUSTOMER, "customer_pet", "customer_pet_id"), "product": (PRODUCT, "supplier", "supplier_id"),
+}
+#: In-memory bytes of one row of a lookup by key.
+LOOKUP_ROW_BYTES = 64
+
+
 def _dims(pairs):
     return [d for _, d in pairs]
 
 
-def _distinct_with_sales(valid: DataFrame, columns) -> DataFrame:
-    """Distinct tuples with the number of sales carrying each (``_sales``).
+def _key_name(dimension: str) -> str:
+    return f"_{dimension}_key"
 
-    Same shuffle as a plain distinct (partial aggregation runs map-side); the
-    counts let the fact's lookups find and salt hot keys.
-    """
-    return valid.groupBy(*columns).agg(F.count(F.lit(1)).alias("_sales"))
+
+def entity_key(columns: list[Column]) -> Column:
+    """A 128-bit key that equal tuples share: two hashes with different seeds, aware of NULLs."""
+    missing = [c.isNull() for c in columns]
+    return F.struct(F.xxhash64(*columns, *missing).alias("a"), F.xxhash64(F.lit(1), *columns, *missing).alias("b"))
+
+
+def _with_keys(rows: DataFrame) -> DataFrame:
+    """Add the key of each entity that a cleansed row names; a key covers the parent's tuple too."""
+    keys = {}
+    for name, (pairs, parent, _) in DIMENSIONS.items():
+        tuple_ = pairs + (DIMENSIONS[parent][0] if parent else [])
+        keys[_key_name(name)] = entity_key([F.col(c) for c, _ in tuple_])
+    return rows.withColumns(keys)
 
 
-def _simple_dimension(valid: DataFrame, pairs) -> Numbered:
-    distinct = _distinct_with_sales(valid, renamed(pairs))
-    return dense_ids(distinct, _dims(pairs))
+def _stored_keys(earlier: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """``key, known_id`` of the rows of a stored dimension."""
+    pairs, parent, parent_id = DIMENSIONS[name]
+    rows = earlier[name].select(*[F.col(d).alias(s) for s, d in pairs], F.col("id").alias("known_id"),
+                                *([F.col(parent_id).alias("_parent")] if parent else []))
+    if parent:
+        above = earlier[parent].select(*[F.col(d).alias(s) for s, d in DIMENSIONS[parent][0]], F.col("id").alias("_parent"))
+        rows = rows.join(above, "_parent")
+    columns = pairs + (DIMENSIONS[parent][0] if parent else [])
+    return rows.select(entity_key([F.col(s) for s, _ in columns]).alias("_stored_key"), "known_id")
 
 
 @dataclass
 class WarehouseBuild:
-    """Builds the warehouse from valid cleansed rows, each table once, on demand.
+    """Builds the warehouse from valid cleansed rows with entity keys, each table once, on demand.
 
     Tables are numbered and checkpointed when first requested and reused
     afterwards, so building the fact after the dimensions costs no rework.
+    With an ``earlier`` warehouse they hold what has to be added to it.
     """
 
     valid: DataFrame
+    earlier: Mapping[str, DataFrame] | None = None
     stored: str | None = None
-    _cache: dict[str, Numbered] = field(default_factory=dict)
+    _built: dict[str, Numbered] = field(default_factory=dict)
+    _ids: dict[str, tuple[DataFrame, int]] = field(default_factory=dict)
 
     @classmethod
-    def from_raw(cls, raw: DataFrame) -> WarehouseBuild:
+    def from_raw(cls, raw: DataFrame, earlier: Mapping[str, DataFrame] | None = None) -> WarehouseBuild:
         """Cleanse once and store the result; validity is then tested on the typed columns.
 
         The cleansed rows go to a new table in the shared work folder, from
         which each dimension reads its own columns.  Nothing stays cached, so
         a later build sees the export as it is then.  ``release`` deletes the
-        table once all numbered tables are built.
+        table once all numbered tables are built.  If ``raw`` has a
+        ``row_number``, rejected rows are kept for ``rejected``.
         """
         spark = raw.sparkSession
         # The export's own line numbers and foreign ids identify nothing; they are not kept.
-        needed = [c for c in cleanse(raw).columns if c not in UNUSED_COLUMNS]
+        needed = [c for c in STAGING_COLUMNS if c not in UNUSED_COLUMNS]
+        missing = [F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_STAGING_COLUMNS]
+        numbered = "row_number" in raw.columns
+        typed = cleanse(raw, F.struct(*STAGING_COLUMNS, "row_number").alias("_raw")) if numbered else cleanse(raw)
+        rows = typed.withColumn("_failed", F.concat_ws(",", *missing))
+        kept = F.when(F.col("_failed") != "", F.struct(
+            *[F.col(f"_raw.{c}") for c in STAGING_COLUMNS], F.col("_failed").alias("failed_columns"), F.col("_raw.row_number")))
         path = work_path(spark, "cleansed")
-        cleanse(raw).select(*needed).write.parquet(path)
-        cleansed_rows = spark.read.parquet(path)
-        ok = F.lit(True)
-        for c in REQUIRED_STAGING_COLUMNS:
-            ok = ok & F.col(c).isNotNull()
-        return cls(cleansed_rows.where(ok), path)
-
-    def _get(self, name: str, make: Callable[[], Numbered]) -> Numbered:
-        if name not in self._cache:
-            self._cache[name] = make()
-        return self._cache[name]
-
-    # ---- dimensions without parents
-
-    def pets(self) -> Numbered:
-        return self._get("customer_pet", lambda: _simple_dimension(self.valid, PET))
-
-    def suppliers(self) -> Numbered:
-        return self._get("supplier", lambda: _simple_dimension(self.valid, SUPPLIER))
-
-    def sellers(self) -> Numbered:
-        return self._get("seller", lambda: _simple_dimension(self.valid, SELLER))
-
-    def stores(self) -> Numbered:
-        return self._get("store", lambda: _simple_dimension(self.valid, STORE))
-
-    # ---- dimensions with a parent: numbered rows keep the parent's staging tuple
-
-    def customers_keyed(self) -> Numbered:
-        def make() -> Numbered:
-            pets = self.pets()
-            wide = _distinct_with_sales(self.valid, [*renamed(CUSTOMER), *[s for s, _ in PET]])
-            keyed = lookup_ids(
-                wide.select("*", *[F.col(s).alias(f"_pet_{s}") for s, _ in PET]),
-                pets.df, [(f"_pet_{s}", d) for s, d in PET], "id", "customer_pet_id",
-                lookup_bytes=pets.bytes,
-            )
-            return dense_ids(keyed, [*_dims(CUSTOMER), "customer_pet_id"])
-
-        return self._get("customer", make)
-
-    def products_keyed(self) -> Numbered:
-        def make() -> Numbered:
-            suppliers = self.suppliers()
-            wide = _distinct_with_sales(self.valid, [*renamed(PRODUCT), *[s for s, _ in SUPPLIER]])
-            keyed = lookup_ids(
-                wide.select("*", *[F.col(s).alias(f"_sup_{s}") for s, _ in SUPPLIER]),
-                suppliers.df, [(f"_sup_{s}", d) for s, d in SUPPLIER], "id", "supplier_id",
-                lookup_bytes=suppliers.bytes,
-            )
-            return dense_ids(keyed, [*_dims(PRODUCT), "supplier_id"])
-
-        return self._get("product", make)
+        _with_keys(rows).select(
+            *needed, *map(_key_name, DIMENSIONS), (F.col("_failed") == "").alias("_valid"), *([kept.alias("_rejected")] if numbered else [])
+        ).write.parquet(path)
+        return cls(spark.read.parquet(path).where("_valid"), earlier, path)
+
+    def rejected(self) -> DataFrame:
+        """Raw rows that cannot load, with failing columns and position; readable until ``release``."""
+        return self.valid.sparkSession.read.parquet(self.stored).where("not _valid").select("_rejected.*")
+
+    def numbered(self, name: str) -> Numbered:
+        """The dimension's rows (beyond the earlier ones) with their ids, keys and sale counts."""
+        if name not in self._built:
+            pairs, parent, parent_id = DIMENSIONS[name]
+            key = _key_name(name)
+            tuples = self.valid.groupBy(*renamed(pairs), key, *([_key_name(parent)] if parent else [])).agg(
+                F.count(F.lit(1)).alias("_sales"))
+            first = 0
+            if self.earlier is not None:
+                tuples = tuples.join(_stored_keys(self.earlier, name), F.col(key) == F.col("_stored_key"), "left").drop("_stored_key").checkpoint()
+                self._ids[name] = tuples.where("known_id is not null").select(key, F.col("known_id").alias("id"), "_sales"), 0
+                tuples = tuples.where("known_id is null").drop("known_id")
+                first = self.earlier[name].agg(F.max("id")).first()[0] or 0
+            if parent:
+                tuples = self._looked_up(tuples, parent, parent_id)
+            built = dense_ids(tuples, [*_dims(pairs), *([parent_id] if parent else [])])
+            built.df = built.df.withColumn("id", (F.col("id") + F.lit(first)).cast("int"))
+            self._built[name] = built
+        return self._built[name]
+
+    def _looked_up(self, rows: DataFrame, name: str, id_col: str) -> DataFrame:
+        """Replace the key of a dimension by its id."""
+        built, key = self.numbered(name), _key_name(name)
+        ids, n = built.df.select(key, "id", "_sales"), built.rows
+        if name in self._ids:
+            ids, n = ids.unionByName(self._ids[name][0]), n + self._ids[name][0].count()
+        return lookup_ids(rows, ids, [(key, key)], "id", id_col, lookup_bytes=n * LOOKUP_ROW_BYTES, weight_col="_sales")
 
     def build_all(self) -> None:
         """Number every dimension and the fact; independent tables are built side by side."""
@@ -184,44 +202,26 @@ class WarehouseBuild:
     # ---- published tables
 
     def dimension(self, name: str) -> DataFrame:
-        numbered = {
-            "customer_pet": self.pets, "supplier": self.suppliers, "seller": self.sellers,
-            "store": self.stores, "customer": self.customers_keyed, "product": self.products_keyed,
-        }[name]()
-        return numbered.df.select(*WAREHOUSE_SCHEMAS[name].fieldNames()).to(WAREHOUSE_SCHEMAS[name])
+        return self.numbered(name).df.select(*WAREHOUSE_SCHEMAS[name].fieldNames()).to(WAREHOUSE_SCHEMAS[name])
 
     def fact(self) -> DataFrame:
         return self.fact_numbered().df.to(WAREHOUSE_SCHEMAS["sales_fact"])
 
     def fact_numbered(self) -> Numbered:
-        def make() -> Numbered:
-            run_independent([self.pets, self.suppliers, self.sellers, self.stores])
-            run_independent([self.customers_keyed, self.products_keyed])
+        if "sales_fact" not in self._built:
+            run_independent([lambda n=n: self.numbered(n) for n in ("customer_pet", "supplier", "seller", "store")])
+            run_independent([lambda n=n: self.numbered(n) for n in ("customer", "product")])
+            looked_up = ("store", "seller", "product", "customer")
             sales = self.valid.select(
-                F.col("sale_date").alias("date"), "sale_quantity",
-                F.col("sale_total_price").alias("total_price"),
-                *[s for s, _ in CUSTOMER + PET + SELLER + STORE + PRODUCT + SUPPLIER],
-            )
-            stores, sellers = self.stores(), self.sellers()
-            products, customers = self.products_keyed(), self.customers_keyed()
-            sales = lookup_ids(sales, stores.df, STORE, "id", "store_id",
-                               nullable_keys=NULLABLE_STAGING, lookup_bytes=stores.bytes,
-                               weight_col="_sales")
-            sales = lookup_ids(sales, sellers.df, SELLER, "id", "seller_id",
-                               nullable_keys=NULLABLE_STAGING, lookup_bytes=sellers.bytes,
-                               weight_col="_sales")
-            sales = lookup_ids(
-                sales, products.df, PRODUCT + [(s, s) for s, _ in SUPPLIER], "id", "product_id",
-                lookup_bytes=products.bytes, weight_col="_sales",
-            )
-            sales = lookup_ids(
-                sales, customers.df, CUSTOMER + [(s, s) for s, _ in PET], "id", "customer_id",
-                nullable_keys=NULLABLE_STAGING, lookup_bytes=customers.bytes, weight_col="_sales",
-            )
-            keyed = sales.select(*FACT_ORDER)
-            return dense_ids(keyed, FACT_ORDER, id_type="bigint")
-
-        return self._get("sales_fact", make)
+                F.col("sale_date").alias("date"), "sale_quantity", F.col("sale_total_price").alias("total_price"), *map(_key_name, looked_up))
+            for name in looked_up:
+                sales = self._looked_up(sales, name, f"{name}_id")
+            built = dense_ids(sales.select(*FACT_ORDER), FACT_ORDER, id_type="bigint")
+            if self.earlier is not None:
+                first = self.earlier["sales_fact"].agg(F.max("id")).first()[0] or 0
+                built.df = built.df.withColumn("id", F.col("id") + F.lit(first))
+            self._built["sales_fact"] = built
+        return self._built["sales_fact"]
 
     def release(self) -> None:
         """Delete the stored cleansed rows; tables numbered so far stay readable."""
@@ -252,7 +252,7 @@ def pet_multiplied_summary(valid: DataFrame) -> DataFrame:
 
 def builder(spark: SparkSession, data_dir: str) -> WarehouseBuild:
     """For one dimension: it reads its few columns straight from the export."""
-    return WarehouseBuild(valid_rows(read_staging(spark, data_dir)))
+    return WarehouseBuild(_with_keys(valid_rows(read_staging(spark, data_dir))))
 
 
 def dim_customer_pet(spark: SparkSession, data_dir: str) -> DataFrame:
