@@ -121,7 +121,7 @@ def read_published_warehouse(spark: SparkSession, target_dir: str) -> dict[str,
     return {name: spark.read.parquet(f"{target_dir.rstrip('/')}/{name}") for name in WAREHOUSE_ORDER}
 
 
-def _materialized_marts(wh: Mapping[str, DataFrame], day: _dt.date) -> dict[str, DataFrame]:
+def materialized_marts(wh: Mapping[str, DataFrame], day: _dt.date) -> dict[str, DataFrame]:
     """All nineteen marts for one run date, each checkpointed.
 
     The fact is scanned once: per-product, per-customer, per-store and
@@ -148,7 +148,7 @@ def publish_marts(
     Each mart is materialized before any target is replaced; row counts are
     read back from storage.
     """
-    built = _materialized_marts(wh, resolve_as_of(as_of))
+    built = materialized_marts(wh, resolve_as_of(as_of))
     paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in MART_NAMES}
     run_independent([
         lambda n=name: sorted_write(built[n], paths[n], ["as_of_date", *MART_STORAGE_KEYS[n]])
@@ -377,7 +377,7 @@ def load_marts(
     materialized.  One row per mart, read back from the database: its rows,
     its distinct run dates and the sum of its ``total_revenue``, if it has one.
     """
-    built = _materialized_marts(wh, resolve_as_of(as_of))
+    built = materialized_marts(wh, resolve_as_of(as_of))
     report = []
     for name, mart in built.items():
         jdbc.ensure_table(spark, target, name, jdbc.create_table_ddl(name, mart.schema, text_type=target.text_type))
@@ -413,7 +413,7 @@ def batched_mart_sink(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
 __all__ = [
     "ValidationError", "append_warehouse", "ensure_tables", "load_snapshot", "prepare_tables", "batched_mart_sink", "build_warehouse_tables",
-    "jdbc_append_sink", "load_marts", "load_warehouse", "mart_snapshot_history", "marts_build", "marts_database_load", "publish_marts",
+    "jdbc_append_sink", "load_marts", "load_warehouse", "materialized_marts", "mart_snapshot_history", "marts_build", "marts_database_load", "publish_marts",
     "publish_warehouse", "read_published_warehouse", "refresh_from_exports", "sorted_mart_write",
     "validate_warehouse", "warehouse_build", "warehouse_database_load", "write_mart_batched",
 ]
