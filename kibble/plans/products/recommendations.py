@@ -39,13 +39,21 @@ def _vectors(purchases: DataFrame, customers: DataFrame, strength: float | None)
     if strength is None:
         return customers.select("id", F.concat(nothing, F.array(F.lit(1.0))).alias("vector")), products.select(
             "id", F.concat(nothing, F.array("share")).alias("vector"))
+    cached = customers.sparkSession.sparkContext._jsc.getPersistentRDDs
+    others = set(cached())
     model = ALS(
         userCol="customer_id", itemCol="product_id", ratingCol="n", implicitPrefs=True, rank=FACTORS, regParam=strength, seed=1
     ).fit(purchases)
     tastes = customers.join(model.userFactors, "id", "left").select("id", F.coalesce(
         F.concat(F.col("features").cast("array<double>"), F.array(F.lit(0.0))), F.concat(nothing, F.array(F.lit(1.0)))).alias("vector"))
-    return tastes, products.join(model.itemFactors, "id").select(
+    items = products.join(model.itemFactors, "id").select(
         "id", F.concat(F.col("features").cast("array<double>"), F.array("share")).alias("vector"))
+    tastes, items = tastes.checkpoint(), items.checkpoint()
+    # A fitted model keeps its factors cached; they are stored now.
+    for number, factors in dict(cached()).items():
+        if number not in others and factors.name() in ("userFactors", "itemFactors"):
+            factors.unpersist()
+    return tastes, items
 
 
 def _best_of_block(k: int):

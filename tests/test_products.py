@@ -41,6 +41,8 @@ def test_tastes_beat_best_sellers(spark):
     purchases = sales.selectExpr("customer_id", "product_id", "1.0D AS n", "date AS first")
     hits = recommendations.compare_candidates(purchases)
     assert max(hits.values()) >= 1.5 * hits[None]
+    names = [cached.name() for cached in dict(spark.sparkContext._jsc.getPersistentRDDs()).values()]
+    assert "userFactors" not in names and "itemFactors" not in names
     got = recommendations.recommend(sales, spark.range(241)).collect()
     bought = {(c, p) for c, p, _ in rows}
     assert len(got) == 241 * 5 and not {(r.customer_id, r.product_id) for r in got} & bought
