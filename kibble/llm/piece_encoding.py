@@ -227,7 +227,7 @@ def encode_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
     """``doc_id, ids`` for every row: the whole text's ids and the end id.
 
     Reads ``doc_id`` and ``text``; a NULL text counts as empty and gives the
-    end id alone.  ``model`` is a file that the executors can open, by default
+    end id alone; an empty table gives no rows.  ``model`` is a file that the executors can open, by default
     ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR.
     """
 

@@ -76,7 +76,8 @@ def distinct_text_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     The first batch inserts all rows, whose tokens are not counted yet; the
     second revises the counts; the third deletes all rows of a text but the one
     of smallest id, also those that repeat an id or have none.  The second is
-    committed again at the end, as by a job that was started anew.
+    committed again at the end, as by a job that was started anew.  An empty
+    table has no totals.
     """
     checkpoint_dir(spark)
     counted = count_tokens(read_table(spark, data_dir, "documents")).withColumn("row", F.monotonically_increasing_id()).checkpoint()

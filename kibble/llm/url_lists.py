@@ -41,7 +41,8 @@ def check_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     Reads ``page_id``, ``url`` and ``fetched_at`` and keeps these.  ``entry``
     is the most specific domain that was listed at ``fetched_at``, and
     ``since`` when it was listed last before.  Captures without a host or a
-    time are not blocked.
+    time are not blocked, nor is any with an empty list.  Without captures the
+    result is empty.
 
     Hosts are looked up once each, however many captures they have.
     """
