@@ -10,7 +10,7 @@ streams through executors without any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kibble.functions.cleansing import (
@@ -135,10 +135,9 @@ def quarantine_reasons(raw: DataFrame) -> DataFrame:
     """
     rejected = raw.select(failed_columns().alias("failed_columns")).where(F.col("failed_columns") != "")
     per_reason = rejected.groupBy("failed_columns").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    total = rejected.count()
-    return per_reason.select(
-        "failed_columns", "rows", (F.col("rows") / F.lit(max(total, 1))).cast("double").alias("share_of_rejected")
-    )
+    # One row per combination of failing columns, so a window over all of them is small.
+    total = F.sum("rows").over(Window.partitionBy())
+    return per_reason.select("failed_columns", "rows", (F.col("rows") / total).cast("double").alias("share_of_rejected"))
 
 
 # ---------------------------------------------------------------- jobs over a data folder
