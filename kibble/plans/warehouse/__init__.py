@@ -135,6 +135,7 @@ class WarehouseBuild:
     valid: DataFrame
     earlier: Mapping[str, DataFrame] | None = None
     stored: str | None = None
+    places: list[str] = field(default_factory=list)
     _built: dict[str, Numbered] = field(default_factory=dict)
     _ids: dict[str, tuple[DataFrame, int]] = field(default_factory=dict)
 
@@ -145,27 +146,27 @@ class WarehouseBuild:
         The cleansed rows go to a new table in the shared work folder, from
         which each dimension reads its own columns.  Nothing stays cached, so
         a later build sees the export as it is then.  ``release`` deletes the
-        table once all numbered tables are built.  If ``raw`` has a
-        ``row_number``, rejected rows are kept for ``rejected``.
+        table once all numbered tables are built.  If ``raw`` has columns
+        beyond those of an export, such as a ``row_number``, they stay with each
+        row, and rejected rows are kept for ``rejected``.
         """
         spark = raw.sparkSession
         # The export's own line numbers and foreign ids identify nothing; they are not kept.
         needed = [c for c in STAGING_COLUMNS if c not in UNUSED_COLUMNS]
         missing = [F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_STAGING_COLUMNS]
-        numbered = "row_number" in raw.columns
-        typed = cleanse(raw, F.struct(*STAGING_COLUMNS, "row_number").alias("_raw")) if numbered else cleanse(raw)
+        places = [c for c in raw.columns if c not in STAGING_COLUMNS]
+        typed = cleanse(raw, *places, *([F.struct(*STAGING_COLUMNS).alias("_raw")] if places else []))
         rows = typed.withColumn("_failed", F.concat_ws(",", *missing))
-        kept = F.when(F.col("_failed") != "", F.struct(
-            *[F.col(f"_raw.{c}") for c in STAGING_COLUMNS], F.col("_failed").alias("failed_columns"), F.col("_raw.row_number")))
+        kept = F.when(F.col("_failed") != "", F.struct("_raw.*", F.col("_failed").alias("failed_columns")))
         path = work_path(spark, "cleansed")
         _with_keys(rows).select(
-            *needed, *map(_key_name, DIMENSIONS), (F.col("_failed") == "").alias("_valid"), *([kept.alias("_rejected")] if numbered else [])
+            *needed, *places, *map(_key_name, DIMENSIONS), (F.col("_failed") == "").alias("_valid"), *([kept.alias("_rejected")] if places else [])
         ).write.parquet(path)
-        return cls(spark.read.parquet(path).where("_valid"), earlier, path)
+        return cls(spark.read.parquet(path).where("_valid"), earlier, path, places)
 
     def rejected(self) -> DataFrame:
         """Raw rows that cannot load, with failing columns and position; readable until ``release``."""
-        return self.valid.sparkSession.read.parquet(self.stored).where("not _valid").select("_rejected.*")
+        return self.valid.sparkSession.read.parquet(self.stored).where("not _valid").select("_rejected.*", *self.places)
 
     def numbered(self, name: str) -> Numbered:
         """The dimension's rows (beyond the earlier ones) with their ids, keys and sale counts."""
@@ -207,16 +208,20 @@ class WarehouseBuild:
     def fact(self) -> DataFrame:
         return self.fact_numbered().df.to(WAREHOUSE_SCHEMAS["sales_fact"])
 
+    def keyed_sales(self) -> DataFrame:
+        """Every valid sale with the ids of its dimension rows, and with its place if the raw rows have one."""
+        run_independent([lambda n=n: self.numbered(n) for n in ("customer_pet", "supplier", "seller", "store")])
+        run_independent([lambda n=n: self.numbered(n) for n in ("customer", "product")])
+        looked_up = ("store", "seller", "product", "customer")
+        sales = self.valid.select(
+            F.col("sale_date").alias("date"), "sale_quantity", F.col("sale_total_price").alias("total_price"), *self.places, *map(_key_name, looked_up))
+        for name in looked_up:
+            sales = self._looked_up(sales, name, f"{name}_id")
+        return sales.select(*self.places, *FACT_ORDER)
+
     def fact_numbered(self) -> Numbered:
         if "sales_fact" not in self._built:
-            run_independent([lambda n=n: self.numbered(n) for n in ("customer_pet", "supplier", "seller", "store")])
-            run_independent([lambda n=n: self.numbered(n) for n in ("customer", "product")])
-            looked_up = ("store", "seller", "product", "customer")
-            sales = self.valid.select(
-                F.col("sale_date").alias("date"), "sale_quantity", F.col("sale_total_price").alias("total_price"), *map(_key_name, looked_up))
-            for name in looked_up:
-                sales = self._looked_up(sales, name, f"{name}_id")
-            built = dense_ids(sales.select(*FACT_ORDER), FACT_ORDER, id_type="bigint")
+            built = dense_ids(self.keyed_sales().select(*FACT_ORDER), FACT_ORDER, id_type="bigint")
             if self.earlier is not None:
                 first = self.earlier["sales_fact"].agg(F.max("id")).first()[0] or 0
                 built.df = built.df.withColumn("id", F.col("id") + F.lit(first))

@@ -12,4 +12,6 @@ replaces its own output and nothing else, and the streaming checkpoint
   current result is the latest emitted row per key.
 * ``late_rows_stream``   rows dated far before the latest date seen earlier in
   the stream, with the running maximum carried from batch to batch.
+* ``load_warehouse_stream``  the six dimensions and the sales fact, extended by
+  every batch; each batch publishes all of its tables at once.
 """

@@ -14,18 +14,25 @@ from kibble.session import run_independent, work_path
 
 # Rows per block when numbering a stream's running maximum; one block is one sorted task.
 LATE_ROW_BLOCK = 1_000_000
+# Most bytes of export files that one micro-batch of a job over a data folder takes.
+BATCH_BYTES = 64 * 2**30
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_raw_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, file_glob: str = "*", max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Raw export rows arriving as Parquet files in ``folder``, with file name and row index.
 
-    A micro-batch takes all files that have arrived, or ``max_files_per_trigger`` at most.
+    A micro-batch takes all files that have arrived, or at most as many files
+    or bytes as one of the two limits says (but at least one file).
     """
     reader = spark.readStream.schema(STAGING_SCHEMA).option("pathGlobFilter", file_glob)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     stream = reader.parquet(folder)
     return stream.select(
         *STAGING_COLUMNS,
@@ -38,11 +45,19 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
-def _run(query_writer, checkpoint: str) -> None:
+def run_available(query_writer, checkpoint: str) -> None:
+    """Process everything that has arrived since the checkpoint, then stop."""
     query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
+def file_offsets(files: DataFrame) -> DataFrame:
+    """``_file, _offset``: the rows of all files whose names sort before each file.
+
+    ``files`` has the ``rows`` of each ``_file``, once or in parts; the result has one row per file.
+    """
+    counts = files.groupBy("_file").agg(F.sum("rows").alias("rows"))
+    return counts.select("_file", (F.sum("rows").over(Window.orderBy("_file")) - F.col("rows")).alias("_offset"))
 
 
 # ---------------------------------------------------------------- cleansing
@@ -58,6 +73,7 @@ def cleanse_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds three outputs; keep it so the source is read once.
+        # A lost executor's part is read again from the batch's own files.
         kept = batch.withColumn("_ok", required_present()).persist(StorageLevel.MEMORY_AND_DISK)
         run_independent([
             lambda: kept.where("_ok").select(*[cleansed(c).alias(c) for c in STAGING_COLUMNS])
@@ -70,7 +86,7 @@ def cleanse_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
         ])
         kept.unpersist()
 
-    _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
+    run_available(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def read_valid(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -80,10 +96,7 @@ def read_valid(spark: SparkSession, out_dir: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """Quarantined raw rows numbered by their position in the stream's files (name order)."""
     root = out_dir.rstrip("/")
-    files = spark.read.parquet(f"{root}/files").groupBy("_file").agg(F.sum("rows").alias("rows"))
-    offsets = files.select(
-        "_file", (F.sum("rows").over(Window.orderBy("_file")) - F.col("rows")).alias("_offset")
-    )
+    offsets = file_offsets(spark.read.parquet(f"{root}/files"))
     rejected = spark.read.parquet(f"{root}/rejected")
     return rejected.join(F.broadcast(offsets), "_file").select(
         *STAGING_COLUMNS, "failed_columns",
@@ -105,7 +118,8 @@ def aggregate_stream(
 
     Each micro-batch writes only the keys it changed (update mode).  No
     watermark is set: late rows still count in their own key, so state holds
-    one row per key ever seen.
+    one row per key ever seen.  It is kept on the executors' disks (RocksDB),
+    not in their memory.
     """
     valid = stream.where(required_present()).select(*[cleansed(c).alias(c) for c in STAGING_COLUMNS])
     updates = valid.groupBy(*keys).agg(*aggregates)
@@ -114,7 +128,13 @@ def aggregate_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(root, batch_id))
 
-    _run(updates.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    conf, name = stream.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(name)
+    conf.set(name, ROCKSDB_STATE)
+    try:
+        run_available(updates.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
+    finally:
+        conf.set(name, before)
 
 
 def read_latest(spark: SparkSession, out_dir: str, key_names: list[str]) -> DataFrame:
@@ -224,7 +244,7 @@ def late_rows_stream(
         )
         batch.unpersist()
 
-    _run(stream.writeStream.foreachBatch(write_batch), checkpoint)
+    run_available(stream.writeStream.foreachBatch(write_batch), checkpoint)
 
 
 def _earlier(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
@@ -242,9 +262,9 @@ def _earlier(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
 # ---------------------------------------------------------------- jobs over a data folder
 
 
-def _stream_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def _stream_of(spark: SparkSession, data_dir: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     # As a pattern, the path may name one file or a folder of part files.
-    return read_raw_stream(spark, f"{data_dir.rstrip('/')}/sale_rows.parque[t]")
+    return read_raw_stream(spark, f"{data_dir.rstrip('/')}/sale_rows.parque[t]", max_bytes_per_trigger=batch_bytes)
 
 
 def _run_job(spark: SparkSession, label: str, job: Callable[[str, str], None]) -> str:
@@ -286,7 +306,10 @@ def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str, threshold_days: int = 30) -> DataFrame:
-    """Raw sales dated long before sales stored earlier in the stream."""
+    """Raw sales dated long before sales stored earlier in the stream.
+
+    One batch takes the whole table, since the part files of a table don't arrive in stored order.
+    """
     out = _run_job(spark, "stream-late",
-                   lambda o, c: late_rows_stream(_stream_of(spark, data_dir), o, c, threshold_days))
+                   lambda o, c: late_rows_stream(_stream_of(spark, data_dir, None), o, c, threshold_days))
     return spark.read.parquet(f"{out}/late").select("row_number", "sale_date", "lag_days")
