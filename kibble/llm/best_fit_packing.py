@@ -144,8 +144,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """Add ``sequence_id`` and ``offset``, the place of every piece in a packed sequence.
 
     ``pieces`` needs ``doc_id``, ``piece``, ``start`` and ``length`` (1 to
-    ``capacity``) and keeps its other columns.  The pieces of a sequence lie
-    one behind the other from offset 0.  An empty table gives an empty result.
+    ``capacity``) and keeps its other columns, but replaces those of the two
+    names.  The pieces of a sequence lie one behind the other from offset 0.  An empty table gives an empty result.
     The rows are checkpointed once, so that their work is not repeated.
     """
     checkpoint_dir(pieces.sparkSession)
@@ -165,10 +165,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
             "sequence_id": first[run] + ahead // each[run], "offset": filled[run] + ahead % each[run] * length,
         })
 
-    numbered = number_within(pieces, "length", ["doc_id", "piece", "start"], sum(counts.values()), "nth_of_length")
-    return numbered.withColumn("place", place("length", "nth_of_length")).select(
-        *pieces.columns, "place.sequence_id", "place.offset"
-    )
+    nth = "nth_of_length"
+    while nth in map(str.lower, pieces.columns):
+        nth += "_"
+    numbered = number_within(pieces, "length", ["doc_id", "piece", "start"], sum(counts.values()), nth)
+    kept = [c for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    return numbered.withColumn(nth, place("length", nth)).select(*kept, f"{nth}.sequence_id", f"{nth}.offset")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -87,3 +87,15 @@ def test_pieces_hold_whole_documents(spark):
 def test_no_pieces_pack_into_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, piece int, start long, length long")
     assert pack_pieces(empty).count() == 0
+
+
+def test_packing_keeps_other_columns(spark):
+    """Made-up rows whose further columns are named like those that packing works with."""
+    rows = [(i, 0, 0, 1 + i % 5, f"n{i}", f"p{i}", i, -1, f"r{i}") for i in range(40)]
+    pieces = spark.createDataFrame(
+        rows, "doc_id long, piece int, start long, length long, nth_of_length string, place string, block int, offset int, row string")
+    packed = pack_pieces(pieces, 10)
+    assert packed.columns == [c for c in pieces.columns if c != "offset"] + ["sequence_id", "offset"]
+    kept = sorted(tuple(r)[:-2] for r in packed.collect())
+    assert kept == [(*r[:7], r[8]) for r in rows]
+    assert packed.agg({"offset": "min"}).first()[0] == 0
