@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kibble.llm.word_ids import WORD_VOCABULARY, vocabulary_path, word_encoder
-from kibble.session import checkpoint_dir, work_path
+from kibble.session import checkpoint_dir, drop_work_table, work_path
 from kibble.sources.tables import read_table
 
 GROUP = ["source", "lang", "tokenizer"]
@@ -92,4 +92,6 @@ def distinct_text_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = counted.join(firsts, F.col("digest") == F.col("of")).where("row != first")
     commit_changes(copies.withColumns({"before": F.col("n_tokens"), "after": none}), ledger, "copies")
     commit_changes(revised, ledger, "counts")
-    return token_totals(spark, ledger)
+    totals = token_totals(spark, ledger).checkpoint()
+    drop_work_table(spark, ledger)
+    return totals
