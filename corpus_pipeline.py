@@ -17,7 +17,7 @@ from kibble.llm.numbering import with_row_ids
 from kibble.llm.repeated_passages import cut_repeats
 from kibble.llm.simhash_groups import simhash_groups
 from kibble.llm.toxicity import keep_civil
-from kibble.session import work_path
+from kibble.session import drop_work_table, work_path
 from kibble.sources.tables import read_table
 
 
@@ -55,10 +55,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to all ``documents`` in turn; returns the last one's result."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to all ``documents`` in turn; returns the last one's result, the only table left in storage."""
+    docs, before = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         path = work_path(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if before:
+            drop_work_table(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs
