@@ -14,11 +14,13 @@ Exact copies of a text are told apart first: all but one of them repeat whole.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +32,9 @@ WINDOW_WORDS = 20
 #: Shortest runs that the search starts with.
 FIRST_WORDS = 8
 
+#: Parts into which the rows of one repeated run are dealt, at most 31.
+PARTS = 16
+
 #: Bytes of text hashed at once; a longer document is taken whole.
 SLICE_BYTES = 2_000_000
 
@@ -174,6 +179,21 @@ def _levels(window: int) -> list[int]:
     return lengths
 
 
+def _of_repeated(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """``rows`` whose ``keys`` occur more than once, with ``aggregates`` over all rows of the same keys.
+
+    The rows of one key are dealt into parts by their ``doc_id``, and what is
+    known of the key is copied to the parts that it has, so that no task joins
+    all rows of a run that very many documents share.
+    """
+    bit = F.expr(f"shiftleft(1, cast(pmod(xxhash64(doc_id), {PARTS}) AS int))")
+    known = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.bit_or(bit).alias("bits"), *aggregates).where("n > 1")
+    parts = F.filter(F.array(*[F.lit(1 << i) for i in range(PARTS)]), lambda b: b.bitwiseAND(F.col("bits")) != 0)
+    copied = known.withColumn("bit", F.explode(parts)).drop("n", "bits").withColumnsRenamed({k: f"of_{k}" for k in keys})
+    same = [F.col(k) == F.col(f"of_{k}") for k in keys]
+    return rows.join(copied, reduce(and_, same, bit == F.col("bit"))).drop("bit", *[f"of_{k}" for k in keys])
+
+
 def later_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id, places``: first words of the windows that also start earlier.
 
@@ -191,17 +211,13 @@ def later_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     *shorter, _ = _levels(window)
     for length in shorter:
         runs = searched.mapInArrow(_short_runs(window, length, earlier), "run long, doc_id long")
-        # Adding zero hides how the rows are dealt: the join then exchanges both sides and can split a hot run.
-        twice = runs.groupBy("run").count().where("count > 1").select((F.col("run") + 0).alias("twice"))
-        repeated = runs.join(twice, F.col("run") == F.col("twice")).groupBy("doc_id").agg(F.collect_set("run").alias("repeated"))
+        repeated = _of_repeated(runs, ["run"]).groupBy("doc_id").agg(F.collect_set("run").alias("repeated"))
         searched = texts.join(repeated.join(copies.select("doc_id"), "doc_id", "left_anti").checkpoint(), "doc_id")
         earlier = length
     windows = searched.mapInArrow(
         _whole_windows(window, earlier), "run long, more int, doc_id long, at int, again boolean"
     )
-    firsts = windows.groupBy("run", "more").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first"))
-    firsts = firsts.where("n > 1").select((F.col("run") + 0).alias("r"), F.col("more").alias("m"), "first")
-    later = windows.join(firsts, (F.col("run") == F.col("r")) & (F.col("more") == F.col("m"))).where("again or doc_id > first")
+    later = _of_repeated(windows, ["run", "more"], F.min("doc_id").alias("first")).where("again or doc_id > first")
     return later.groupBy("doc_id").agg(F.collect_list("at").alias("places"), F.lit(False).alias("copy")).unionByName(copies)
 
 
