@@ -26,6 +26,7 @@ from kibble.plans.warehouse import WarehouseBuild
 from kibble.schemas import (
     MART_NAMES,
     MART_STORAGE_KEYS,
+    SNAPSHOT_SCHEMAS,
     STAGING_SCHEMA,
     WAREHOUSE_FOREIGN_KEYS,
     WAREHOUSE_SCHEMAS,
@@ -190,7 +191,7 @@ def prepare_tables(spark: SparkSession, target_dir: str) -> DataFrame:
     from kibble.sources.storage import ensure_table
 
     root = target_dir.rstrip("/")
-    declared = {**WAREHOUSE_SCHEMAS, **MART_SCHEMAS}
+    declared = {**SNAPSHOT_SCHEMAS, **MART_SCHEMAS}
     created = run_independent([
         lambda n=name, sc=schema: ensure_table(spark, f"{root}/{n}", sc) for name, schema in declared.items()
     ])
@@ -206,7 +207,7 @@ def load_snapshot(wh: Mapping[str, DataFrame], target_dir: str) -> None:
     """
     casted, misfits = {}, []
     for name in WAREHOUSE_ORDER:
-        schema = WAREHOUSE_SCHEMAS[name]
+        schema = SNAPSHOT_SCHEMAS[name]
         casted[name] = wh[name].select(
             *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
         )

@@ -121,6 +121,18 @@ WAREHOUSE_SCHEMAS = {
     ),
 }
 
+
+
+def _with_long_keys(schema: T.StructType) -> T.StructType:
+    return T.StructType([
+        T.StructField(f.name, T.LongType() if f.name == "id" or f.name.endswith("_id") else f.dataType, f.nullable)
+        for f in schema.fields
+    ])
+
+
+# Tables that take rows from elsewhere: a build numbers its rows from 1, but other keys may be any 64-bit number.
+SNAPSHOT_SCHEMAS = {name: _with_long_keys(schema) for name, schema in WAREHOUSE_SCHEMAS.items()}
+
 # Columns allowed to be NULL in the warehouse; every other column is required.
 WAREHOUSE_NULLABLE = {
     "customer": ["postal_code", "customer_pet_id"],

@@ -134,8 +134,24 @@ def test_dated_history_replaces_only_its_date(spark, sf001, scratch):
 def test_values_outside_their_type_stop_the_load(spark, sf001, scratch):
     wh = dict(read_warehouse(spark, sf001))
     wh["customer"] = wh["customer"].withColumn("customer_pet_id", F.lit(3_000_000_000).cast("bigint"))
-    with pytest.raises(refresh.ValidationError, match="customer.customer_pet_id"):
-        refresh.load_snapshot(wh, scratch)
+    refresh.load_snapshot(wh, f"{scratch}/large-keys")
+    stored = spark.read.parquet(f"{scratch}/large-keys/customer")
+    assert stored.where("customer_pet_id = 3000000000").count() == wh["customer"].count()
+    for column, value in (("customer_pet_id", 10**19), ("age", 3_000_000_000)):
+        bad = wh | {"customer": wh["customer"].withColumn(column, F.lit(str(value)).cast("decimal(20,0)"))}
+        with pytest.raises(refresh.ValidationError, match=f"customer.{column}"):
+            refresh.load_snapshot(bad, f"{scratch}/misfits")
+
+
+def test_snapshot_with_large_keys_loads_into_prepared_tables(spark, sf0001, scratch):
+    wh = dict(read_warehouse(spark, sf0001))
+    wh["product"] = wh["product"].withColumn("id", F.col("id") + 2**40)
+    wh["sales_fact"] = wh["sales_fact"].withColumn("product_id", F.col("product_id") + 2**40)
+    refresh.prepare_tables(spark, scratch)
+    refresh.load_snapshot(wh, scratch)
+    for name, key in (("product", "id"), ("sales_fact", "product_id")):
+        got = spark.read.parquet(f"{scratch}/{name}").select(key)
+        assert got.exceptAll(wh[name].select(key)).count() == 0 and got.count() == wh[name].count()
 
 
 def test_builds_follow_the_export_and_leave_no_cache(spark, sf001, scratch):
@@ -169,7 +185,7 @@ def test_ensure_tables_is_idempotent_and_loads_the_snapshot(spark, sf001):
     for name in refresh.WAREHOUSE_ORDER:
         assert rows[name].rows == wh[name].count()
     assert rows["dm_top10_products"].rows == 0
-    assert rows["sales_fact"].column_types.startswith("struct<id:bigint,customer_id:int")
+    assert rows["sales_fact"].column_types.startswith("struct<id:bigint,customer_id:bigint")
 
 
 def test_partitioned_subquery_scan(spark):
