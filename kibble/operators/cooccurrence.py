@@ -1,62 +1,41 @@
-"""Item pairs shared by many baskets, counted by blocked sparse matrix products.
+"""Item pairs shared by many baskets, counted without listing every pair of a large basket.
 
-For baskets (e.g. customers) and items (products), the number of baskets that
-hold both items a and b is entry (a, b) of X^T X, where X is the basket x item
-incidence matrix.  Listing every item pair inside each basket would put a
-large basket's quadratic work into one task.  Instead:
+A basket (e.g. a customer) with n items (products) has n * n / 2 pairs, so a few
+large baskets would make nearly all of the work.  They are needed only to
+complete counts:
 
 1. Items with fewer than ``min_baskets`` baskets cannot be in a qualifying
-   pair and are dropped first (exact pruning).
-2. Items are hashed into blocks of about ``block_items`` items, baskets into
-   buckets of about ``bucket_baskets`` baskets.
-3. For each basket, each pair of item blocks (I <= J) it touches receives the
-   basket's items of I and J, keyed by (I, J, basket bucket).  A basket
-   touching every block sends each item once per block it pairs with, never
-   once per item pair.
-4. Each (I, J, bucket) group multiplies two dense incidence blocks with numpy
-   (bounded: bucket_baskets x block_items each) and emits non-zero counts.
-5. Partial counts are summed per item pair across buckets and filtered.
+   pair and are dropped first.
+2. Each item sets its ``min_baskets - 1`` largest baskets aside.  Two items
+   that share ``min_baskets`` baskets still share one of the others: of the
+   baskets that they share, the smallest is none of either item's largest.
+3. Pairs are listed from the remaining baskets alone and counted.
+4. The baskets set aside complete the counts.  Of two items, take the one
+   that set smaller baskets aside: the other item set none aside that this one
+   still has, so only this one's few baskets are looked up for the other.
 """
 
 from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kibble.session import checkpoint_dir
 
-PAIR_SCHEMA = "item_a bigint, item_b bigint, n bigint"
 
-
-def _block_counts(pdf: pd.DataFrame) -> pd.DataFrame:
-    i_blk, j_blk = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
-    baskets, b_codes = np.unique(pdf["basket"].to_numpy(), return_inverse=True)
-    left = pdf["blk"].to_numpy() == i_blk
-    right = pdf["blk"].to_numpy() == j_blk
-    items = pdf["item"].to_numpy()
-    a_items, a_codes = np.unique(items[left], return_inverse=True)
-    b_items, b_codes_j = np.unique(items[right], return_inverse=True)
-    a = np.zeros((len(baskets), len(a_items)), dtype=np.float32)
-    b = np.zeros((len(baskets), len(b_items)), dtype=np.float32)
-    a[b_codes[left], a_codes] = 1.0
-    b[b_codes[right], b_codes_j] = 1.0
-    counts = a.T @ b
-    rows, cols = np.nonzero(counts)
-    x, y = a_items[rows], b_items[cols]
-    n = np.rint(counts[rows, cols]).astype("int64")
-    if i_blk == j_blk:
-        # One block against itself: the product is symmetric, keep each pair once.
-        keep = x < y
-        x, y, n = x[keep], y[keep], n[keep]
-    return pd.DataFrame({
-        "item_a": np.minimum(x, y).astype("int64"),
-        "item_b": np.maximum(x, y).astype("int64"),
-        "n": n,
-    })
+def _listed_pairs(members: DataFrame, block_items: int, tasks: int) -> DataFrame:
+    """``item_a, item_b, n``: the item pairs of all baskets, ``n`` counting the baskets."""
+    blocks = F.ceil(F.col("basket.size") / block_items)
+    parts = members.withColumn("block", F.pmod(F.xxhash64("item"), blocks)).repartition(tasks, "basket") \
+        .groupBy("basket", "block").agg(F.collect_list("item").alias("items"))
+    left = parts.select("basket", F.col("block").alias("bi"), F.col("items").alias("left"))
+    right = parts.select("basket", F.col("block").alias("bj"), F.col("items").alias("right"))
+    pairs = left.join(right, "basket").where(F.col("bi") <= F.col("bj")) \
+        .select("bi", "bj", "right", F.explode("left").alias("a")).select("bi", "bj", "a", F.explode("right").alias("b")) \
+        .where((F.col("bi") < F.col("bj")) | (F.col("a") < F.col("b")))
+    return pairs.groupBy(F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def shared_basket_pairs(
@@ -67,41 +46,49 @@ def shared_basket_pairs(
     block_items: int = 256,
     bucket_baskets: int = 4096,
 ) -> DataFrame:
-    """Unordered item pairs (item_a < item_b) held together by at least ``min_baskets`` baskets."""
+    """Unordered item pairs (item_a < item_b) held together by at least ``min_baskets`` baskets.
+
+    Pairs are listed by tasks of about ``bucket_baskets`` baskets, from parts of
+    about ``block_items`` items of a basket.
+    """
+    checkpoint_dir(memberships.sparkSession)
     pairs = memberships.select(F.col(basket).alias("basket"), F.col(item).cast("bigint").alias("item")) \
         .where(F.col("basket").isNotNull() & F.col("item").isNotNull()).distinct()
     support = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("baskets")) \
         .where(F.col("baskets") >= min_baskets)
-    checkpoint_dir(memberships.sparkSession)
     frequent = pairs.join(support.select("item"), "item").checkpoint()
-    sizes = frequent.agg(F.countDistinct("item"), F.countDistinct("basket")).collect()[0]
-    n_items, n_baskets = int(sizes[0] or 0), int(sizes[1] or 0)
-    spark = memberships.sparkSession
-    if n_items < 2:
-        return spark.createDataFrame([], PAIR_SCHEMA.replace("n bigint", "customers bigint"))
+    sizes = frequent.groupBy("basket").agg(F.count(F.lit(1)).alias("size"))
+    # Baskets compare by size, then by their own value.
+    members = frequent.join(sizes, "basket").select("item", F.struct("size", "basket").alias("basket")).checkpoint()
+    tasks = max(1, math.ceil(sizes.count() / bucket_baskets))
+
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("basket")))
+    aside = members.withColumn("place", place).where(F.col("place") < min_baskets) \
+        .groupBy("item").agg(F.collect_list("basket").alias("aside")).checkpoint()
+    others = members.join(aside, "item", "left").where(
+        F.col("aside").isNull() | (F.col("basket") < F.array_min("aside"))).select("item", "basket")
+    listed = _listed_pairs(others, block_items, tasks)
+    if min_baskets > 1:
+        listed = _completed(listed, aside, members, min_baskets)
+    return listed.select("item_a", "item_b", F.col("n").cast("bigint").alias("customers"))
+
 
-    n_blocks = max(1, math.ceil(n_items / block_items))
-    n_buckets = max(1, math.ceil(n_baskets / bucket_baskets))
-    tagged = frequent.select(
-        "basket", "item",
-        F.pmod(F.xxhash64("item"), F.lit(n_blocks)).alias("blk"),
-        F.pmod(F.xxhash64("basket"), F.lit(n_buckets)).alias("bucket"),
+def _completed(listed: DataFrame, aside: DataFrame, members: DataFrame, min_baskets: int) -> DataFrame:
+    """Listed pairs with the baskets set aside counted too, where at least ``min_baskets`` are shared."""
+    both = listed.join(aside.select(F.col("item").alias("item_a"), F.col("aside").alias("of_a")), "item_a") \
+        .join(aside.select(F.col("item").alias("item_b"), F.col("aside").alias("of_b")), "item_b")
+    a_smaller = F.array_min("of_a") <= F.array_min("of_b")
+    sided = both.select(
+        "item_a", "item_b", "n", F.when(a_smaller, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
+        F.when(a_smaller, F.col("of_a")).otherwise(F.col("of_b")).alias("own"),
+        F.when(a_smaller, F.col("of_b")).otherwise(F.col("of_a")).alias("other"),
     )
-    touched = tagged.select("basket", "blk", "bucket").distinct()
-    block_pairs = touched.alias("l").join(touched.alias("r"), "basket").where(
-        F.col("l.blk") <= F.col("r.blk")
-    ).select("basket", F.col("l.blk").alias("bi"), F.col("r.blk").alias("bj"), F.col("l.bucket").alias("bucket"))
-    # Equi-joins on (basket, block): an item meets only the block pairs that
-    # contain its own block, never every pair a large basket touches.
-    as_left = tagged.join(
-        block_pairs.withColumnRenamed("bi", "blk"), ["basket", "bucket", "blk"]
-    ).select(F.col("blk").alias("bi"), "bj", "bucket", "basket", "item", "blk")
-    as_right = tagged.join(
-        block_pairs.withColumnRenamed("bj", "blk").where(F.col("bi") != F.col("blk")),
-        ["basket", "bucket", "blk"],
-    ).select("bi", F.col("blk").alias("bj"), "bucket", "basket", "item", "blk")
-    routed = as_left.unionByName(as_right)
-    partial = routed.groupBy("bi", "bj", "bucket").applyInPandas(_block_counts, PAIR_SCHEMA)
-    result = partial.groupBy("item_a", "item_b").agg(F.sum("n").alias("customers")) \
-        .where(F.col("customers") >= min_baskets)
-    return result.select("item_a", "item_b", F.col("customers").cast("bigint"))
+    open_ones = sided.select(
+        "item_a", "item_b", "item", (F.col("n") + F.size(F.array_intersect("own", "other"))).alias("n"),
+        F.filter("own", lambda x: x < F.array_min("other")).alias("asked"),
+    ).where(F.col("n") + F.size("asked") >= min_baskets)
+    settled = open_ones.where(F.size("asked") == 0).select("item_a", "item_b", "n")
+    found = open_ones.select("item_a", "item_b", "item", "n", F.explode("asked").alias("basket")) \
+        .join(members.withColumn("held", F.lit(1)), ["item", "basket"], "left") \
+        .groupBy("item_a", "item_b").agg((F.first("n") + F.count("held")).alias("n"))
+    return settled.unionByName(found.where(F.col("n") >= min_baskets))

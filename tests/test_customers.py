@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from kibble.operators import cooccurrence
 from kibble.operators.cooccurrence import shared_basket_pairs
 from kibble.operators.graph import connected_groups, linked_groups
 from kibble.plans import customers, result_sql
@@ -46,6 +47,21 @@ def test_no_links_make_no_groups(spark):
     assert linked_groups(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_large_baskets_are_not_listed(spark):
+    """Three made-up baskets hold all 300 items, others only three each; pairs listed stay near the small ones."""
+    rows = [(b, i) for b in range(3) for i in range(300)] + [(10 + i + 1000 * n, (i + j) % 300) for i in range(300) for j in range(3) for n in range(2)]
+    found, listed = {}, []
+    original = cooccurrence._completed
+    cooccurrence._completed = lambda pairs, *rest: listed.append(pairs.count()) or original(pairs, *rest)
+    try:
+        for r in shared_basket_pairs(spark.createDataFrame(rows, "basket long, item long"), "basket", "item", min_baskets=5).collect():
+            found[r.item_a, r.item_b] = r.customers
+    finally:
+        cooccurrence._completed = original
+    near = {tuple(sorted((i, (i + d) % 300))): 3 + 2 * (3 - d) for i in range(300) for d in (1, 2)}
+    assert found == near and listed[0] <= 600
+
+
 def test_pairs_with_small_blocks_equal_brute_force(spark):
     """Made-up baskets, including one basket holding every item; tiny blocks force many groups."""
     import itertools
