@@ -110,20 +110,30 @@ def _pieces(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names=["file", "block", "part", "value"])
 
 
+_WRITTEN = {
+    "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_exports(df: DataFrame, path: str) -> None:
     """Write rows as export CSV files in the same dialect (one file per partition)."""
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(header=True, encoding="UTF-8", **_WRITTEN).csv(path)
+
+
+def write_consecutive_exports(df: DataFrame, position: str, path: str, files: int) -> None:
+    """Write rows as ``files`` export CSV files of equal row counts, in the order of ``position`` (1 to the row count).
+
+    One task writes each file, however large.  So rows are turned into lines of
+    text first, which are about half as large to move as rows of many columns.
+    """
+    columns = [c for c in df.columns if c != position]
+    rows = max(df.count(), 1)
+    file = F.floor((F.col(position) - 1) * files / F.lit(rows)).cast("int")
+    line = F.to_csv(F.struct(*columns), {k: str(v).lower() if isinstance(v, bool) else v for k, v in _WRITTEN.items()})
+    lines = df.select(file.alias("file"), F.col(position).alias("at"), line.alias("value"))
+    headers = df.sparkSession.range(files).select(F.col("id").cast("int").alias("file"), F.lit(0).alias("at"), F.lit(",".join(columns)).alias("value"))
+    lines.unionByName(headers).repartitionById(files, "file").sortWithinPartitions("at").select("value").write.mode("overwrite").text(path)
 
 
 def stage_exports(

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import glob
 import random
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kibble.schemas import STAGING_COLUMNS, STAGING_SCHEMA
 from kibble.sources import jdbc
-from kibble.sources.exports import read_exports, read_large_exports, write_exports
+from kibble.sources.exports import read_exports, read_large_exports, write_consecutive_exports, write_exports
 
 
 @pytest.fixture()
@@ -49,6 +51,21 @@ def test_malformed_large_file_stops_the_load(spark, scratch, small_blocks):
         read_large_exports(spark, f"{scratch}/bad.csv").collect()
 
 
+def test_consecutive_files_hold_the_rows_in_order(spark, scratch, small_blocks):
+    """Made-up rows with quotes, line breaks, empty text and nulls."""
+    values = ["a", "", None, 'say "x"', "two\nlines", " b, ", "é"]
+    rows = [(i + 1, *(str(i) if c == 0 else values[(i + c) % 7] for c in range(50))) for i in range(95)]
+    df = spark.createDataFrame(rows, T.StructType([T.StructField("at", T.LongType()), *STAGING_SCHEMA.fields]))
+    write_consecutive_exports(df.repartition(5), "at", f"{scratch}/csv", 10)
+    files = sorted(glob.glob(f"{scratch}/csv/part-*"))
+    assert len(files) == 10
+    for read in (read_exports, read_large_exports):
+        got = [sorted(read(spark, file).collect(), key=lambda r: int(r[0])) for file in files]
+        assert [tuple(r) for file in got for r in file] == [r[1:] for r in rows]
+        assert {len(file) for file in got} == {9, 10}
+    assert [r[0] for r in read_exports(spark, files[3]).collect()] == [str(i) for i in range(29, 38)]
+
+
 def test_ranges_follow_the_rows(spark):
     """Ids with a huge gap and one id in a third of all rows."""
     ids = [*range(1000), *[1500] * 700, *range(10**9, 10**9 + 300), None, None]
