@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from kibble.plans import products, result_sql
 from kibble.plans.products import recommendations, versions_at_sale
@@ -50,6 +51,31 @@ def test_tastes_beat_best_sellers(spark):
     assert [r.product_id for r in got if r.customer_id == 240 and r["rank"] == 1] == [99]
 
 
+def test_large_ids_get_the_same_products(spark, sf0001):
+    """Customers and products whose ids need 64 bits."""
+    sales = spark.read.parquet(f"{sf0001}/wh_sales_fact.parquet").select("customer_id", "product_id", "date")
+    customers = spark.read.parquet(f"{sf0001}/wh_customer.parquet").select("id")
+    large = recommendations.recommend(
+        sales.select((F.col("customer_id") + 2**40).alias("customer_id"), (F.col("product_id") + 2**41).alias("product_id"), "date"),
+        customers.select((F.col("id") + 2**40).alias("id"))).collect()
+    bought = {(r.customer_id + 2**40, r.product_id + 2**41) for r in sales.collect()}
+    assert {r.customer_id for r in large} == {r.id + 2**40 for r in customers.collect()}
+    assert len(large) == 5 * customers.count() and not {(r.customer_id, r.product_id) for r in large} & bought
+    assert {r.product_id for r in large} <= {p for _, p in bought}
+
+
+def test_long_vectors_first_finds_the_same(spark):
+    """Made-up vectors of very different lengths."""
+    rng = random.Random(2)
+    tastes = spark.createDataFrame([(i, [rng.gauss(0, 1) for _ in range(3)]) for i in range(60)], "id long, vector array<double>")
+    items = spark.createDataFrame([(i, [rng.gauss(0, 1) * 9 / (i + 1) for _ in range(3)]) for i in range(300)], "id long, vector array<double>")
+    bought = spark.createDataFrame([(i, rng.randrange(20)) for i in range(50) for _ in range(6)], "customer_id long, product_id long")
+    every = recommendations.best_products(tastes, items, bought, 5).collect()
+    assert len(every) == 300
+    for longest in (4, 40):
+        assert sorted(recommendations.best_products(tastes, items, bought, 5, longest).collect()) == sorted(every)
+
+
 def test_recommendations_without_sales(spark):
     sales = spark.createDataFrame([], "customer_id long, product_id long, date date")
     assert recommendations.recommend(sales, spark.range(3)).count() == 0
