@@ -35,8 +35,8 @@ FIRST_WORDS = 8
 #: Parts into which the rows of one repeated run are dealt, at most 31.
 PARTS = 16
 
-#: Bytes of text hashed at once; a longer document is taken whole.
-SLICE_BYTES = 2_000_000
+#: Bytes of text hashed at once, which takes some 50 times as much memory; a longer document is taken whole.
+SLICE_BYTES = 250_000
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)  # any fixed odd-looking values

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from kibble.llm.repeated_passages import cut_repeats
+from kibble.llm.repeated_passages import _short_runs, cut_repeats
 
 
 def plain_removal(texts, window):
@@ -60,3 +62,15 @@ def test_repeated_rows_and_missing_ids_keep_one_copy(spark):
     got = [(r.row.doc_id, r.n_removed) for r in cut_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
     assert sorted(got, key=str) == sorted([(None, 0), (None, 0), (1, 30), (1, 30), (2, 0)], key=str)
     assert cut_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_hashing_many_texts_takes_little_memory():
+    rng = random.Random(1)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(400)).encode() for _ in range(2000)]
+    batch = pa.record_batch([pa.array(range(2000)), pa.array(texts, pa.binary())], names=["doc_id", "text"])
+    tracemalloc.start()
+    found = {doc_id for part in _short_runs(20, 10, None)(iter([batch])) for doc_id in part["doc_id"].to_pylist()}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == set(range(2000))
+    assert peak < 40_000_000
